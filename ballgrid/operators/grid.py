@@ -60,15 +60,19 @@ def assign_cells(
     )
 
 
-def cell_counts(cells: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def cell_counts(
+    cells: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """One row per non-empty cell with ``size``, its number of points.
 
     ``carry`` are columns constant within a key (such as parameters) kept on
-    the output. A partial aggregate runs before the shuffle, so a cell holding
-    a large share of the points costs one row per task.
+    the output; ``weight`` names a column of point multiplicities when rows
+    stand for several points. A partial aggregate runs before the shuffle, so a
+    cell holding a large share of the points costs one row per task.
     """
     group = [*keys, *carry, "cell_i", "cell_j"]
-    return cells.groupBy(*group).agg(F.count(F.lit(1)).alias("size"))
+    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return cells.groupBy(*group).agg(size.cast("long").alias("size"))
 
 
 def cell_neighborhoods(

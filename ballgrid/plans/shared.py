@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballgrid.operators import grid
-from ballgrid.sources.shared import event_points
+from ballgrid.operators import distance, grid
+from ballgrid.sources.shared import embedding_points, event_points
 from ballgrid.sources.tables import read_table
 
 # Ball radius and outlier bound used for the event points.
@@ -29,3 +29,23 @@ def entry_event_grid_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sure outliers and uncertain points among the events seen as 2-D points."""
     classified = grid.grid_status(_event_points(spark, base_dir), [])
     return grid.approx_outliers(classified, [])
+
+
+# Ball radius and outlier bound used for the embeddings.
+EMBEDDING_D = 1.2
+EMBEDDING_M = 3
+EMBEDDING_DIM = 64
+
+
+def event_exact_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events whose ball of radius 5.005 holds at most 10 events, with the ball count."""
+    out = distance.exact_outliers(_event_points(spark, base_dir), [])
+    return out.select("id", "ball_count")
+
+
+def embedding_exact_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings whose ball of radius 1.2 over all 64 coordinates holds at most 3 of them."""
+    pts = embedding_points(read_table(spark, base_dir, "embeddings"), EMBEDDING_DIM).withColumns(
+        {"d": F.lit(EMBEDDING_D), "m": F.lit(EMBEDDING_M).cast("long")}
+    )
+    return distance.exact_outliers(pts, [], dims=EMBEDDING_DIM).select("id", "ball_count")
