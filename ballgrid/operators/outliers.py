@@ -115,3 +115,37 @@ def outlier_sweep(
         F.coalesce("sure_outliers", F.lit(0)).cast("long").alias("sure_outliers"),
         F.coalesce("uncertain_points", F.lit(0)).cast("long").alias("uncertain_points"),
     )
+
+
+def grid_totals_at(points: DataFrame, keys: Sequence[str], radius: DataFrame) -> DataFrame:
+    """Sure and uncertain totals per key with D set to a per-key ``radius``.
+
+    A radius of zero makes every group of equal coordinates its own cell
+    (sure when it holds at most M points, never uncertain).
+    """
+    with_d = points.drop("d").join(radius.select(*keys, F.col("radius").alias("d")), list(keys), "inner")
+    positive = grid.approx_outliers(grid.grid_status(with_d.where(F.col("d") > 0), keys), keys)
+    zero = grid.equal_point_status(with_d.where(F.col("d") == 0), keys)
+    return positive.unionByName(zero)
+
+
+def radius_outliers(
+    points: DataFrame,
+    keys: Sequence[str],
+    k: str = "centers_k",
+    groups: str = "groups_l",
+    id_col: str = "id",
+    dims: int | None = None,
+) -> DataFrame:
+    """Per key: num_points, the two-round k-center radius, and grid totals at that radius."""
+    from ballgrid.operators import kcenter
+
+    centres = kcenter.two_round_centers(points, keys, k, groups, id_col, dims)
+    radius = kcenter.covering_radius(points, centres, keys, id_col, dims)
+    totals = grid_totals_at(points, keys, radius)
+    return (
+        point_counts(points, keys)
+        .join(radius.select(*keys, "radius"), list(keys), "inner")
+        .join(totals, list(keys), "inner")
+        .select(*keys, "num_points", "radius", "sure_outliers", "uncertain_points")
+    )

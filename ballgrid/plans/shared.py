@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballgrid.operators import distance, grid
+from ballgrid.operators import distance, grid, kcenter
 from ballgrid.sources.shared import embedding_points, event_points
 from ballgrid.sources.tables import read_table
 
@@ -49,3 +49,24 @@ def embedding_exact_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
         {"d": F.lit(EMBEDDING_D), "m": F.lit(EMBEDDING_M).cast("long")}
     )
     return distance.exact_outliers(pts, [], dims=EMBEDDING_DIM).select("id", "ball_count")
+
+
+# Centers and coreset groups of the event k-center run.
+EVENT_CENTERS = 50
+EVENT_GROUPS = 4
+
+
+def event_kcenter_radius(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-round k-center radius of the event points, and grid outliers at that radius."""
+    pts = _event_points(spark, base_dir).drop("d").persist()
+    centres = kcenter.two_round_centers(pts, [], EVENT_CENTERS, EVENT_GROUPS)
+    radius = kcenter.covering_radius(pts, centres, []).select("radius")
+    with_d = pts.crossJoin(F.broadcast(radius)).withColumn("d", F.col("radius"))
+    positive = with_d.where(F.col("d") > 0)
+    counts = grid.approx_outliers(grid.grid_status(positive, []), [])
+    zero = grid.equal_point_status(with_d.where(F.col("d") == 0), [])
+    totals = counts.unionByName(zero).agg(
+        F.sum("sure_outliers").cast("long").alias("sure_outliers"),
+        F.sum("uncertain_points").cast("long").alias("uncertain_points"),
+    )
+    return radius.crossJoin(totals)
