@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballgrid.operators import distance, grid, kcenter
-from ballgrid.sources.shared import embedding_points, event_points
+from ballgrid.operators import distance, frequent, grid, kcenter
+from ballgrid.sources.items import stream_lengths
+from ballgrid.sources.shared import embedding_points, event_items, event_points
 from ballgrid.sources.tables import read_table
 
 # Ball radius and outlier bound used for the event points.
@@ -70,3 +71,25 @@ def event_kcenter_radius(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("uncertain_points").cast("long").alias("uncertain_points"),
     )
     return radius.crossJoin(totals)
+
+
+# Sampler parameters of the event item stream.
+EVENT_PHI = 0.07
+EVENT_EPSILON = 0.02
+EVENT_DELTA = 0.1
+EVENT_SALT = 42
+
+
+def event_frequent_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact, reservoir and sticky frequent items of the events seen as bucketed values."""
+    items = event_items(read_table(spark, base_dir, "events"))
+    occ = items.groupBy("feed_id", "pos").agg(F.min("item").alias("item"))
+    lengths = stream_lengths(occ)
+    first = occ.join(lengths.select("feed_id", "n"), "feed_id").where(F.col("pos") <= F.col("n"))
+    first = first.withColumn("t", F.col("pos")).drop("n")
+    feeds = spark.createDataFrame(
+        [(0, EVENT_PHI, EVENT_EPSILON, EVENT_DELTA, EVENT_SALT)],
+        "feed_id long, phi double, epsilon double, delta double, draw_salt long",
+    )
+    constants = frequent.feed_constants(feeds, lengths)
+    return frequent.frequent_items_report(first, constants)
