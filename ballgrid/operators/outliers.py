@@ -83,9 +83,9 @@ def outlier_sweep(
     the only part that depends on m.
     """
     m_max = max(bounds)
-    per_d = points.withColumn("d", F.explode(F.array(*[F.lit(float(r)) for r in radii])))
-    per_d = per_d.withColumn("m", F.lit(m_max).cast("long"))
-    dkeys = [*keys, "d"]
+    per_d = points.withColumn("radius", F.explode(F.array(*[F.lit(float(r)) for r in radii])))
+    per_d = per_d.withColumns({"d": F.col("radius"), "m": F.lit(m_max).cast("long")})
+    dkeys = [*keys, "radius"]
     m_values = F.explode(F.array(*[F.lit(int(b)) for b in bounds])).alias("m")
 
     balls = distance.exact_outliers(per_d, dkeys).select(*dkeys, "ball_count")
@@ -97,19 +97,19 @@ def outlier_sweep(
     )
 
     cells = grid.cell_counts(grid.assign_cells(per_d), dkeys)
-    blocks = grid.cell_neighborhoods(cells, dkeys)
+    blocks = grid.cell_neighborhoods(cells, dkeys).drop("m")
     status = grid.classify_cells(blocks.select("*", m_values), "m")
     approx = grid.approx_outliers(status, [*dkeys, "m"])
 
     base = (
         point_counts(points, keys)
-        .select(*keys, F.explode(F.array(*[F.lit(float(r)) for r in radii])).alias("d"))
-        .select(*keys, "d", m_values)
+        .select(*keys, F.explode(F.array(*[F.lit(float(r)) for r in radii])).alias("radius"))
+        .select(*keys, "radius", m_values)
     )
     out = base.join(exact, [*dkeys, "m"], "left").join(approx, [*dkeys, "m"], "left")
     return out.select(
         *keys,
-        "d",
+        F.col("radius").alias("d"),
         F.col("m").cast("int").alias("m"),
         F.coalesce("exact_outliers", F.lit(0)).cast("long").alias("exact_outliers"),
         F.coalesce("sure_outliers", F.lit(0)).cast("long").alias("sure_outliers"),
