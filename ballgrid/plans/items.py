@@ -110,3 +110,20 @@ def item_stream_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def param_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every violated parameter rule of point_sets and feeds."""
     return _param_checks(read_table(spark, base_dir, "point_sets"), read_table(spark, base_dir, "feeds"))
+
+
+def reservoir_sample_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, a uniform sample of m occurrences of the first n (one row per sampled t).
+
+    The draws are the seeded position hashes, an independent uniform source
+    for each position.
+    """
+    first, _, constants = _prepared(spark, base_dir)
+    return frequent.reservoir_sample(first, constants).select("feed_id", "t", "pos", "item")
+
+
+def sticky_frequent_items_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, the sticky-sampling frequent items with their partial counts."""
+    first, _, constants = _prepared(spark, base_dir)
+    sticky = frequent.sticky_counts(first, constants)
+    return frequent.sticky_frequent_items(sticky, constants).select("feed_id", "item", "est_freq")
