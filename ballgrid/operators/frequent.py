@@ -84,21 +84,24 @@ def frequent_items(counts: DataFrame, constants: DataFrame) -> DataFrame:
     return _ranked(hits, ["feed_id"]).select("feed_id", "rank", "item", "freq")
 
 
-def reservoir_sample(first: DataFrame, constants: DataFrame) -> DataFrame:
+def reservoir_sample(
+    first: DataFrame, constants: DataFrame, accept_col: str | None = None, slot_col: str | None = None
+) -> DataFrame:
     """The reservoir of m slots after the first n occurrences, one row per filled slot.
 
     Occurrence t <= m goes to slot t - 1; a later one is written when
     u('accept', t) <= m / t, to slot floor(u('slot', t) * m). A slot keeps its
-    last write.
+    last write. ``accept_col`` and ``slot_col`` may name columns of ``first``
+    holding other draws (a uniform value and a slot) to use instead.
     """
     c = constants.select("feed_id", "m", "draw_salt")
     withc = first.join(c, "feed_id", "inner")
     salt = F.col("draw_salt")
     early = F.col("t") <= F.col("m")
-    accepted = draw(salt, "accept", F.col("t")) <= F.col("m") / F.col("t")
-    slot = F.when(early, F.col("t") - 1).otherwise(
-        F.floor(draw(salt, "slot", F.col("t")) * F.col("m"))
-    )
+    u_accept = F.col(accept_col) if accept_col else draw(salt, "accept", F.col("t"))
+    accepted = u_accept <= F.col("m") / F.col("t")
+    late_slot = F.col(slot_col) if slot_col else F.floor(draw(salt, "slot", F.col("t")) * F.col("m"))
+    slot = F.when(early, F.col("t") - 1).otherwise(late_slot)
     writes = withc.where(early | accepted).withColumn("slot", slot.cast("int"))
     last = writes.groupBy("feed_id", "slot").agg(
         F.max_by(F.struct("pos", "t", "item"), F.col("t")).alias("w")
@@ -112,17 +115,19 @@ def reservoir_frequent_items(sample: DataFrame) -> DataFrame:
     return _ranked(items, ["feed_id"]).select("feed_id", "rank", "item")
 
 
-def sticky_counts(first: DataFrame, constants: DataFrame) -> DataFrame:
+def sticky_counts(first: DataFrame, constants: DataFrame, draw_col: str | None = None) -> DataFrame:
     """The sticky-sampling table: admitted items with est_freq and first_t.
 
     first_t is the item's first occurrence whose draw u('sticky', t) <= r / n;
     est_freq counts its occurrences from there on. The admitted items form a
     table of about r rows per feed; the count joins it back to the occurrences.
+    ``draw_col`` may name a column of ``first`` holding other uniform draws.
     """
     c = constants.select("feed_id", "rate", "draw_salt")
     withc = first.join(c, "feed_id", "inner")
+    u = F.col(draw_col) if draw_col else draw(F.col("draw_salt"), "sticky", F.col("t"))
     admitted = (
-        withc.where(draw(F.col("draw_salt"), "sticky", F.col("t")) <= F.col("rate"))
+        withc.where(u <= F.col("rate"))
         .groupBy("feed_id", "item")
         .agg(F.min("t").alias("first_t"))
     )
