@@ -37,7 +37,7 @@ def embedding_points(embeddings: DataFrame, dim: int = 64) -> DataFrame:
         & (F.size("coords") == dim)
         & F.forall("coords", lambda v: is_finite(v))
     )
-    return pts.where(ok).withColumns({"x": F.col("coords")[0], "y": F.col("coords")[1]})
+    return pts.where(ok).withColumns({"x": F.get("coords", 0), "y": F.get("coords", 1)})
 
 
 def event_items(events: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def read_points(
         if bad:
             raise ValueError(f"malformed point line {bad[0]['line']!r}: {bad[0]['reason']}")
     pts = parsed.where(F.col("reason").isNull()).select(
-        F.col("line_id").alias("id"), "coords", F.col("coords")[0].alias("x"), F.col("coords")[1].alias("y")
+        F.col("line_id").alias("id"), "coords", F.get("coords", 0).alias("x"), F.get("coords", 1).alias("y")
     )
     if num_partitions:
         pts = pts.repartition(num_partitions)
