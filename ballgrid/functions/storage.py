@@ -36,3 +36,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for several branches of one job (memory, spilling to disk).
+
+    Used for intermediates that a plan reads more than once, such as the first
+    n occurrences feeding three samplers; a lost block is recomputed from its
+    lineage.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -49,9 +49,12 @@ def _coord_cols(dims: int | None) -> list[str]:
 
 
 def _distance(dims: int | None, a: str = "", b: str = "b_") -> Column:
+    """Euclidean distance; arrays of two entries take the plain x/y form (the same bits)."""
+    xy = euclid_xy(F.col(f"{a}x"), F.col(f"{a}y"), F.col(f"{b}x"), F.col(f"{b}y"))
     if dims:
-        return euclid_array(F.col(f"{a}coords"), F.col(f"{b}coords"))
-    return euclid_xy(F.col(f"{a}x"), F.col(f"{a}y"), F.col(f"{b}x"), F.col(f"{b}y"))
+        planar = (F.size(f"{a}coords") == 2) & (F.size(f"{b}coords") == 2)
+        return F.when(planar, xy).otherwise(euclid_array(F.col(f"{a}coords"), F.col(f"{b}coords")))
+    return xy
 
 
 def _with_bucket(df: DataFrame, d: str) -> DataFrame:
@@ -59,22 +62,30 @@ def _with_bucket(df: DataFrame, d: str) -> DataFrame:
     return df.withColumns({"__qx": F.col("x") / side, "__qy": F.col("y") / side})
 
 
+def _offsets(reach: int) -> Column:
+    return F.array(
+        *[
+            F.struct(F.lit(a).alias("__da"), F.lit(b).alias("__db"))
+            for a in range(-reach, reach + 1)
+            for b in range(-reach, reach + 1)
+        ]
+    )
+
+
 def _probe_side(df: DataFrame) -> DataFrame:
     """Each row once per bucket it must be compared with (3 x 3, or 7 x 7 when far)."""
-    reach = F.when(
-        F.greatest(F.abs("__qx"), F.abs("__qy")) > F.lit(FAR_BUCKETS), F.lit(3)
-    ).otherwise(F.lit(1))
+    far = F.greatest(F.abs("__qx"), F.abs("__qy")) > F.lit(FAR_BUCKETS)
+    near_rows = df.where(~far).select("*", F.inline(_offsets(1)))
+    far_rows = df.where(far).select("*", F.inline(_offsets(3)))
     return (
-        df.withColumn("__reach", reach)
-        .withColumn("__da", F.explode(F.sequence(-F.col("__reach"), F.col("__reach"))))
-        .withColumn("__db", F.explode(F.sequence(-F.col("__reach"), F.col("__reach"))))
+        near_rows.unionByName(far_rows)
         .withColumns(
             {
                 "__bi": F.try_add(F.floor("__qx"), F.col("__da")),
                 "__bj": F.try_add(F.floor("__qy"), F.col("__db")),
             }
         )
-        .drop("__reach", "__da", "__db", "__qx", "__qy")
+        .drop("__da", "__db", "__qx", "__qy")
     )
 
 
@@ -144,6 +155,19 @@ def neighbor_pairs(
     )
 
 
+def _split_planar(points: DataFrame, dims: int | None, run) -> DataFrame:
+    """Run ``run(frame, dims)`` separately on two-coordinate rows (as x/y) and the rest.
+
+    Keys never mix dimensions, so the results are unions of disjoint parts.
+    Planar rows then use plain columns, generated code and grid pruning.
+    """
+    if not dims:
+        return run(points, None)
+    planar = points.where(F.size("coords") == 2)
+    spatial = points.where(F.size("coords") != 2)
+    return run(planar, None).unionByName(run(spatial, dims))
+
+
 def ball_counts(
     points: DataFrame,
     keys: Sequence[str],
@@ -152,6 +176,12 @@ def ball_counts(
     dims: int | None = None,
 ) -> DataFrame:
     """Every point with ``ball_count``: points of its key within ``d``, itself included."""
+    return _split_planar(points, dims, lambda pts, dm: _ball_counts(pts, keys, carry, d, dm))
+
+
+def _ball_counts(
+    points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, dims: int | None
+) -> DataFrame:
     cols = _coord_cols(dims)
     s = sites(points, keys, [*carry, d], dims)
     balls = site_ball_counts(s, s, keys, [*carry, d], d, dims)
@@ -188,6 +218,12 @@ def exact_outliers(
     dims: int | None = None,
 ) -> DataFrame:
     """Points whose ball of radius ``d`` holds at most ``m`` points, with ``ball_count``."""
+    return _split_planar(points, dims, lambda pts, dm: _exact_outliers(pts, keys, carry, d, m, dm))
+
+
+def _exact_outliers(
+    points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, m: str, dims: int | None
+) -> DataFrame:
     cols = _coord_cols(dims)
     s = sites(points, keys, [*carry, d, m], dims)
     probe = _candidate_sites(s, keys, d, m, dims)

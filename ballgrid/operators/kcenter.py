@@ -269,12 +269,57 @@ def two_round_centers(
     return kcenter_centers(core, keys, k, id_col, dims)
 
 
-def _centre_arrays(centres: DataFrame, keys: Sequence[str], id_col: str, dims: int | None) -> DataFrame:
-    fields = [F.col("rank"), F.col(id_col).alias("cid"), *[F.col(c).alias(f"c{c}") for c in _coord_cols(dims)]]
-    return centres.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(*fields))).alias("__centres"),
-        F.count(F.lit(1)).alias("num_centers"),
-    )
+def _nearest_kernel(keys: Sequence[str], table: dict, dims: int | None):
+    """Per Arrow batch: each point's nearest center (first minimum, so ties go to the smaller rank)."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(center_rank=pd.Series(dtype="int32"), dist=pd.Series(dtype="float64"))
+                continue
+            parts = []
+            for key, grp in pdf.groupby(list(keys), sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                found = table.get(tuple(key))
+                if found is None:
+                    continue
+                ranks, cx, cy, cc = found
+                frame = {"x": grp["x"].to_numpy(dtype=np.float64), "y": grp["y"].to_numpy(dtype=np.float64)}
+                if dims:
+                    frame["coords"] = np.array(grp["coords"].tolist(), dtype=np.float64).reshape(len(grp), -1)
+                best = np.full(len(grp), np.inf)
+                best_rank = np.zeros(len(grp), dtype=np.int32)
+                for j in range(len(ranks)):
+                    centre = {"x": cx[j], "y": cy[j]}
+                    if dims:
+                        centre["coords"] = cc[j]
+                    dj = _np_dist(frame, centre, dims)
+                    closer = dj < best
+                    best = np.where(closer, dj, best)
+                    best_rank = np.where(closer, ranks[j], best_rank)
+                parts.append(grp.assign(center_rank=best_rank, dist=best))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return run
+
+
+def _centre_table(centres: DataFrame, keys: Sequence[str], id_col: str, dims: int | None) -> dict:
+    """Centers per key on the driver: at most K rows per key, a size the parameters bound."""
+    rows = centres.select(*keys, "rank", *_coord_cols(dims)).collect()
+    grouped: dict[tuple, list] = {}
+    for r in rows:
+        grouped.setdefault(tuple(r[k] for k in keys), []).append(r)
+    table = {}
+    for key, rs in grouped.items():
+        rs.sort(key=lambda r: r["rank"])
+        table[key] = (
+            np.array([r["rank"] for r in rs], dtype=np.int32),
+            np.array([r["x"] for r in rs], dtype=np.float64),
+            np.array([r["y"] for r in rs], dtype=np.float64),
+            [np.array(r["coords"], dtype=np.float64) for r in rs] if dims else None,
+        )
+    return table
 
 
 def nearest_center(
@@ -282,35 +327,28 @@ def nearest_center(
 ) -> DataFrame:
     """Each point with ``center_rank`` (nearest center, ties to the smaller rank) and ``dist``.
 
-    The centers of a key (at most K of them) travel as one array joined by
-    key, so the points are never shuffled; a fold over the array keeps the
-    first center at the smallest distance.
+    The centers (at most K per key) go to every task with the kernel; each
+    Arrow batch of points is measured against its key's centers with NumPy,
+    in the same formula and summation order as the Spark expressions. The
+    points are neither shuffled nor joined. Points of keys without centers
+    are dropped.
     """
     if not keys:
         near = nearest_center(
             points.withColumn("__all", F.lit(0)), centres.withColumn("__all", F.lit(0)), ["__all"], id_col, dims
         )
         return near.drop("__all")
-    arrays = _centre_arrays(centres, keys, id_col, dims)
-    joined = points.join(F.broadcast(arrays), list(keys), "inner")
-
-    def dist_to(c):
-        if dims:
-            return euclid_array(F.col("coords"), c["ccoords"])
-        return euclid_xy(F.col("x"), F.col("y"), c["cx"], c["cy"])
-
-    init = F.struct(F.lit(float("inf")).alias("d"), F.lit(None).cast("int").alias("r"))
-    best = F.aggregate(
-        F.col("__centres"),
-        init,
-        lambda acc, c: F.when(dist_to(c) < acc["d"], F.struct(dist_to(c).alias("d"), c["rank"].alias("r"))).otherwise(acc),
+    table = _centre_table(centres, keys, id_col, dims)
+    num = points.sparkSession.createDataFrame(
+        [(*k, len(v[0])) for k, v in table.items()],
+        T.StructType([points.schema[k] for k in keys] + [T.StructField("num_centers", T.LongType())]),
     )
-    return (
-        joined.withColumn("__best", best)
-        .withColumn("center_rank", F.col("__best")["r"])
-        .withColumn("dist", F.col("__best")["d"])
-        .drop("__best", "__centres")
+    schema = T.StructType(
+        list(points.schema.fields)
+        + [T.StructField("center_rank", T.IntegerType()), T.StructField("dist", T.DoubleType())]
     )
+    near = points.mapInPandas(_nearest_kernel(keys, table, dims), schema)
+    return near.join(F.broadcast(num), list(keys), "inner")
 
 
 def covering_radius(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballgrid.functions.params import param_checks as _param_checks
+from ballgrid.functions.storage import reuse
 from ballgrid.operators import frequent
 from ballgrid.sources import items as src
 from ballgrid.sources.tables import read_table
@@ -28,9 +29,9 @@ def _listed_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _prepared(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(first n occurrences with t, per-feed lengths, per-feed constants)."""
-    occ = _listed_occurrences(spark, base_dir)
-    lengths = src.stream_lengths(occ)
-    first = src.first_n(src.with_positions(occ), lengths)
+    occ = reuse(_listed_occurrences(spark, base_dir))
+    lengths = reuse(src.stream_lengths(occ))
+    first = reuse(src.first_n(src.with_positions(occ), lengths))
     constants = frequent.feed_constants(read_table(spark, base_dir, "feeds"), lengths)
     return first, lengths, constants
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballgrid.functions.params import check_point_set
-from ballgrid.functions.storage import scratch_path
+from ballgrid.functions.storage import reuse, scratch_path
 from ballgrid.operators import distance, grid, outliers
 from ballgrid.sources import lines as src
 from ballgrid.sources.points import set_parameters
@@ -27,6 +27,11 @@ def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "point_lines"), read_table(spark, base_dir, "point_sets")
 
 
+def _ingested(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed points of current loads, kept for the several branches of a job."""
+    return reuse(src.point_ingest(*_raw(spark, base_dir)))
+
+
 def point_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed points of the current load of every point file."""
     return src.point_ingest(*_raw(spark, base_dir))
@@ -44,8 +49,8 @@ def point_file_loads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _text_points(spark: SparkSession, base_dir: str, *params: str) -> DataFrame:
     """Ingested points of sets stored as lines, as (set_id, file_name, id, x, y, coords) plus parameters."""
-    lines, sets = _raw(spark, base_dir)
-    pts = src.point_ingest(lines, sets).withColumnRenamed("line_id", "id")
+    sets = read_table(spark, base_dir, "point_sets")
+    pts = _ingested(spark, base_dir).withColumnRenamed("line_id", "id")
     params_df = set_parameters(sets).where(F.col("stored_as") == "lines").select("set_id", *params)
     return pts.join(params_df, "set_id", "inner")
 
@@ -76,8 +81,8 @@ def _outlier_report(pts: DataFrame, keys: list[str]) -> DataFrame:
 
 def file_outlier_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per point file on its own: points, exact outliers, sure outliers and uncertain points."""
-    lines, sets = _raw(spark, base_dir)
-    pts = src.point_ingest(lines, sets).withColumnRenamed("line_id", "id")
+    sets = read_table(spark, base_dir, "point_sets")
+    pts = _ingested(spark, base_dir).withColumnRenamed("line_id", "id")
     pts = pts.join(set_parameters(sets).select("set_id", "d", "m"), "set_id", "inner")
     return _outlier_report(pts, FILE_KEYS).select(
         "file_name", "set_id", "num_points", "exact_outliers", "sure_outliers", "uncertain_points"
@@ -86,8 +91,8 @@ def file_outlier_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_radius_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per point file on its own: two-round k-center radius, then grid totals at that radius."""
-    lines, sets = _raw(spark, base_dir)
-    pts = src.point_ingest(lines, sets).withColumnRenamed("line_id", "id")
+    sets = read_table(spark, base_dir, "point_sets")
+    pts = _ingested(spark, base_dir).withColumnRenamed("line_id", "id")
     pts = pts.join(set_parameters(sets).select("set_id", "m", "centers_k", "groups_l"), "set_id", "inner")
     out = outliers.radius_outliers(pts, FILE_KEYS, dims=ALL_COORDS)
     return out.select("file_name", "set_id", "num_points", "radius", "sure_outliers", "uncertain_points")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballgrid.functions.storage import reuse
 from ballgrid.operators import distance, grid, outliers
 from ballgrid.sources import points as src
 from ballgrid.sources.tables import read_table
@@ -19,7 +20,7 @@ KEYS = ["set_id"]
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return src.clean_points(read_table(spark, base_dir, "points"))
+    return reuse(src.clean_points(read_table(spark, base_dir, "points")))
 
 
 def _points(spark: SparkSession, base_dir: str, *params: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballgrid.functions.storage import reuse
 from ballgrid.operators import distance, frequent, grid, kcenter
 from ballgrid.sources.items import stream_lengths
 from ballgrid.sources.shared import embedding_points, event_items, event_points
@@ -21,7 +22,7 @@ EVENT_M = 10
 
 
 def _event_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return event_points(read_table(spark, base_dir, "events")).withColumns(
+    return reuse(event_points(read_table(spark, base_dir, "events"))).withColumns(
         {"d": F.lit(EVENT_D), "m": F.lit(EVENT_M).cast("long")}
     )
 
@@ -59,7 +60,7 @@ EVENT_GROUPS = 4
 
 def event_kcenter_radius(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-round k-center radius of the event points, and grid outliers at that radius."""
-    pts = _event_points(spark, base_dir).drop("d").persist()
+    pts = _event_points(spark, base_dir).drop("d")
     centres = kcenter.two_round_centers(pts, [], EVENT_CENTERS, EVENT_GROUPS)
     radius = kcenter.covering_radius(pts, centres, []).select("radius")
     with_d = pts.crossJoin(F.broadcast(radius)).withColumn("d", F.col("radius"))
