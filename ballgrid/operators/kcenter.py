@@ -322,22 +322,61 @@ def _centre_table(centres: DataFrame, keys: Sequence[str], id_col: str, dims: in
     return table
 
 
+# Largest center table sent whole to every task; beyond it the centers are
+# joined to the points by key instead.
+CENTRE_LIMIT = 100_000
+
+
+def _nearest_by_join(points: DataFrame, centres: DataFrame, keys: Sequence[str], dims: int | None) -> DataFrame:
+    """Nearest center through a key join: each key's centers as one sorted array, folded per point."""
+    fields = [F.col("rank"), *[F.col(c).alias(f"c{c}") for c in _coord_cols(dims)]]
+    arrays = centres.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct(*fields))).alias("__centres"),
+        F.count(F.lit(1)).alias("num_centers"),
+    )
+
+    def dist_to(c):
+        xy = euclid_xy(F.col("x"), F.col("y"), c["cx"], c["cy"])
+        if dims:
+            planar = (F.size("coords") == 2) & (F.size(c["ccoords"]) == 2)
+            return F.when(planar, xy).otherwise(euclid_array(F.col("coords"), c["ccoords"]))
+        return xy
+
+    init = F.struct(F.lit(float("inf")).alias("d"), F.lit(None).cast("int").alias("r"))
+    best = F.aggregate(
+        F.col("__centres"),
+        init,
+        lambda acc, c: F.when(dist_to(c) < acc["d"], F.struct(dist_to(c).alias("d"), c["rank"].alias("r"))).otherwise(acc),
+    )
+    return (
+        points.join(arrays, list(keys), "inner")
+        .withColumn("__best", best)
+        .withColumn("center_rank", F.col("__best")["r"])
+        .withColumn("dist", F.col("__best")["d"])
+        .drop("__best", "__centres")
+    )
+
+
 def nearest_center(
     points: DataFrame, centres: DataFrame, keys: Sequence[str], id_col: str = "id", dims: int | None = None
 ) -> DataFrame:
     """Each point with ``center_rank`` (nearest center, ties to the smaller rank) and ``dist``.
 
-    The centers (at most K per key) go to every task with the kernel; each
-    Arrow batch of points is measured against its key's centers with NumPy,
-    in the same formula and summation order as the Spark expressions. The
-    points are neither shuffled nor joined. Points of keys without centers
-    are dropped.
+    When the center table (at most K rows per key) holds no more than
+    ``CENTRE_LIMIT`` rows it goes to every task with the kernel; each Arrow
+    batch of points is measured against its key's centers with NumPy, in the
+    same formula and summation order as the Spark expressions, and the points
+    are neither shuffled nor joined. A larger table (many keys, such as one
+    per file) is joined to the points by key instead. Points of keys without
+    centers are dropped.
     """
     if not keys:
         near = nearest_center(
             points.withColumn("__all", F.lit(0)), centres.withColumn("__all", F.lit(0)), ["__all"], id_col, dims
         )
         return near.drop("__all")
+    if centres.count() > CENTRE_LIMIT:
+        return _nearest_by_join(points, centres, keys, dims)
     table = _centre_table(centres, keys, id_col, dims)
     num = points.sparkSession.createDataFrame(
         [(*k, len(v[0])) for k, v in table.items()],

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +45,3 @@ def event_items(events: DataFrame) -> DataFrame:
         (F.col("event_id") + 1).alias("pos"),
         F.floor(F.col("value") / F.lit(10.0)).cast("long").cast("string").alias("item"),
     ).where(F.col("item").isNotNull())
-
-
-def event_stream_n(rows: int) -> int:
-    """Stream length used for the event items: 80% of the rows, at least 1."""
-    return max(1, math.floor(0.8 * rows))

@@ -113,3 +113,12 @@ def test_reservoir_is_uniform(spark):
     chi2 = sum((hits.get(t, 0) - expected) ** 2 / expected for t in range(1, n + 1))
     # chi-square critical value for 39 degrees of freedom at the 0.001 level
     assert chi2 < 72.05
+
+
+def test_nearest_center_paths_agree(spark, base, monkeypatch):
+    pts = clusters._kc_points(spark, base)
+    centres = kcenter.two_round_centers(pts, ["set_id"], "centers_k", "groups_l")
+    a = sorted((r.id, r.center_rank, r.dist) for r in kcenter.nearest_center(pts, centres, ["set_id"]).collect())
+    monkeypatch.setattr(kcenter, "CENTRE_LIMIT", 0)
+    b = sorted((r.id, r.center_rank, r.dist) for r in kcenter.nearest_center(pts, centres, ["set_id"]).collect())
+    assert a == b
