@@ -40,15 +40,20 @@ def point_counts(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_points"))
 
 
-def outlier_report(points: DataFrame, keys: Sequence[str], dims: int | None = None) -> DataFrame:
+def outlier_report(
+    points: DataFrame, keys: Sequence[str], dims: int | None = None, exact_rows: DataFrame | None = None
+) -> DataFrame:
     """Per key: num_points, exact_outliers, sure_outliers, uncertain_points.
 
-    The exact count is computed for every key whatever its size; the three
-    per-key aggregates are small and joined on the key.
+    The exact count is computed for every key whatever its size (or taken
+    from ``exact_rows`` when the caller already has the exact outliers); the
+    three per-key aggregates are small and joined on the key.
     """
     counts = point_counts(points, keys)
+    if exact_rows is None:
+        exact_rows = distance.exact_outliers(points, keys, dims=dims)
     exact = (
-        distance.exact_outliers(points, keys, dims=dims)
+        exact_rows
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("exact_outliers"))
     )

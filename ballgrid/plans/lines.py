@@ -115,13 +115,19 @@ def run_outlier_detection_job(spark: SparkSession, base_dir: str, out_dir: str)
     ingested.write.mode("overwrite").parquet(f"{out_dir}/points")
     stored = spark.read.parquet(f"{out_dir}/points").withColumnRenamed("line_id", "id")
     pts = stored.join(set_parameters(sets).select("set_id", "d", "m", "k"), "set_id", "inner")
-    top = outliers.top_outliers(distance.exact_outliers(pts, KEYS, carry=["k"], dims=ALL_COORDS), KEYS, "k")
+    pts = reuse(pts)
+    exact = reuse(distance.exact_outliers(pts, KEYS, carry=["k"], dims=ALL_COORDS))
+    top = outliers.top_outliers(exact, KEYS, "k")
     top.select("set_id", "rank", F.col("id").alias("line_id"), "coords", "ball_count").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/top_outliers")
     counts = grid.cell_counts(grid.assign_cells(pts), KEYS, ["k"])
     grid.smallest_cells(counts, KEYS, "k").write.mode("overwrite").parquet(f"{out_dir}/smallest_cells")
-    _outlier_report(pts, KEYS).write.mode("overwrite").parquet(f"{out_dir}/report")
+    outliers.outlier_report(pts, KEYS, dims=ALL_COORDS, exact_rows=exact).write.mode("overwrite").parquet(
+        f"{out_dir}/report"
+    )
+    exact.unpersist()
+    pts.unpersist()
     return spark.read.parquet(f"{out_dir}/report")
 
 
