@@ -81,3 +81,14 @@ def test_socket_source_is_declared_without_connecting(spark):
     # Made-up endpoint; the stream is only declared, never started.
     df = socket_item_stream(spark, "feed.example.invalid", 9999)
     assert df.isStreaming and df.columns == ["item"]
+
+
+def test_batch_numbering_follows_arrival_order(spark):
+    from ballgrid.streaming.socket import number_batch
+
+    # Made-up batch of 100 items spread over 7 partitions.
+    batch = spark.createDataFrame([(str(i),) for i in range(100)], "item string").repartition(7)
+    order = [r.item for r in batch.collect()]
+    got = number_batch(batch, 40).orderBy("pos").collect()
+    assert [r.pos for r in got] == list(range(41, 141))
+    assert [r.item for r in got] == order
