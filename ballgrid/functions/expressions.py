@@ -30,10 +30,6 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def col_or(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def euclid_xy(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     """sqrt(dx * dx + dy * dy) in doubles: the one distance formula used for 2-D points."""
     dx = ax - bx

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the directory already set on the
     context). Jobs that cut lineage or stage tables write below it, so it must
-    be a folder every executor can reach.
+    be a folder every executor can reach. Only a local-mode session without
+    one gets a fresh local folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -20,6 +22,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared by all.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ballgrid-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared location"
