@@ -22,7 +22,7 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _listed_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
-    occ = src.occurrences(_log(spark, base_dir))
+    occ = src.occurrences(_log(spark, base_dir), with_arrival=False)
     feeds = read_table(spark, base_dir, "feeds").select("feed_id")
     return occ.join(feeds, "feed_id", "left_semi")
 

@@ -24,7 +24,7 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _lengths(spark: SparkSession, base_dir: str) -> DataFrame:
-    occ = src.occurrences(read_table(spark, base_dir, "item_stream"))
+    occ = src.occurrences(read_table(spark, base_dir, "item_stream"), with_arrival=False)
     feeds = read_table(spark, base_dir, "feeds").select("feed_id")
     return src.stream_lengths(occ.join(feeds, "feed_id", "left_semi"))
 

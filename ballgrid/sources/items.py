@@ -20,11 +20,12 @@ from ballgrid.functions.expressions import integer_value
 BLOCK = 1 << 16
 
 
-def occurrences(log: DataFrame) -> DataFrame:
-    """One row per (feed_id, pos): the item and the earliest received_at of its copies."""
-    return log.groupBy("feed_id", "pos").agg(
-        F.min("item").alias("item"), F.min("received_at").alias("received_at")
-    )
+def occurrences(log: DataFrame, with_arrival: bool = True) -> DataFrame:
+    """One row per (feed_id, pos): the item and (optionally) the earliest received_at of its copies."""
+    aggs = [F.min("item").alias("item")]
+    if with_arrival:
+        aggs.append(F.min("received_at").alias("received_at"))
+    return log.groupBy("feed_id", "pos").agg(*aggs)
 
 
 def with_positions(occ: DataFrame, block: int = BLOCK) -> DataFrame:
