@@ -41,13 +41,19 @@ def point_counts(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def outlier_report(
-    points: DataFrame, keys: Sequence[str], dims: int | None = None, exact_rows: DataFrame | None = None
+    points: DataFrame,
+    keys: Sequence[str],
+    dims: int | None = None,
+    exact_rows: DataFrame | None = None,
+    exact_limit: int | None = None,
 ) -> DataFrame:
     """Per key: num_points, exact_outliers, sure_outliers, uncertain_points.
 
     The exact count is computed for every key whatever its size (or taken
     from ``exact_rows`` when the caller already has the exact outliers); the
-    three per-key aggregates are small and joined on the key.
+    three per-key aggregates are small and joined on the key. With
+    ``exact_limit``, keys of more points report a null exact count, for
+    callers that only want the grid totals of large sets.
     """
     counts = point_counts(points, keys)
     if exact_rows is None:
@@ -59,10 +65,13 @@ def outlier_report(
     )
     approx = grid.approx_outliers(grid.grid_status(points, keys), keys)
     out = counts.join(exact, list(keys), "left").join(approx, list(keys), "left")
+    exact_count = F.coalesce("exact_outliers", F.lit(0)).cast("long")
+    if exact_limit is not None:
+        exact_count = F.when(F.col("num_points") <= F.lit(exact_limit), exact_count)
     return out.select(
         *keys,
         "num_points",
-        F.coalesce("exact_outliers", F.lit(0)).cast("long").alias("exact_outliers"),
+        exact_count.alias("exact_outliers"),
         F.coalesce("sure_outliers", F.lit(0)).cast("long").alias("sure_outliers"),
         F.coalesce("uncertain_points", F.lit(0)).cast("long").alias("uncertain_points"),
     )
