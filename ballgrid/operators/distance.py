@@ -332,7 +332,7 @@ def _ball_counts(
     points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, dims: int | None
 ) -> DataFrame:
     cols = _coord_cols(dims)
-    s = sites(points, keys, [*carry, d], dims)
+    s = reuse(sites(points, keys, [*carry, d], dims))
     balls = site_ball_counts(s, s, keys, [*carry, d], d, dims)
     return points.join(balls.drop(*carry, d), [*keys, *cols], "inner")
 
@@ -345,17 +345,17 @@ def _candidate_sites(s: DataFrame, keys: Sequence[str], d: str, m: str, dims: in
     """
     two_d = F.size("coords") == 2 if dims else F.lit(True)
     far = F.greatest(F.abs("x"), F.abs("y")) > F.col(d) * F.lit(PRUNE_FAR)
-    prunable = s.where(two_d & ~far)
-    kept = s.where(~(two_d & ~far))
-    cells = grid.assign_cells(prunable, d, shrink=PRUNE_SHRINK)
-    counts = grid.cell_counts(cells, keys, [m], weight="w")
+    cells = grid.assign_cells(s, d, shrink=PRUNE_SHRINK).withColumn("__prunable", two_d & ~far)
+    counts = grid.cell_counts(cells.where("__prunable"), keys, [m], weight="w")
     sparse = (
         grid.cell_neighborhoods(counts, keys, [m], with_n7=False)
         .where(F.col("n3") <= F.col(m))
-        .select(*keys, "cell_i", "cell_j")
+        .select(*keys, "cell_i", "cell_j", F.lit(True).alias("__sparse"))
     )
-    probed = cells.join(sparse, [*keys, "cell_i", "cell_j"], "left_semi").drop("cell_i", "cell_j")
-    return probed.unionByName(kept)
+    probed = cells.join(sparse, [*keys, "cell_i", "cell_j"], "left").where(
+        F.col("__sparse").isNotNull() | ~F.col("__prunable")
+    )
+    return probed.drop("cell_i", "cell_j", "__sparse", "__prunable")
 
 
 def exact_outliers(
@@ -374,7 +374,7 @@ def _exact_outliers(
     points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, m: str, dims: int | None
 ) -> DataFrame:
     cols = _coord_cols(dims)
-    s = sites(points, keys, [*carry, d, m], dims)
+    s = reuse(sites(points, keys, [*carry, d, m], dims))
     probe = _candidate_sites(s, keys, d, m, dims)
     balls = site_ball_counts(probe, s, keys, [*carry, d, m], d, dims)
     outliers = balls.where(F.col("ball_count") <= F.col(m))
