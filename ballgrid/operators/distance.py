@@ -48,14 +48,14 @@ PRUNE_SHRINK = 1e-9
 PRUNE_FAR = 1e6
 
 
-def _coord_cols(dims: int | None) -> list[str]:
-    return ["coords", "x", "y"] if dims else ["x", "y"]
+def _coord_cols(arrays: bool) -> list[str]:
+    return ["coords", "x", "y"] if arrays else ["x", "y"]
 
 
-def _distance(dims: int | None, a: str = "", b: str = "b_") -> Column:
+def _distance(arrays: bool, a: str = "", b: str = "b_") -> Column:
     """Euclidean distance; arrays of two entries take the plain x/y form (the same bits)."""
     xy = euclid_xy(F.col(f"{a}x"), F.col(f"{a}y"), F.col(f"{b}x"), F.col(f"{b}y"))
-    if dims:
+    if arrays:
         planar = (F.size(f"{a}coords") == 2) & (F.size(f"{b}coords") == 2)
         return F.when(planar, xy).otherwise(euclid_array(F.col(f"{a}coords"), F.col(f"{b}coords")))
     return xy
@@ -108,23 +108,23 @@ def close_pairs(
     keys: Sequence[str],
     build_cols: Sequence[str],
     d: str = "d",
-    dims: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Every (probe row, build row) of equal keys within distance ``d`` (inclusive).
 
     Build columns come back prefixed with ``b_``; ``dist`` is the distance.
-    Both sides need x and y; with ``dims`` set, distances run over that many
+    Both sides need x and y; with ``arrays`` set, distances run over all
     entries of the ``coords`` arrays instead. ``d`` is read from the probe side.
     """
     p = _probe_side(_with_bucket(probe, d))
     b = _build_side(_with_bucket(build.select(*keys, *set(build_cols) | {"x", "y"}, d), d), keys, build_cols)
     joined = p.join(b, [*keys, "__bi", "__bj"], "inner").drop("__bi", "__bj")
-    return joined.withColumn("dist", _distance(dims)).where(F.col("dist") <= F.col(d))
+    return joined.withColumn("dist", _distance(arrays)).where(F.col("dist") <= F.col(d))
 
 
-def sites(points: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), dims: int | None = None) -> DataFrame:
+def sites(points: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), arrays: bool = False) -> DataFrame:
     """Groups of points with equal coordinates, with their size ``w``."""
-    return points.groupBy(*keys, *carry, *_coord_cols(dims)).agg(F.count(F.lit(1)).alias("w"))
+    return points.groupBy(*keys, *carry, *_coord_cols(arrays)).agg(F.count(F.lit(1)).alias("w"))
 
 
 # Rows per side of one block compared by the vectorised kernel; a block's
@@ -143,9 +143,9 @@ def _block_kernel(keys: Sequence[str], cols: Sequence[str]):
             return probe.iloc[0:0][[*keys, *cols]].assign(part=pd.Series(dtype="int64"))
         a = np.array(probe["coords"].tolist(), dtype=np.float64)
         b = np.array(build["coords"].tolist(), dtype=np.float64)
-        dims = min(a.shape[1], b.shape[1])
+        width = min(a.shape[1], b.shape[1])
         acc = np.zeros((a.shape[0], b.shape[0]))
-        for i in range(dims):
+        for i in range(width):
             diff = a[:, i][:, None] - b[:, i][None, :]
             acc = acc + diff * diff
         d = probe["d"].to_numpy(dtype=np.float64)[:, None]
@@ -172,7 +172,7 @@ def _blocked_site_balls(
     differences in coordinate order as the Spark expression does, and emits
     one partial count per probe site; the partials are then summed.
     """
-    cols = _coord_cols(3)
+    cols = _coord_cols(True)
     group = [*keys, "__ti", "__tj", "__bc", "__pc"]
     # Fresh column identities keep the two sides of this self-comparison apart.
     all_sites = all_sites.select(*[F.col(c).alias(c) for c in all_sites.columns])
@@ -194,7 +194,7 @@ def _blocked_site_balls(
         "inner",
     )
     paired = (
-        pairs.where(_distance(3) <= F.col(d))
+        pairs.where(_distance(True) <= F.col(d))
         .groupBy(*keys, *cols)
         .agg(F.sum("b_n").cast("long").alias("part"))
     )
@@ -240,7 +240,7 @@ def site_ball_counts(
     keys: Sequence[str],
     carry: Sequence[str] = (),
     d: str = "d",
-    dims: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """For each probe site, the number of points within ``d`` of it (itself included).
 
@@ -249,9 +249,9 @@ def site_ball_counts(
     ``PAIR_WORK_LIMIT``, buckets crowded with ``BLOCK_MIN_SITES`` sites or more
     go to the blocked kernel; otherwise every bucket is compared pair by pair.
     """
-    if dims and _pair_work(all_sites, keys, d) >= PAIR_WORK_LIMIT:
+    if arrays and _pair_work(all_sites, keys, d) >= PAIR_WORK_LIMIT:
         return _blocked_site_balls(probe_sites, all_sites, keys, carry, d)
-    return _paired_site_balls(probe_sites, all_sites, keys, carry, d, dims)
+    return _paired_site_balls(probe_sites, all_sites, keys, carry, d, arrays)
 
 
 # Estimated coordinate differences above which crowded buckets are blocked.
@@ -272,23 +272,23 @@ def _paired_site_balls(
     keys: Sequence[str],
     carry: Sequence[str],
     d: str,
-    dims: int | None,
+    arrays: bool,
 ) -> DataFrame:
-    cols = _coord_cols(dims)
-    pairs = close_pairs(probe_sites, all_sites.withColumnRenamed("w", "n"), keys, [*cols, "n"], d, dims)
+    cols = _coord_cols(arrays)
+    pairs = close_pairs(probe_sites, all_sites.withColumnRenamed("w", "n"), keys, [*cols, "n"], d, arrays)
     return pairs.groupBy(*keys, *carry, *cols).agg(F.sum("b_n").cast("long").alias("ball_count"))
 
 
 def neighbor_pairs(
-    points: DataFrame, keys: Sequence[str], id_col: str = "id", d: str = "d", dims: int | None = None
+    points: DataFrame, keys: Sequence[str], id_col: str = "id", d: str = "d", arrays: bool = False
 ) -> DataFrame:
     """Every unordered pair of distinct points of the same key within ``d``.
 
     One row per pair with id_a < id_b and their distance. Points with equal
     coordinates are at distance 0 and always pair.
     """
-    cols = [id_col, *_coord_cols(dims)]
-    pairs = close_pairs(points, points, keys, cols, d, dims)
+    cols = [id_col, *_coord_cols(arrays)]
+    pairs = close_pairs(points, points, keys, cols, d, arrays)
     return pairs.where(F.col(id_col) < F.col(f"b_{id_col}")).select(
         *keys,
         F.col(id_col).alias("id_a"),
@@ -297,24 +297,24 @@ def neighbor_pairs(
     )
 
 
-def _split_planar(points: DataFrame, dims: int | None, run) -> DataFrame:
-    """Run ``run(frame, dims)`` separately on two-coordinate rows (as x/y) and the rest.
+def _split_planar(points: DataFrame, arrays: bool, run) -> DataFrame:
+    """Run ``run(frame, arrays)`` separately on two-coordinate rows (as x/y) and the rest.
 
     Keys never mix dimensions, so the results are unions of disjoint parts.
     Planar rows then use plain columns, generated code and grid pruning.
     """
-    if not dims:
-        return run(points, None)
+    if not arrays:
+        return run(points, False)
     flat = F.size("coords") == 2
     has = points.agg(
         F.coalesce(F.max(flat.cast("int")), F.lit(0)).alias("flat"),
         F.coalesce(F.max((~flat).cast("int")), F.lit(0)).alias("deep"),
     ).first()
     if not has["deep"]:
-        return run(points, None)
+        return run(points, False)
     if not has["flat"]:
-        return run(points, dims)
-    return run(points.where(flat), None).unionByName(run(points.where(~flat), dims))
+        return run(points, arrays)
+    return run(points.where(flat), False).unionByName(run(points.where(~flat), arrays))
 
 
 def ball_counts(
@@ -322,28 +322,28 @@ def ball_counts(
     keys: Sequence[str],
     carry: Sequence[str] = (),
     d: str = "d",
-    dims: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Every point with ``ball_count``: points of its key within ``d``, itself included."""
-    return _split_planar(points, dims, lambda pts, dm: _ball_counts(pts, keys, carry, d, dm))
+    return _split_planar(points, arrays, lambda pts, arr: _ball_counts(pts, keys, carry, d, arr))
 
 
 def _ball_counts(
-    points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, dims: int | None
+    points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, arrays: bool
 ) -> DataFrame:
-    cols = _coord_cols(dims)
-    s = reuse(sites(points, keys, [*carry, d], dims))
-    balls = site_ball_counts(s, s, keys, [*carry, d], d, dims)
+    cols = _coord_cols(arrays)
+    s = reuse(sites(points, keys, [*carry, d], arrays))
+    balls = site_ball_counts(s, s, keys, [*carry, d], d, arrays)
     return points.join(balls.drop(*carry, d), [*keys, *cols], "inner")
 
 
-def _candidate_sites(s: DataFrame, keys: Sequence[str], d: str, m: str, dims: int | None) -> DataFrame:
+def _candidate_sites(s: DataFrame, keys: Sequence[str], d: str, m: str, arrays: bool) -> DataFrame:
     """Sites that can be outliers: those of pruning cells whose 3 x 3 block holds at most M points.
 
     Only two-dimensional sites are pruned; others (and sites far from the
     origin, where rounding slack runs out) are always kept.
     """
-    two_d = F.size("coords") == 2 if dims else F.lit(True)
+    two_d = F.size("coords") == 2 if arrays else F.lit(True)
     far = F.greatest(F.abs("x"), F.abs("y")) > F.col(d) * F.lit(PRUNE_FAR)
     cells = grid.assign_cells(s, d, shrink=PRUNE_SHRINK).withColumn("__prunable", two_d & ~far)
     counts = grid.cell_counts(cells.where("__prunable"), keys, [m], weight="w")
@@ -364,18 +364,18 @@ def exact_outliers(
     carry: Sequence[str] = (),
     d: str = "d",
     m: str = "m",
-    dims: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Points whose ball of radius ``d`` holds at most ``m`` points, with ``ball_count``."""
-    return _split_planar(points, dims, lambda pts, dm: _exact_outliers(pts, keys, carry, d, m, dm))
+    return _split_planar(points, arrays, lambda pts, arr: _exact_outliers(pts, keys, carry, d, m, arr))
 
 
 def _exact_outliers(
-    points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, m: str, dims: int | None
+    points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, m: str, arrays: bool
 ) -> DataFrame:
-    cols = _coord_cols(dims)
-    s = reuse(sites(points, keys, [*carry, d, m], dims))
-    probe = _candidate_sites(s, keys, d, m, dims)
-    balls = site_ball_counts(probe, s, keys, [*carry, d, m], d, dims)
+    cols = _coord_cols(arrays)
+    s = reuse(sites(points, keys, [*carry, d, m], arrays))
+    probe = _candidate_sites(s, keys, d, m, arrays)
+    balls = site_ball_counts(probe, s, keys, [*carry, d, m], d, arrays)
     outliers = balls.where(F.col("ball_count") <= F.col(m))
     return points.join(outliers.drop(*carry, d, m), [*keys, *cols], "inner")

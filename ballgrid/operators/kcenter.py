@@ -38,13 +38,13 @@ KERNEL_LIMIT = 200_000
 CHECKPOINT_EVERY = 10
 
 
-def _coord_cols(dims: int | None) -> list[str]:
-    return ["x", "y", "coords"] if dims else ["x", "y"]
+def _coord_cols(arrays: bool) -> list[str]:
+    return ["x", "y", "coords"] if arrays else ["x", "y"]
 
 
-def _np_dist(frame: dict, centre: dict, dims: int | None) -> np.ndarray:
+def _np_dist(frame: dict, centre: dict, arrays: bool) -> np.ndarray:
     """Distances from every point to one center, summed in coordinate order."""
-    if dims:
+    if arrays:
         coords = frame["coords"]
         acc = np.zeros(coords.shape[0])
         for i in range(coords.shape[1]):
@@ -56,25 +56,25 @@ def _np_dist(frame: dict, centre: dict, dims: int | None) -> np.ndarray:
     return np.sqrt(dx * dx + dy * dy)
 
 
-def _kernel(keys: Sequence[str], id_col: str, dims: int | None):
+def _kernel(keys: Sequence[str], id_col: str, arrays: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         sort_cols = [id_col, "x", "y"]
         pdf = pdf.sort_values(sort_cols, kind="mergesort").reset_index(drop=True)
         k = int(pdf["__k"].iloc[0])
         n = len(pdf)
         frame = {"x": pdf["x"].to_numpy(dtype=np.float64), "y": pdf["y"].to_numpy(dtype=np.float64)}
-        if dims:
+        if arrays:
             frame["coords"] = np.array(pdf["coords"].tolist(), dtype=np.float64).reshape(n, -1)
         chosen: list[int] = [0]
         dists: list[float | None] = [None]
 
         def centre(i: int) -> dict:
             c = {"x": frame["x"][i], "y": frame["y"][i]}
-            if dims:
+            if arrays:
                 c["coords"] = frame["coords"][i]
             return c
 
-        mind = _np_dist(frame, centre(0), dims)
+        mind = _np_dist(frame, centre(0), arrays)
         while len(chosen) < k:
             nxt = int(np.argmax(mind))  # first maximum: the smallest id among ties
             far = float(mind[nxt])
@@ -82,8 +82,8 @@ def _kernel(keys: Sequence[str], id_col: str, dims: int | None):
                 break
             chosen.append(nxt)
             dists.append(far)
-            mind = np.minimum(mind, _np_dist(frame, centre(nxt), dims))
-        out = pdf.iloc[chosen][[*keys, id_col, *_coord_cols(dims)]].reset_index(drop=True)
+            mind = np.minimum(mind, _np_dist(frame, centre(nxt), arrays))
+        out = pdf.iloc[chosen][[*keys, id_col, *_coord_cols(arrays)]].reset_index(drop=True)
         out["rank"] = np.arange(1, len(chosen) + 1, dtype=np.int32)
         out["dist"] = pd.array(dists, dtype="Float64")
         return out
@@ -91,32 +91,32 @@ def _kernel(keys: Sequence[str], id_col: str, dims: int | None):
     return run
 
 
-def _output_schema(points: DataFrame, keys: Sequence[str], id_col: str, dims: int | None) -> T.StructType:
+def _output_schema(points: DataFrame, keys: Sequence[str], id_col: str, arrays: bool) -> T.StructType:
     fields = {f.name: f for f in points.schema.fields}
-    cols = [*keys, id_col, *_coord_cols(dims)]
+    cols = [*keys, id_col, *_coord_cols(arrays)]
     return T.StructType(
         [fields[c] for c in cols]
         + [T.StructField("rank", T.IntegerType()), T.StructField("dist", T.DoubleType())]
     )
 
 
-def _dist_to(dims: int | None, prefix: str) -> Column:
-    if dims:
+def _dist_to(arrays: bool, prefix: str) -> Column:
+    if arrays:
         return euclid_array(F.col("coords"), F.col(f"{prefix}coords"))
     return euclid_xy(F.col("x"), F.col("y"), F.col(f"{prefix}x"), F.col(f"{prefix}y"))
 
 
-def _distributed(points: DataFrame, keys: Sequence[str], id_col: str, dims: int | None) -> DataFrame:
+def _distributed(points: DataFrame, keys: Sequence[str], id_col: str, arrays: bool) -> DataFrame:
     """The traversal for large groups: one pass over the points per center."""
     spark = points.sparkSession
-    cols = [*keys, id_col, *_coord_cols(dims)]
+    cols = [*keys, id_col, *_coord_cols(arrays)]
     state = points.select(*cols, "__k")
     order_key = F.struct(F.col(id_col), F.col("x"), F.col("y"))
     firsts = state.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in [id_col, *_coord_cols(dims)]]), order_key).alias("c"),
+        F.min_by(F.struct(*[F.col(c) for c in [id_col, *_coord_cols(arrays)]]), order_key).alias("c"),
         F.first("__k").alias("__k"),
     ).collect()
-    schema = _output_schema(points, keys, id_col, dims)
+    schema = _output_schema(points, keys, id_col, arrays)
     centres: list[dict] = []
     active: dict[tuple, dict] = {}
     for row in firsts:
@@ -130,13 +130,13 @@ def _distributed(points: DataFrame, keys: Sequence[str], id_col: str, dims: int
     passes = 0
     current = None
     while active:
-        new_schema = T.StructType([f for f in schema.fields if f.name in [*keys, *_coord_cols(dims)]])
+        new_schema = T.StructType([f for f in schema.fields if f.name in [*keys, *_coord_cols(arrays)]])
         new = spark.createDataFrame(
             [tuple(c[f.name] for f in new_schema.fields) for c in latest], new_schema
-        ).select(*keys, *[F.col(c).alias(f"__c_{c}") for c in _coord_cols(dims)])
+        ).select(*keys, *[F.col(c).alias(f"__c_{c}") for c in _coord_cols(arrays)])
         joined = state.join(F.broadcast(new), list(keys), "left")
         step = F.when(F.col("__c_x").isNull(), F.col("__mind")).otherwise(
-            F.least(F.col("__mind"), _dist_to(dims, "__c_"))
+            F.least(F.col("__mind"), _dist_to(arrays, "__c_"))
         )
         nxt = joined.withColumn("__mind", step).select(*cols, "__k", "__mind")
         passes += 1
@@ -148,7 +148,7 @@ def _distributed(points: DataFrame, keys: Sequence[str], id_col: str, dims: int
             nxt.groupBy(*keys)
             .agg(
                 F.max_by(
-                    F.struct(*[F.col(c) for c in [id_col, *_coord_cols(dims), "__mind"]]),
+                    F.struct(*[F.col(c) for c in [id_col, *_coord_cols(arrays), "__mind"]]),
                     F.struct(F.col("__mind"), -F.col(id_col), -F.col("x"), -F.col("y")),
                 ).alias("c")
             )
@@ -187,34 +187,34 @@ def farthest_first(
     keys: Sequence[str],
     k: str | Column | int,
     id_col: str = "id",
-    dims: int | None = None,
+    arrays: bool = False,
     kernel_limit: int = KERNEL_LIMIT,
 ) -> DataFrame:
     """Farthest-first traversal per key: up to k centers with ``rank`` and ``dist``.
 
     ``dist`` is a center's distance to the nearest earlier center when it was
     chosen (null for rank 1). Points need ``x``, ``y`` (and ``coords`` when
-    ``dims``); ``k`` may differ per key.
+    ``arrays``); ``k`` may differ per key.
     """
     if not keys:
         whole = points.withColumn("__all", F.lit(0))
-        return farthest_first(whole, ["__all"], k, id_col, dims, kernel_limit).drop("__all")
+        return farthest_first(whole, ["__all"], k, id_col, arrays, kernel_limit).drop("__all")
     keys = list(keys)
     k_col = F.lit(k) if isinstance(k, int) else (F.col(k) if isinstance(k, str) else k)
-    pts = points.select(*keys, id_col, *_coord_cols(dims), k_col.cast("long").alias("__k"))
+    pts = points.select(*keys, id_col, *_coord_cols(arrays), k_col.cast("long").alias("__k"))
     pts = pts.where(F.col("__k") >= 1)
     sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     large = sizes.where(F.col("__n") > kernel_limit).select(*keys).collect()
-    schema = _output_schema(pts, keys, id_col, dims)
+    schema = _output_schema(pts, keys, id_col, arrays)
     if large:
         big = F.broadcast(pts.sparkSession.createDataFrame(large, sizes.select(*keys).schema))
         small_pts = pts.join(big, keys, "left_anti")
         large_pts = pts.join(big, keys, "left_semi")
-        parts = [_distributed(large_pts, keys, id_col, dims)]
+        parts = [_distributed(large_pts, keys, id_col, arrays)]
     else:
         small_pts = pts
         parts = []
-    small = small_pts.groupBy(*keys).applyInPandas(_kernel(keys, id_col, dims), schema)
+    small = small_pts.groupBy(*keys).applyInPandas(_kernel(keys, id_col, arrays), schema)
     out = small
     for p in parts:
         out = out.unionByName(p)
@@ -227,13 +227,13 @@ def kcenter_coreset(
     k: str | Column | int,
     groups: str | Column | int,
     id_col: str = "id",
-    dims: int | None = None,
+    arrays: bool = False,
     kernel_limit: int = KERNEL_LIMIT,
 ) -> DataFrame:
     """Round one: the traversal inside each group ``group_id = id mod L`` of every key."""
     l_col = F.lit(groups) if isinstance(groups, int) else (F.col(groups) if isinstance(groups, str) else groups)
     grouped = points.withColumn("group_id", F.pmod(F.col(id_col), l_col.cast("long")))
-    return farthest_first(grouped, [*keys, "group_id"], k, id_col, dims, kernel_limit)
+    return farthest_first(grouped, [*keys, "group_id"], k, id_col, arrays, kernel_limit)
 
 
 def kcenter_centers(
@@ -241,17 +241,17 @@ def kcenter_centers(
     keys: Sequence[str],
     k: str | Column | int,
     id_col: str = "id",
-    dims: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Round two: the traversal over the union of a key's coresets.
 
     The coreset holds at most L * K points per key, a bound set by the
     parameters, so it always runs in the kernel.
     """
-    cols = [*keys, id_col, *_coord_cols(dims)]
+    cols = [*keys, id_col, *_coord_cols(arrays)]
     extra = [k] if isinstance(k, str) else []
     union = coreset.select(*cols, *extra).dropDuplicates([*keys, id_col, "x", "y"])
-    return farthest_first(union, keys, k, id_col, dims).drop("dist")
+    return farthest_first(union, keys, k, id_col, arrays).drop("dist")
 
 
 def two_round_centers(
@@ -260,16 +260,16 @@ def two_round_centers(
     k: str | Column | int,
     groups: str | Column | int,
     id_col: str = "id",
-    dims: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
-    core = kcenter_coreset(points, keys, k, groups, id_col, dims)
+    core = kcenter_coreset(points, keys, k, groups, id_col, arrays)
     if isinstance(k, str):
         params = points.select(*keys, k).dropDuplicates(list(keys))
         core = core.join(params, list(keys), "inner")
-    return kcenter_centers(core, keys, k, id_col, dims)
+    return kcenter_centers(core, keys, k, id_col, arrays)
 
 
-def _nearest_kernel(keys: Sequence[str], table: dict, dims: int | None):
+def _nearest_kernel(keys: Sequence[str], table: dict, arrays: bool):
     """Per Arrow batch: each point's nearest center (first minimum, so ties go to the smaller rank)."""
 
     def run(batches):
@@ -285,15 +285,15 @@ def _nearest_kernel(keys: Sequence[str], table: dict, dims: int | None):
                     continue
                 ranks, cx, cy, cc = found
                 frame = {"x": grp["x"].to_numpy(dtype=np.float64), "y": grp["y"].to_numpy(dtype=np.float64)}
-                if dims:
+                if arrays:
                     frame["coords"] = np.array(grp["coords"].tolist(), dtype=np.float64).reshape(len(grp), -1)
                 best = np.full(len(grp), np.inf)
                 best_rank = np.zeros(len(grp), dtype=np.int32)
                 for j in range(len(ranks)):
                     centre = {"x": cx[j], "y": cy[j]}
-                    if dims:
+                    if arrays:
                         centre["coords"] = cc[j]
-                    dj = _np_dist(frame, centre, dims)
+                    dj = _np_dist(frame, centre, arrays)
                     closer = dj < best
                     best = np.where(closer, dj, best)
                     best_rank = np.where(closer, ranks[j], best_rank)
@@ -304,9 +304,9 @@ def _nearest_kernel(keys: Sequence[str], table: dict, dims: int | None):
     return run
 
 
-def _centre_table(centres: DataFrame, keys: Sequence[str], id_col: str, dims: int | None) -> dict:
+def _centre_table(centres: DataFrame, keys: Sequence[str], id_col: str, arrays: bool) -> dict:
     """Centers per key on the driver: at most K rows per key, a size the parameters bound."""
-    rows = centres.select(*keys, "rank", *_coord_cols(dims)).collect()
+    rows = centres.select(*keys, "rank", *_coord_cols(arrays)).collect()
     grouped: dict[tuple, list] = {}
     for r in rows:
         grouped.setdefault(tuple(r[k] for k in keys), []).append(r)
@@ -317,7 +317,7 @@ def _centre_table(centres: DataFrame, keys: Sequence[str], id_col: str, dims: in
             np.array([r["rank"] for r in rs], dtype=np.int32),
             np.array([r["x"] for r in rs], dtype=np.float64),
             np.array([r["y"] for r in rs], dtype=np.float64),
-            [np.array(r["coords"], dtype=np.float64) for r in rs] if dims else None,
+            [np.array(r["coords"], dtype=np.float64) for r in rs] if arrays else None,
         )
     return table
 
@@ -327,17 +327,17 @@ def _centre_table(centres: DataFrame, keys: Sequence[str], id_col: str, dims: in
 CENTRE_LIMIT = 100_000
 
 
-def _nearest_by_join(points: DataFrame, centres: DataFrame, keys: Sequence[str], dims: int | None) -> DataFrame:
+def _nearest_by_join(points: DataFrame, centres: DataFrame, keys: Sequence[str], arrays: bool) -> DataFrame:
     """Nearest center through a key join: each key's centers as one sorted array, folded per point."""
-    fields = [F.col("rank"), *[F.col(c).alias(f"c{c}") for c in _coord_cols(dims)]]
-    arrays = centres.groupBy(*keys).agg(
+    fields = [F.col("rank"), *[F.col(c).alias(f"c{c}") for c in _coord_cols(arrays)]]
+    per_key = centres.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias("__centres"),
         F.count(F.lit(1)).alias("num_centers"),
     )
 
     def dist_to(c):
         xy = euclid_xy(F.col("x"), F.col("y"), c["cx"], c["cy"])
-        if dims:
+        if arrays:
             planar = (F.size("coords") == 2) & (F.size(c["ccoords"]) == 2)
             return F.when(planar, xy).otherwise(euclid_array(F.col("coords"), c["ccoords"]))
         return xy
@@ -349,7 +349,7 @@ def _nearest_by_join(points: DataFrame, centres: DataFrame, keys: Sequence[str],
         lambda acc, c: F.when(dist_to(c) < acc["d"], F.struct(dist_to(c).alias("d"), c["rank"].alias("r"))).otherwise(acc),
     )
     return (
-        points.join(arrays, list(keys), "inner")
+        points.join(per_key, list(keys), "inner")
         .withColumn("__best", best)
         .withColumn("center_rank", F.col("__best")["r"])
         .withColumn("dist", F.col("__best")["d"])
@@ -358,7 +358,7 @@ def _nearest_by_join(points: DataFrame, centres: DataFrame, keys: Sequence[str],
 
 
 def nearest_center(
-    points: DataFrame, centres: DataFrame, keys: Sequence[str], id_col: str = "id", dims: int | None = None
+    points: DataFrame, centres: DataFrame, keys: Sequence[str], id_col: str = "id", arrays: bool = False
 ) -> DataFrame:
     """Each point with ``center_rank`` (nearest center, ties to the smaller rank) and ``dist``.
 
@@ -372,12 +372,12 @@ def nearest_center(
     """
     if not keys:
         near = nearest_center(
-            points.withColumn("__all", F.lit(0)), centres.withColumn("__all", F.lit(0)), ["__all"], id_col, dims
+            points.withColumn("__all", F.lit(0)), centres.withColumn("__all", F.lit(0)), ["__all"], id_col, arrays
         )
         return near.drop("__all")
     if centres.count() > CENTRE_LIMIT:
-        return _nearest_by_join(points, centres, keys, dims)
-    table = _centre_table(centres, keys, id_col, dims)
+        return _nearest_by_join(points, centres, keys, arrays)
+    table = _centre_table(centres, keys, id_col, arrays)
     num = points.sparkSession.createDataFrame(
         [(*k, len(v[0])) for k, v in table.items()],
         T.StructType([points.schema[k] for k in keys] + [T.StructField("num_centers", T.LongType())]),
@@ -386,20 +386,20 @@ def nearest_center(
         list(points.schema.fields)
         + [T.StructField("center_rank", T.IntegerType()), T.StructField("dist", T.DoubleType())]
     )
-    near = points.mapInPandas(_nearest_kernel(keys, table, dims), schema)
+    near = points.mapInPandas(_nearest_kernel(keys, table, arrays), schema)
     return near.join(F.broadcast(num), list(keys), "inner")
 
 
 def covering_radius(
-    points: DataFrame, centres: DataFrame, keys: Sequence[str], id_col: str = "id", dims: int | None = None
+    points: DataFrame, centres: DataFrame, keys: Sequence[str], id_col: str = "id", arrays: bool = False
 ) -> DataFrame:
     """Per key, num_centers and radius: the largest point-to-nearest-center distance."""
     if not keys:
         radius = covering_radius(
-            points.withColumn("__all", F.lit(0)), centres.withColumn("__all", F.lit(0)), ["__all"], id_col, dims
+            points.withColumn("__all", F.lit(0)), centres.withColumn("__all", F.lit(0)), ["__all"], id_col, arrays
         )
         return radius.drop("__all")
-    near = nearest_center(points, centres, keys, id_col, dims)
+    near = nearest_center(points, centres, keys, id_col, arrays)
     return near.groupBy(*keys).agg(
         F.first("num_centers").cast("long").alias("num_centers"),
         F.max("dist").alias("radius"),

@@ -43,7 +43,7 @@ def point_counts(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def outlier_report(
     points: DataFrame,
     keys: Sequence[str],
-    dims: int | None = None,
+    arrays: bool = False,
     exact_rows: DataFrame | None = None,
     exact_limit: int | None = None,
 ) -> DataFrame:
@@ -57,7 +57,7 @@ def outlier_report(
     """
     counts = point_counts(points, keys)
     if exact_rows is None:
-        exact_rows = distance.exact_outliers(points, keys, dims=dims)
+        exact_rows = distance.exact_outliers(points, keys, arrays=arrays)
     exact = (
         exact_rows
         .groupBy(*keys)
@@ -149,13 +149,13 @@ def radius_outliers(
     k: str = "centers_k",
     groups: str = "groups_l",
     id_col: str = "id",
-    dims: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Per key: num_points, the two-round k-center radius, and grid totals at that radius."""
     from ballgrid.operators import kcenter
 
-    centres = kcenter.two_round_centers(points, keys, k, groups, id_col, dims)
-    radius = kcenter.covering_radius(points, centres, keys, id_col, dims)
+    centres = kcenter.two_round_centers(points, keys, k, groups, id_col, arrays)
+    radius = kcenter.covering_radius(points, centres, keys, id_col, arrays)
     totals = grid_totals_at(points, keys, radius)
     return (
         point_counts(points, keys)

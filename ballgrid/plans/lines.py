@@ -19,8 +19,6 @@ from ballgrid.sources.tables import read_table
 
 KEYS = ["set_id"]
 FILE_KEYS = ["file_name", "set_id"]
-# Distances run over the parsed coordinate arrays.
-ALL_COORDS = 3
 
 
 def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +61,7 @@ def _validate(spark: SparkSession, base_dir: str) -> None:
 def text_set_top_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per text set, the K exact outliers (all coordinates) with the smallest ball counts."""
     pts = _text_points(spark, base_dir, "d", "m", "k")
-    out = distance.exact_outliers(pts, KEYS, carry=["k"], dims=ALL_COORDS)
+    out = distance.exact_outliers(pts, KEYS, carry=["k"], arrays=True)
     ranked = outliers.top_outliers(out, KEYS, "k")
     return ranked.select("set_id", "rank", F.col("id").alias("line_id"), "coords", "ball_count")
 
@@ -76,7 +74,7 @@ def text_set_smallest_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _outlier_report(pts: DataFrame, keys: list[str]) -> DataFrame:
-    return outliers.outlier_report(pts, keys, dims=ALL_COORDS)
+    return outliers.outlier_report(pts, keys, arrays=True)
 
 
 def file_outlier_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +92,7 @@ def file_radius_report(spark: SparkSession, base_dir: str) -> DataFrame:
     sets = read_table(spark, base_dir, "point_sets")
     pts = _ingested(spark, base_dir).withColumnRenamed("line_id", "id")
     pts = pts.join(set_parameters(sets).select("set_id", "m", "centers_k", "groups_l"), "set_id", "inner")
-    out = outliers.radius_outliers(pts, FILE_KEYS, dims=ALL_COORDS)
+    out = outliers.radius_outliers(pts, FILE_KEYS, arrays=True)
     return out.select("file_name", "set_id", "num_points", "radius", "sure_outliers", "uncertain_points")
 
 
@@ -116,14 +114,14 @@ def run_outlier_detection_job(spark: SparkSession, base_dir: str, out_dir: str)
     stored = spark.read.parquet(f"{out_dir}/points").withColumnRenamed("line_id", "id")
     pts = stored.join(set_parameters(sets).select("set_id", "d", "m", "k"), "set_id", "inner")
     pts = reuse(pts)
-    exact = reuse(distance.exact_outliers(pts, KEYS, carry=["k"], dims=ALL_COORDS))
+    exact = reuse(distance.exact_outliers(pts, KEYS, carry=["k"], arrays=True))
     top = outliers.top_outliers(exact, KEYS, "k")
     top.select("set_id", "rank", F.col("id").alias("line_id"), "coords", "ball_count").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/top_outliers")
     counts = grid.cell_counts(grid.assign_cells(pts), KEYS, ["k"])
     grid.smallest_cells(counts, KEYS, "k").write.mode("overwrite").parquet(f"{out_dir}/smallest_cells")
-    outliers.outlier_report(pts, KEYS, dims=ALL_COORDS, exact_rows=exact).write.mode("overwrite").parquet(
+    outliers.outlier_report(pts, KEYS, arrays=True, exact_rows=exact).write.mode("overwrite").parquet(
         f"{out_dir}/report"
     )
     exact.unpersist()
@@ -150,7 +148,7 @@ def run_radius_outlier_job(spark: SparkSession, base_dir: str, out_dir: str) ->
         "overwrite"
     ).parquet(f"{out_dir}/rejected_lines")
     pts = _text_points(spark, base_dir, "m", "centers_k", "groups_l")
-    outliers.radius_outliers(pts, KEYS, dims=ALL_COORDS).write.mode("overwrite").parquet(f"{out_dir}/report")
+    outliers.radius_outliers(pts, KEYS, arrays=True).write.mode("overwrite").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
 
 

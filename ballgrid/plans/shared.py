@@ -50,7 +50,7 @@ def embedding_exact_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     pts = embedding_points(read_table(spark, base_dir, "embeddings"), EMBEDDING_DIM).withColumns(
         {"d": F.lit(EMBEDDING_D), "m": F.lit(EMBEDDING_M).cast("long")}
     )
-    return distance.exact_outliers(pts, [], dims=EMBEDDING_DIM).select("id", "ball_count")
+    return distance.exact_outliers(pts, [], arrays=True).select("id", "ball_count")
 
 
 # Centers and coreset groups of the event k-center run.

@@ -66,7 +66,7 @@ def test_three_dimensions_grid_is_not_certain(spark):
     df = spark.createDataFrame(
         [(0, 0, [0.0, 0.0, 0.0]), (0, 1, [0.0, 0.0, 100.0])], "set_id long, id long, coords array<double>"
     ).withColumns({"x": F.col("coords")[0], "y": F.col("coords")[1], "d": F.lit(1.0), "m": F.lit(1).cast("long")})
-    assert distance.exact_outliers(df, ["set_id"], dims=3).count() == 2
+    assert distance.exact_outliers(df, ["set_id"], arrays=True).count() == 2
     status = grid.grid_status(df, ["set_id"]).collect()
     assert [r.status for r in status] == ["inlier"]
 
