@@ -100,11 +100,12 @@ def _read_staged(spark: SparkSession, folder: str) -> DataFrame:
 def _progress_from(spark: SparkSession, out_dir: str) -> dict[int, _FeedProgress]:
     """Per-feed progress recomputed from what earlier runs already staged."""
     progress: dict[int, _FeedProgress] = {}
-    try:
-        staged = _read_staged(spark, f"{out_dir}/occurrences")
-        rows = staged.groupBy("feed_id").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("lo"), F.max("pos").alias("hi")).collect()
-    except Exception:  # nothing staged yet
-        rows = []
+    if not _staged_batches(spark, out_dir):
+        return progress
+    staged = _read_staged(spark, f"{out_dir}/occurrences")
+    rows = staged.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("c"), F.min("pos").alias("lo"), F.max("pos").alias("hi")
+    ).collect()
     for r in rows:
         progress.setdefault(r["feed_id"], _FeedProgress()).add(r["c"], r["lo"], r["hi"])
     return progress

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ballgrid.operators import distance, frequent, grid, kcenter, outliers
 
+# Made-up points with their hand-computed answers:
 # (id, x, y, cell_i, cell_j, n3, n7, ball_count, status) for D = 5, M = 3.
 TINY_POINTS = [
     (0, 0.0, 0.0, 0, 0, 6, 8, 7, "inlier"),
@@ -71,6 +72,7 @@ def test_three_dimensions_grid_is_not_certain(spark):
     assert [r.status for r in status] == ["inlier"]
 
 
+# Made-up stream with given draws:
 # pos, item, u_accept, slot, u_sticky for n = 10, phi = 0.3, epsilon = 0.1, m = 4, rate 0.5.
 TINY_STREAM = [
     (1, "7", None, None, 0.9),
