@@ -83,9 +83,11 @@ EVENT_SALT = 42
 
 def event_frequent_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact, reservoir and sticky frequent items of the events seen as bucketed values."""
-    items = event_items(read_table(spark, base_dir, "events"))
+    events = read_table(spark, base_dir, "events")
+    items = event_items(events)
     occ = items.groupBy("feed_id", "pos").agg(F.min("item").alias("item"))
-    lengths = stream_lengths(occ)
+    # n is 80% of the event rows (at least 1); t is the position itself.
+    lengths = stream_lengths(events.select(F.lit(0).cast("long").alias("feed_id")))
     first = occ.join(lengths.select("feed_id", "n"), "feed_id").where(F.col("pos") <= F.col("n"))
     first = first.withColumn("t", F.col("pos")).drop("n")
     feeds = spark.createDataFrame(
