@@ -13,7 +13,7 @@ WITH dv AS (
   SELECT * FROM checked WHERE reason IS NULL
 ), balls AS (
   SELECT a.set_id, a.vec_id, any_value(a.m) AS m, any_value(a.k) AS k, count(*) AS ball_count
-  FROM p a JOIN p b ON a.set_id = b.set_id AND sqrt(list_reduce(list_transform(range(1, len(a.coords) + 1), lambda i: (a.coords[i] - b.coords[i]) * (a.coords[i] - b.coords[i])), lambda acc, t: acc + t)) <= a.d
+  FROM p a JOIN p b ON a.set_id = b.set_id AND sqrt(list_reduce(list_transform(range(1, len(a.coords) + 1), lambda i: (a.coords[i] - b.coords[i]) * (a.coords[i] - b.coords[i])), lambda acc, e: acc + e)) <= a.d
   GROUP BY a.set_id, a.vec_id
 )
 SELECT vec_id, set_id, coords FROM p
