@@ -1,0 +1,34 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ballgrid.functions.storage import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give every node of the links ``(a, b)`` the smallest node that it is connected to.
+
+    Returns ``node`` and ``component``. Every node points to a smaller one or
+    itself. In each round it, and the node it points to, turn to the smallest
+    grandparent among its neighbours, so paths shrink by powers of two. The
+    pointers are cut to the checkpoint folder after each round.
+    """
+    edges = cut_lineage(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
+    pointers = cut_lineage(edges.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("parent")))
+    changed = True
+    while changed:
+        parents = pointers.select(F.col("node").alias("parent"), F.col("parent").alias("top"))
+        tops = pointers.join(parents, "parent").select("node", "parent", "top")
+        offers = edges.join(tops.select(F.col("node").alias("b"), F.col("top").alias("offer")), "b").groupBy("a").agg(F.min("offer").alias("offer"))
+        heard = tops.join(offers.withColumnRenamed("a", "node"), "node")
+        best = F.least("top", "offer")
+        updates = heard.select("node", best.alias("to"), F.col("parent").alias("was")).union(
+            heard.select(F.col("parent").alias("node"), best.alias("to"), F.lit(None).alias("was"))
+        )
+        rounds = cut_lineage(updates.groupBy("node").agg(F.min("to").alias("parent"), F.max("was").alias("was")))
+        changed = not rounds.where("parent <> was").isEmpty()
+        pointers = rounds.select("node", "parent")
+    return pointers.withColumnRenamed("parent", "component")
