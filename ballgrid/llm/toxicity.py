@@ -2,8 +2,8 @@
 
 Documents carry one label each; their words get theirs by evidence: a word, or
 a beginning of words, that occurs in toxic documents far too often for chance
-marks toxic words. The field learns to tag them from words, word beginnings and
-the neighbours' tags. Forward-backward marginals give each word a probability,
+marks toxic words. The field learns to tag words from these marks and the
+neighbours' tags. Forward-backward marginals give each word a probability,
 offending spans, and the document's score.
 """
 
@@ -23,7 +23,7 @@ WORD = re.compile(r"\S+")
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 #: Lengths of word beginnings that are features; words tagged as one chain; words tagged side by side.
 BEGINNINGS, CHAIN, TOGETHER = (3, 4, 5, 6, 7), 128, 500_000
-ROUNDS, RATE, DECAY = 60, 0.4, 1e-3
+ROUNDS, RATE, DECAY = 50, 0.4, 0.3
 
 
 def features(word: str) -> list[str]:
@@ -56,50 +56,63 @@ def odds(grid: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return forward, backward
 
 
-def marking(texts: list[set[str]], toxic: np.ndarray) -> set[str]:
-    """Features whose documents are toxic at least four times in five, beyond what chance gives any of them."""
-    everywhere, bad = Counter(chain.from_iterable(texts)), Counter(chain.from_iterable(t for t, x in zip(texts, toxic, strict=True) if x))
-    share = min(max(toxic.mean(), 1e-6), 1 - 1e-6)
+def marking(everywhere: Counter, toxic: Counter, contexts: Counter, share: float) -> set[str]:
+    """Features whose documents are toxic at least four times in five, beyond what chance gives any of them.
+
+    Copies of one toxic document would make all its words look bad, so a
+    feature counts as often as it follows different words in toxic documents.
+    """
     found = set()
-    for name, hits in bad.items():
-        n = everywhere[name]
-        rate = min(hits / n, 1 - 1e-9)
-        if rate >= 0.8 and n * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))) > np.log(len(everywhere)) + 2:
-            found.add(name)
+    for name, hits in toxic.items():
+        rate = min(hits / everywhere[name], 1 - 1e-9)
+        if rate >= 0.8:
+            surprise = rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))
+            if min(everywhere[name], contexts[name]) * surprise > np.log(len(toxic)) + 4:
+                found.add(name)
     return found
 
 
 def train(rows: list[tuple[str, int]]) -> tuple[dict[str, float], np.ndarray]:
     """Weights of features ('' for any word) and of tag pairs, by gradient ascent on the tags' likelihood."""
-    words = [text.split() for text, _ in rows]
-    known = {word: features(word) for word in set(chain.from_iterable(words))}
-    marks = marking([set(chain.from_iterable(map(known.get, set(own)))) for own in words], np.array([x for _, x in rows], float)) if rows else set()
+    types: dict[str, int] = {}
+    texts = [np.array([types.setdefault(word, len(types)) for word in text.split()], np.int32) for text, _ in rows]
+    distinct = [np.unique(text).tolist() for text in texts]
+    words = list(types)
+    toxic = Counter(chain.from_iterable({name for i in own for name in features(words[i])} for own, (_, x) in zip(distinct, rows, strict=True) if x))
+    shared = {name: name for name, hits in toxic.items() if hits > 2}  # rarer ones can't be told from chance
+    known = [[shared[name] for name in features(word) if name in shared] for word in words]
+    follows = np.unique(np.concatenate([np.empty(0, np.int64), *(text[:-1] * np.int64(len(words)) + text[1:] for text, (_, x) in zip(texts, rows, strict=True) if x)]))
+    contexts: Counter = Counter()
+    for i, n in zip(*np.unique(follows % max(1, len(words)), return_counts=True), strict=True):
+        contexts.update(dict.fromkeys(known[i], int(n)))
+    everywhere = Counter(chain.from_iterable({name for i in own for name in known[i]} for own in distinct))
+    share = sum(x for _, x in rows) / max(1, len(rows))
+    marks = marking(everywhere, Counter({name: toxic[name] for name in shared}), contexts, share) if 0 < share < 1 else set()
     if not marks:
         return {"": -10.0}, np.zeros((2, 2))
-    types = {word: i for i, word in enumerate(known)}
-    tagged = np.array([not marks.isdisjoint(own) for own in known.values()], float)
-    names = {name: i for i, name in enumerate(sorted(set(chain.from_iterable(own for own, x in zip(known.values(), tagged, strict=True) if x))), 1)}
-    pairs = np.array([(i, names[name]) for i, own in enumerate(known.values()) for name in own if name in names])
-    tokens, sizes = np.fromiter(map(types.get, chain.from_iterable(words)), np.int64), np.array([len(own) for own in words])
+    tagged = np.array([not marks.isdisjoint(own) for own in known], float)
+    names = {name: i for i, name in enumerate(sorted(marks), 1)}  # other beginnings are shared with clean words
+    pairs = np.array([(i, names[name]) for i, own in enumerate(known) for name in own if name in names])
+    tokens, sizes = np.concatenate(texts), np.array([len(text) for text in texts])
     truth, place = in_chains(tagged[tokens], sizes, 0)
     weights, moves = np.zeros(len(names) + 1), np.zeros((2, 2))
-    scale, move_scale = np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)
-    both = truth[:-1] * 2 + truth[1:]
-    seen = np.bincount(both.astype(int).reshape(-1), minlength=4).reshape(2, 2)
-    for _ in range(ROUNDS):
-        own = weights[0] + np.bincount(pairs[:, 0], weights[pairs[:, 1]], len(types))
+    weights[0] = np.log(truth.mean())
+    scale, move_scale = np.zeros_like(weights), np.zeros_like(moves)
+    seen = np.bincount((truth[:-1] * 2 + truth[1:]).astype(int).reshape(-1), minlength=4).reshape(2, 2)
+    for step in range(ROUNDS):
+        own = weights[0] + np.bincount(pairs[:, 0], weights[pairs[:, 1]], len(words))
         grid, _ = in_chains(own[tokens], sizes, -10.0)
         forward, backward = odds(grid, moves)
         joint = forward * backward
-        error = np.bincount(tokens, (truth - joint / (1 + joint)).reshape(-1)[place], len(types))
-        slope = np.append(error.sum(), np.bincount(pairs[:, 1], error[pairs[:, 0]], len(weights))[1:]) - DECAY * len(rows) * weights
-        after = np.exp(np.clip(grid[1:], -30, 30)) * backward[1:]
-        t = np.exp(moves)
-        ways = np.stack([np.full_like(after, t[0, 0]), t[0, 1] * after, t[1, 0] * forward[:-1], t[1, 1] * forward[:-1] * after])
-        expected = (ways / ways.sum(axis=0)).sum(axis=(1, 2)).reshape(2, 2)
-        turn = seen - expected - DECAY * len(rows) * moves
-        scale, move_scale = scale + slope**2, move_scale + turn**2
-        weights, moves = weights + RATE * slope / np.sqrt(scale), moves + RATE * turn / np.sqrt(move_scale)
+        error = np.bincount(tokens, (truth - joint / (1 + joint)).reshape(-1)[place], len(words))
+        slope = np.append(error.sum(), np.bincount(pairs[:, 1], error[pairs[:, 0]], len(weights))[1:] - DECAY * weights[1:])
+        t, after = np.exp(moves), np.exp(np.clip(grid[1:], -30, 30)) * backward[1:]
+        ways = (t[0, 0], t[0, 1] * after, t[1, 0] * forward[:-1], t[1, 1] * forward[:-1] * after)
+        whole = sum(ways)
+        turn = seen - np.array([(way / whole).sum() for way in ways]).reshape(2, 2) - DECAY * moves
+        scale, move_scale = 0.8 * scale + 0.2 * slope**2 + 1e-9, 0.8 * move_scale + 0.2 * turn**2 + 1e-9
+        rate = RATE * (1 - step / ROUNDS)
+        weights, moves = weights + rate * slope / np.sqrt(scale), moves + rate * turn / np.sqrt(move_scale)
     return {"": weights[0]} | {name: weights[i] for name, i in names.items()}, moves
 
 
@@ -176,7 +189,7 @@ def toxicity(text: Column, weights: dict[str, float], moves: np.ndarray, thresho
     return tag(text)
 
 
-def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, *, rows: int = 12_000, chars: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, *, rows: int = 6_000, chars: int = 4_000) -> DataFrame:
     """``docs`` with ``score`` and ``spans``, learned from labelled texts of ``learn_from``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``rows`` texts of
