@@ -1,24 +1,22 @@
-"""Token ids of whole texts by a word tokenizer's file, with frequent words remembered."""
+"""Token ids of whole texts by a word tokenizer's file."""
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
-from array import array
 from functools import lru_cache
 
-import numpy as np
-import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Words remembered by a process, and the longest word worth remembering; both bound memory only.
-REMEMBERED, LONGEST = 300_000, 64
-#: Stands for the end of a word inside the encoder.
+#: Stands for the end of a part inside the encoder.
 END = "\0"
-#: Latin, Greek and Cyrillic letters, marks, punctuation, kana, common Han and Hangul, whose Unicode classes are settled.
-USUAL = "\\x21-\\x7E\\xA1-\\u0377\\u0391-\\u03A1\\u03A3-\\u0481\\u2010-\\u2027\\u2030-\\u203A\\u20AC\\u3041-\\u3096\\u30A1-\\u30FA\\u4E00-\\u9FA5\\uAC00-\\uD7A3"
+#: White space, Latin, Greek and Cyrillic letters, marks, punctuation, kana, common Han and Hangul: their Unicode classes are settled.
+USUAL = "\\t\\n\\r\\x20-\\x7E\\xA1-\\xB1\\xB4-\\xB8\\xBA\\xBB\\xBF-\\u0377\\u0391-\\u03A1\\u03A3-\\u0481\\u2010-\\u2027\\u2030-\\u203A\\u20AC\\u3041-\\u3096\\u30A1-\\u30FA\\u4E00-\\u9FA5\\uAC00-\\uD7A3"
+#: How the tokenizer splits usual text: English endings, letters, single digits, anything else but white space.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 
 def word_tokenizer() -> str:
@@ -26,26 +24,22 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordEncoder(dict):
-    """Maps white-space separated words to their ids, as little-endian unsigned 32-bit integers.
+class WordEncoder:
+    """Encodes texts as a byte-pair tokenizer's file says.
 
-    For byte-pair tokenizers that lower-case, mark word ends and drop white
-    space: there, the ids of a text are those of its words one after the other.
-    The file's own split pattern and vocabulary are used, by way of a faster
-    encoder. Words with special tokens or
-    less usual characters go to the original tokenizer.
+    It is for files that lower-case, split texts as ``PARTS`` does, mark the ends
+    of parts and drop white space. Usual texts go through a faster encoder with
+    the same vocabulary; words with special tokens or less usual characters go
+    to the original tokenizer.
     """
 
     def __init__(self, path: str):
-        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             layout = json.load(file)
         suffix = layout["model"]["end_of_word_suffix"]
-        special = {token["content"] for token in layout["added_tokens"]}
-        self.unusual = regex.compile("|".join([f"[^{USUAL}]", *map(regex.escape, special)]))
-        split = next(step for step in layout["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split")
-        self.parts = regex.compile(split["pattern"]["Regex"])
+        self.special = special = {token["content"] for token in layout["added_tokens"]}
+        self.usual = frozenset(re.findall(f"[{USUAL}]", "".join(map(chr, range(0xD800)))))
         # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(byte): byte for byte in printable}
@@ -57,35 +51,22 @@ class WordEncoder(dict):
                 shown = token.removesuffix(suffix)
                 ranks[bytes(byte_of[c] for c in shown) + END.encode() * ended] = rank
         self.fast = tiktoken.Encoding("words", pat_str=f"[^{END}]*{END}", mergeable_ranks=ranks, special_tokens={})
-        self.ends = np.zeros(max(ranks.values()) + 1, bool)  # tokens that end a word
-        self.ends[[rank for token, rank in ranks.items() if token.endswith(END.encode())]] = True
+        #: Bytes that hold any id.
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of new words, which are encoded in one go."""
-        plain = [word for word in words if not self.unusual.search(word)]
-        marked = self.parts.sub(rf"\g<0>{END}", unicodedata.normalize("NFC", " ".join(plain)).replace("Σ", "σ").lower())
-        ids = np.array(self.fast.encode_ordinary(marked.replace(" ", "")), np.uint32)
-        part_ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1]) * 4
-        ids, last = ids.tobytes(), 0
-        for word, parts in zip(plain, marked.split(" ") if plain else (), strict=True):
-            first, last = last, last + parts.count(END)
-            self[word] = ids[part_ends[first] : part_ends[last]]
-        for word in words:
-            if word not in self:
-                self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+    def encode_usual(self, text: str) -> list[int]:
+        parts = PARTS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return self.fast.encode_ordinary(END.join([*parts, ""]))
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if len(self) > REMEMBERED:
-            self.clear()
-            self[""] = b""
-        new = [word for word in set(words) if word not in self]
-        if new:
-            self.learn(new)
-        ids = b"".join(map(self.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST:
-                del self[word]
+    def is_usual(self, text: str) -> bool:
+        return self.usual.issuperset(set(text)) and not any(token in text for token in self.special)
+
+    def encode(self, text: str) -> list[int]:
+        if self.is_usual(text):
+            return self.encode_usual(text)
+        ids = []
+        for word in text.replace("\n", " ").split(" "):
+            ids += self.encode_usual(word) if self.is_usual(word) else self.tokenizer.encode(word, add_special_tokens=False).ids
         return ids
 
 

@@ -13,13 +13,13 @@ import heapq
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballgrid.functions.storage import cut_lineage
 from ballgrid.llm.encoding import encoder
-from ballgrid.llm.token_counts import token_count
 
 #: Pieces of one length that are ranked in one task.
 RANKED = 100_000
@@ -70,26 +70,37 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pla
 
 
 def encoded_pieces(text: Column, tokenizer: str, end_id: int, capacity: int) -> Column:
-    """Array of ``start``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit) for every text, ``end_id`` last."""
-    end = end_id.to_bytes(4, "little")
+    """Array of ``start``, ``size``, ``doc_tokens`` and ``ids`` for every text, ``end_id`` last; ids in as few bytes as the tokenizer's need."""
 
-    @F.arrow_udf("array<struct<start:bigint,doc_tokens:bigint,ids:binary>>")
+    @F.arrow_udf("array<struct<start:bigint,size:bigint,doc_tokens:bigint,ids:binary>>")
     def encode(column: pa.Array) -> pa.Array:
-        encode_text = encoder(tokenizer).encode
-        ends, starts, totals, pieces = [0], [], [], []
+        model = encoder(tokenizer)
+        ends, rows, pieces = [0], [], []
         for text in column.to_pylist():
-            ids = encode_text(text or "") + end
-            cuts = range(0, len(ids), 4 * capacity)
-            starts += [at // 4 for at in cuts]
-            totals += [len(ids) // 4] * len(cuts)
-            pieces += [ids[at : at + 4 * capacity] for at in cuts]
+            ids = np.array([*model.encode(text or ""), end_id], f"<u{model.width}")
+            for start in range(0, len(ids), capacity):
+                piece = ids[start : start + capacity]
+                rows.append((start, len(piece), len(ids)))
+                pieces.append(piece.tobytes())
             ends.append(len(pieces))
-        columns = [pa.array(starts, pa.int64()), pa.array(totals, pa.int64()), pa.array(pieces, pa.binary())]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["start", "doc_tokens", "ids"]))
+        numbers = [pa.array(column) for column in np.array(rows, np.int64).reshape(-1, 3).T.copy()]
+        fields = [*numbers, pa.array(pieces, pa.binary())]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "size", "doc_tokens", "ids"]))
 
     return encode(text)
 
 
+def part_ids(ids: Column, size: Column, cut: Column, part: Column) -> Column:
+    """``part`` of a piece's ``size`` ids from ``cut`` on, as little-endian unsigned 32-bit integers."""
+
+    @F.arrow_udf("binary")
+    def taken(ids: pa.Array, sizes: pa.Array, cuts: pa.Array, parts: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (ids, sizes, cuts, parts)), strict=True)
+        return pa.array([np.frombuffer(own, f"<u{len(own) // n}")[at : at + m].astype("<u4").tobytes() for own, n, at, m in rows], pa.binary())
+
+    return taken(ids, size, cut, part)
+
+
 def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, capacity: int = 4096) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
@@ -100,38 +111,27 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, capacity: int = 40
     equal ids are packed each; an empty table gives no pieces.
     """
     spark = docs.sparkSession
-    # Both columns below split a piece's equals into groups that one task ranks each.
-    lengths = cut_lineage(docs.select("doc_id", (token_count(F.col("text"), tokenizer) + 1).alias("tokens")))
-    starts = F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(capacity).cast("long")))
-    pieces = lengths.select("doc_id", "tokens", starts.alias("start")).withColumn("size", F.least(F.lit(capacity), F.col("tokens") - F.col("start")))
-    histogram = {int(row["size"]): row["count"] for row in pieces.groupBy("size").count().collect()}
+    encoded = docs.select("doc_id", F.explode(encoded_pieces(F.col("text"), tokenizer, end_id, capacity)).alias("piece"))
+    pieces = cut_lineage(encoded.select("doc_id", "piece.*"))  # encoded once, read for the histogram and for packing
+    histogram = {row["size"]: row["count"] for row in pieces.groupBy("size").count().collect()}
+    # The pieces of one size are ranked in shares, so that no task gets all of a frequent size.
     shares = F.broadcast(spark.createDataFrame([(size, 1 + count // RANKED) for size, count in histogram.items()], "size long, shares long"))
-    share = F.pmod(F.xxhash64("doc_id", "start"), F.col("shares")).alias("share")
+    dealt = pieces.join(shares, "size").withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), F.col("shares")))
     before = Window.partitionBy("size").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
-    first_ranks = (
-        pieces.join(shares, "size")
-        .groupBy("size", share)
-        .count()
-        .select("size", "share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_rank"))
-    )
+    first_ranks = dealt.groupBy("size", "share").count().select("size", "share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_rank"))
     placements = spark.createDataFrame(shortest_pack_first(histogram, capacity), "size long, rank long, pieces long, cut long, part long, sequence long, offset long")
     order = Window.partitionBy("size", "share").orderBy("doc_id", "start", F.crc32("ids"))
     ranked = (
-        docs.select("doc_id", F.explode(encoded_pieces(F.col("text"), tokenizer, end_id, capacity)).alias("piece"))
-        .select("doc_id", "piece.*")
-        .withColumn("size", (F.octet_length("ids") / 4).cast("long"))
-        .join(shares, "size")  # a row per length
-        .withColumn("share", share)
-        .withColumn("place", F.row_number().over(order) - 1)
-        .join(F.broadcast(first_ranks), ["size", "share"])  # a row per length and RANKED pieces
+        dealt.withColumn("place", F.row_number().over(order) - 1)
+        .join(F.broadcast(first_ranks), ["size", "share"])  # a row per size and RANKED pieces
         .withColumn("place", F.col("place") + F.col("first_rank"))
     )
     inside = (F.col("r.size") == F.col("p.size")) & (F.col("place") >= F.col("rank")) & (F.col("place") < F.col("rank") + F.col("pieces"))
-    return ranked.alias("r").join(F.broadcast(placements).alias("p"), inside).select(  # placements depend on the capacity, not on the data's size
+    return ranked.alias("r").join(F.broadcast(placements).alias("p"), inside).select(  # placements grow with the capacity, not with the data
         "doc_id",
         (F.col("start") + F.col("cut")).alias("start"),
         F.col("part").alias("length"),
-        F.substring("ids", (4 * F.col("cut") + 1).cast("int"), (4 * F.col("part")).cast("int")).alias("ids"),
+        part_ids(F.col("ids"), F.col("r.size"), F.col("cut"), F.col("part")).alias("ids"),
         "doc_tokens",
         (F.col("sequence") + F.col("place") - F.col("rank")).alias("sequence_id"),
         "offset",

@@ -18,7 +18,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("bigint")
     def count(column: pa.Array) -> pa.Array:
         encode = encoder(tokenizer).encode
-        return pa.array([len(encode(text or "")) // 4 for text in column.to_pylist()], pa.int64())
+        return pa.array([len(encode(text or "")) for text in column.to_pylist()], pa.int64())
 
     return count(text)
 
