@@ -6,7 +6,7 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -34,7 +34,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             layout = json.load(file)
         suffix = layout["model"]["end_of_word_suffix"]
@@ -52,7 +52,12 @@ class WordEncoder:
                 ranks[bytes(byte_of[c] for c in shown) + END.encode() * ended] = rank
         self.fast = tiktoken.Encoding("words", pat_str=f"[^{END}]*{END}", mergeable_ranks=ranks, special_tokens={})
         #: Bytes that hold any id.
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.width = 2 if max(layout["model"]["vocab"].values()) < 1 << 16 else 4
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The original, loaded when a text needs it."""
+        return Tokenizer.from_file(self.path)
 
     def encode_usual(self, text: str) -> list[int]:
         parts = PARTS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())

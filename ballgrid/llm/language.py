@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of a text that are parsed in one go; longer texts are parsed in several passages.
 PASSAGE = 2048
-#: Passages parsed side by side.
-LANES = 8192
+#: Passages parsed side by side, and texts handled at a time.
+LANES, TEXTS = 4096, 2048
 LETTER = regex.compile(r"\p{L}")
 NOT_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -34,7 +34,7 @@ def normalised(text: str) -> bytes:
 
 
 def labelled_samples(
-    docs: DataFrame, text: str = "text", lang: str = "lang", *, rows: int = 200, chars: int = 1000, total_bytes: int = 240_000
+    docs: DataFrame, text: str = "text", lang: str = "lang", *, rows: int = 200, chars: int = 1000, total_bytes: int = 160_000
 ) -> dict[str, bytes]:
     """Sample text of each language: up to ``rows`` labelled texts, a passage of at most ``chars`` characters of each.
 
@@ -108,7 +108,7 @@ class CrossParser:
 
     def _table(self, edges: list[dict[int, int]], width: int) -> np.ndarray:
         """Next state (times ``width``, doubled) by state and symbol; odd where a phrase ends before the symbol."""
-        table = np.ones((len(edges), width), np.int64)
+        table = np.ones((len(edges), width), np.int32)
         for byte, target in edges[0].items():
             table[:, self.symbol[byte]] = 2 * width * target + 1
         states = np.repeat(np.arange(len(edges)), [len(out) for out in edges])
@@ -159,18 +159,21 @@ def language_of(text: Column, samples: dict[str, bytes]) -> Column:
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def identify(column: pa.Array) -> pa.Array:
-        texts = [x or "" for x in column.to_pylist()]
-        names, scores = ["und"] * len(texts), np.zeros(len(texts))
-        told = [i for i, x in enumerate(texts) if fixed and LETTER.search(x)]
-        if told:
-            model = parser(fixed)
-            counts = model.phrases([normalised(texts[i]) for i in told])
-            best = counts.argmin(axis=1)
-            least = np.sort(counts, axis=1)
-            for i, k in zip(told, best, strict=True):
-                names[i] = model.names[k]
-            scores[told] = 1 - least[:, 0] / least[:, 1] if len(model.names) > 1 else 1.0
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+        names, scores = [], []
+        for start in range(0, len(column), TEXTS):
+            texts = column.slice(start, TEXTS).to_pylist()
+            told = [i for i, text in enumerate(texts) if fixed and text and LETTER.search(text)]
+            found, sure = ["und"] * len(texts), np.zeros(len(texts))
+            if told:
+                model = parser(fixed)
+                phrases = model.phrases([normalised(texts[i]) for i in told])
+                for i, k in zip(told, phrases.argmin(axis=1), strict=True):
+                    found[i] = model.names[k]
+                least = np.sort(phrases, axis=1)
+                sure[told] = 1 - least[:, 0] / least[:, 1] if len(model.names) > 1 else 1.0
+            names += found
+            scores += sure.tolist()
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return identify(text)
 

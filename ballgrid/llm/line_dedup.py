@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ballgrid.functions.storage import cut_lineage
-from ballgrid.llm.texts import utf8
+from ballgrid.llm.texts import utf8, values
 
 #: Line occurrences that one task looks up, and about as many for each shard of the index.
 LOOKED_UP = 500_000
@@ -86,7 +86,7 @@ def line_hashes(text: Column, min_chars: int) -> Column:
     @F.arrow_udf("array<struct<key:bigint,print:bigint>>")
     def hashed(column: pa.Array) -> pa.Array:
         ends, digests = [0], []
-        for text in column.to_pylist():
+        for text in values(column):
             keys = {line_key(line) for line in text.split(b"\n") if len(line) >= min_chars}
             digests += [xxh3_128_digest(key) for key in keys if len(key) >= min_chars and len(key.decode("utf-8", "replace")) >= min_chars]
             ends.append(len(digests))
@@ -103,7 +103,7 @@ def without_lines(text: Column, lost: Column) -> Column:
     @F.arrow_udf("struct<kept:string,n_lines:bigint,n_dropped:bigint>")
     def cut(texts: pa.Array, losses: pa.Array) -> pa.Array:
         kept, counts, dropped = [], [], []
-        for text, keys in zip(texts.to_pylist(), losses.to_pylist(), strict=True):
+        for text, keys in zip(values(texts), values(losses), strict=True):
             total, n = text.count(b"\n") + 1, 0
             if keys:
                 keys = set(keys)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ballgrid.functions.storage import cut_lineage
 from ballgrid.llm.encoding import encoder
+from ballgrid.llm.texts import values
 
 #: Pieces of one length that are ranked in one task.
 RANKED = 100_000
@@ -76,7 +77,7 @@ def encoded_pieces(text: Column, tokenizer: str, end_id: int, capacity: int) ->
     def encode(column: pa.Array) -> pa.Array:
         model = encoder(tokenizer)
         ends, rows, pieces = [0], [], []
-        for text in column.to_pylist():
+        for text in values(column):
             ids = np.array([*model.encode(text or ""), end_id], f"<u{model.width}")
             for start in range(0, len(ids), capacity):
                 piece = ids[start : start + capacity]
@@ -95,7 +96,7 @@ def part_ids(ids: Column, size: Column, cut: Column, part: Column) -> Column:
 
     @F.arrow_udf("binary")
     def taken(ids: pa.Array, sizes: pa.Array, cuts: pa.Array, parts: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in (ids, sizes, cuts, parts)), strict=True)
+        rows = zip(*map(values, (ids, sizes, cuts, parts)), strict=True)
         return pa.array([np.frombuffer(own, f"<u{len(own) // n}")[at : at + m].astype("<u4").tobytes() for own, n, at, m in rows], pa.binary())
 
     return taken(ids, size, cut, part)

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from ballgrid.functions.storage import cut_lineage
 from ballgrid.llm.components import connected_components
-from ballgrid.llm.texts import utf8
+from ballgrid.llm.texts import utf8, values
 
 SEED = 42
 #: Shingles whose bits are counted at once.
@@ -51,7 +51,7 @@ def fingerprint(text: Column, shingle: int) -> Column:
 
     @F.arrow_udf("bigint")
     def hashed(column: pa.Array) -> pa.Array:
-        return pa.array([simhash(text, shingle) for text in column.to_pylist()], pa.int64())
+        return pa.array([simhash(text, shingle) for text in values(column)], pa.int64())
 
     return hashed(utf8(text))
 
@@ -87,7 +87,7 @@ def links_at_anchor(prints: Column, max_bits: int) -> Column:
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def compared(column: pa.Array) -> pa.Array:
         found = []
-        for row in column.to_pylist():
+        for row in values(column):
             words, links = np.array(row, np.int64).view(np.uint64), []
             unseen = np.ones(len(words), bool)
             while unseen.any():  # walk each connected group once

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +26,9 @@ def held_out(doc_id: Column) -> Column:
 def utf8(text: Column) -> Column:
     """A text as bytes, which Arrow functions read without decoding them; null becomes empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
+
+
+def values(column: pa.Array, rows: int = 256) -> Iterator:
+    """The values of an Arrow column; only a few rows are Python objects at a time."""
+    for start in range(0, len(column), rows):
+        yield from column.slice(start, rows).to_pylist()

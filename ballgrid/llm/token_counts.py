@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballgrid.llm.encoding import encoder
+from ballgrid.llm.texts import values
 
 #: Lengths whose running sums are taken together; sums of whole blocks are then added.
 BLOCK = 1024
@@ -18,7 +19,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("bigint")
     def count(column: pa.Array) -> pa.Array:
         encode = encoder(tokenizer).encode
-        return pa.array([len(encode(text or "")) for text in column.to_pylist()], pa.int64())
+        return pa.array([len(encode(text or "")) for text in values(column)], pa.int64())
 
     return count(text)
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballgrid.llm.texts import values
+
 WORD = re.compile(r"\S+")
 EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 #: Lengths of word beginnings that are features; words tagged as one chain; words tagged side by side.
@@ -174,7 +176,7 @@ def toxicity(text: Column, weights: dict[str, float], moves: np.ndarray, thresho
                     spans.append([])
 
         texts, words, held = [], [], 0
-        for text in column.to_pylist():
+        for text in values(column):
             texts.append(text or "")
             words.append(texts[-1].split())
             held += len(words[-1])
