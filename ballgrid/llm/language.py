@@ -175,7 +175,7 @@ def language_of(text: Column, samples: dict[str, bytes]) -> Column:
             scores += sure.tolist()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return identify(text)
+    return identify.asNondeterministic()(text)  # else a filter on the result would parse every text twice
 
 
 def identify_languages(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
