@@ -98,24 +98,23 @@ def line_hashes(text: Column, min_chars: int) -> Column:
 
 
 def without_lines(text: Column, lost: Column) -> Column:
-    """Struct of the text without its ``lost`` lines, its number of lines, and how many were dropped."""
+    """Struct of the text that is ``kept`` without its ``lost`` lines, and ``n_dropped``; null where the text is."""
 
-    @F.arrow_udf("struct<kept:string,n_lines:bigint,n_dropped:bigint>")
+    @F.arrow_udf("struct<kept:string,n_dropped:bigint>")
     def cut(texts: pa.Array, losses: pa.Array) -> pa.Array:
-        kept, counts, dropped = [], [], []
+        kept, dropped = [], []
         for text, keys in zip(values(texts), values(losses), strict=True):
-            total, n = text.count(b"\n") + 1, 0
-            if keys:
-                keys = set(keys)
-                lines = [line for line in text.split(b"\n") if int.from_bytes(xxh3_128_digest(line_key(line))[:8], "little", signed=True) not in keys]
-                text, n = b"\n".join(lines), total - len(lines)
-            kept.append(text)
-            counts.append(total)
-            dropped.append(n)
-        fields = [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(dropped, pa.int64())]
-        return pa.StructArray.from_arrays(fields, ["kept", "n_lines", "n_dropped"])
+            if text is None:
+                kept.append(None)
+                dropped.append(None)
+            else:
+                lines, keys = text.split(b"\n"), set(keys)
+                left = [line for line in lines if int.from_bytes(xxh3_128_digest(line_key(line))[:8], "little", signed=True) not in keys]
+                kept.append(b"\n".join(left))
+                dropped.append(len(lines) - len(left))
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(dropped, pa.int64())], ["kept", "n_dropped"])
 
-    return cut(utf8(text), lost)
+    return cut(text, lost)
 
 
 def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
@@ -151,5 +150,12 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_documents: in
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("key").alias("_lost"))
     )
-    joined = docs.join(lost.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc"), "left").withColumn("_cut", without_lines(F.col("text"), F.col("_lost")))
-    return joined.withColumns({"text": F.col("_cut.kept"), "n_lines": F.col("_cut.n_lines"), "n_dropped": F.col("_cut.n_dropped")}).drop("_doc", "_lost", "_cut")
+    # Only texts that lose lines go to Python.
+    text, losing = F.coalesce("text", F.lit("")), F.when(F.col("_lost").isNotNull(), utf8(F.col("text")))
+    joined = docs.join(lost.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc"), "left").withColumn("_cut", without_lines(losing, F.col("_lost")))
+    results = {
+        "text": F.coalesce("_cut.kept", text),
+        "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
+        "n_dropped": F.coalesce("_cut.n_dropped", F.lit(0).cast("long")),
+    }
+    return joined.withColumns(results).drop("_doc", "_lost", "_cut")
