@@ -24,10 +24,10 @@ EDGE_SPACE = " \t\r\n"
 
 # A decimal number as accepted in point files: optional sign, digits with an
 # optional fraction (or a fraction alone), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer-like item after trimming: optional sign, then ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def euclid_xy(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
@@ -70,7 +70,7 @@ def draw(salt: Column, tag: str, t: Column) -> Column:
 
 def trim_edge_space(c: Column) -> Column:
     """Strip leading and trailing spaces, tabs, CR and LF (nothing else)."""
-    return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
 def integer_value(item: Column) -> Column:

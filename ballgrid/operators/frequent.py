@@ -24,6 +24,7 @@ Inputs carry ``feed_id``, ``pos``, ``t`` (1-based rank by position) and
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +110,22 @@ def reservoir_sample(
     return last.select("feed_id", "slot", "w.pos", "w.t", "w.item")
 
 
+def fresh_salt(constants: DataFrame, seed: int | None = None) -> DataFrame:
+    """``constants`` with another salt for every feed: random, or fixed by ``seed``."""
+    base = random.SystemRandom().getrandbits(62) if seed is None else seed
+    return constants.withColumn("draw_salt", F.xxhash64(F.lit(base), "feed_id"))
+
+
+def fresh_reservoir(first: DataFrame, constants: DataFrame, seed: int | None = None) -> DataFrame:
+    """:func:`reservoir_sample` with new draws on each call, unless ``seed`` fixes them."""
+    return reservoir_sample(first, fresh_salt(constants, seed))
+
+
+def fresh_sticky(first: DataFrame, constants: DataFrame, seed: int | None = None) -> DataFrame:
+    """:func:`sticky_counts` with new draws on each call, unless ``seed`` fixes them."""
+    return sticky_counts(first, fresh_salt(constants, seed))
+
+
 def reservoir_frequent_items(sample: DataFrame) -> DataFrame:
     """Distinct items of the reservoir, ranked in numeric order."""
     items = sample.select("feed_id", "item").distinct()

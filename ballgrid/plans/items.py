@@ -114,17 +114,12 @@ def param_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reservoir_sample_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feed, a uniform sample of m occurrences of the first n (one row per sampled t).
-
-    The draws are the seeded position hashes, an independent uniform source
-    for each position.
-    """
+    """Per feed, a uniform sample of m occurrences of the first n (one row per sampled t), drawn anew on each run."""
     first, _, constants = _prepared(spark, base_dir)
-    return frequent.reservoir_sample(first, constants).select("feed_id", "t", "pos", "item")
+    return frequent.fresh_reservoir(first, constants).select("feed_id", "t", "pos", "item")
 
 
 def sticky_frequent_items_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feed, the sticky-sampling frequent items with their partial counts."""
+    """Per feed, the sticky-sampling frequent items with their partial counts, drawn anew on each run."""
     first, _, constants = _prepared(spark, base_dir)
-    sticky = frequent.sticky_counts(first, constants)
-    return frequent.sticky_frequent_items(sticky, constants).select("feed_id", "item", "est_freq")
+    return frequent.sticky_frequent_items(frequent.fresh_sticky(first, constants), constants).select("feed_id", "item", "est_freq")

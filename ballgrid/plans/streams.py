@@ -19,8 +19,13 @@ from ballgrid.streaming.items import ingest_item_stream, item_log_stream
 from ballgrid.streaming.lines import ingest_point_stream, point_line_stream, read_points
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """A pattern for just the table's path: file streams read a folder directly, but a single file only by a pattern."""
+    return f"{base_dir}/{name}.parque[t]"
+
+
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return item_log_stream(spark, base_dir, glob="item_stream.parquet")
+    return item_log_stream(spark, table_glob(base_dir, "item_stream"))
 
 
 def _lengths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,9 +47,10 @@ def item_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def _first_n_streamed(spark: SparkSession, base_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
     lengths = _lengths(spark, base_dir)
     n_by_feed = {r["feed_id"]: r["n"] for r in lengths.collect()}
-    done = ingest_item_stream(spark, _stream(spark, base_dir), scratch_path(spark, label), n_by_feed)
-    first = src.first_n(src.with_positions(done.occurrences(spark)), lengths)
-    return first, lengths
+    out_dir = scratch_path(spark, label)
+    done = ingest_item_stream(spark, _stream(spark, base_dir), out_dir, n_by_feed)
+    src.first_n(src.with_positions(done.occurrences(spark)), lengths).write.parquet(f"{out_dir}/first_n")
+    return spark.read.parquet(f"{out_dir}/first_n"), lengths
 
 
 def first_n_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +118,7 @@ def point_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed points of each file's latest load, maintained from point_lines read as a stream."""
     return run_point_ingest_stream(
         spark,
-        point_line_stream(spark, base_dir, glob="point_lines.parquet"),
+        point_line_stream(spark, table_glob(base_dir, "point_lines")),
         read_table(spark, base_dir, "point_sets"),
         scratch_path(spark, "point-stream"),
     )

@@ -9,19 +9,20 @@ written exactly once; rows with a null feed_id, pos or item go to
 ``quarantine`` the same way. The query state and source offsets live in the
 checkpoint folder, so a stopped job resumes where it left off.
 
-Positions decide the stream order, not arrival, so a feed's first n
-occurrences are known only once no smaller position can still arrive. The
-job keeps, per feed, the count and the smallest and largest staged position;
-when a feed has at least n staged positions that form one unbroken run, its
-cut is final (position min + n - 1) and later rows past it are ignored. Once
-every feed is cut the query is stopped. The summaries (exact counts,
-reservoir and sticky table) are then computed from the staged occurrences by
-the batch operators, which depend only on positions, so the result is the
-same for any micro-batch split, arrival order, redelivery or restart.
+Positions decide the stream order, not arrival, and start at 1. A feed's first
+n occurrences are certain early only if they are exactly the positions 1 to n:
+once all of these are staged, the feed is cut at n and later rows past it are
+ignored. Once every feed is cut the query is stopped. A feed with missing
+positions is read to the end of the available input. The summaries (exact
+counts, reservoir and sticky table) are then computed from the staged
+occurrences by the batch operators, which depend only on positions, so the
+result is the same for any micro-batch split, arrival order, redelivery or
+restart.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,24 +62,6 @@ def socket_item_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
-@dataclass
-class _FeedProgress:
-    count: int = 0
-    min_pos: int | None = None
-    max_pos: int | None = None
-
-    def add(self, count: int, lo: int, hi: int) -> None:
-        self.count += count
-        self.min_pos = lo if self.min_pos is None else min(self.min_pos, lo)
-        self.max_pos = hi if self.max_pos is None else max(self.max_pos, hi)
-
-    def cut(self, n: int) -> int | None:
-        """The position of the n-th occurrence once it is certain, else None."""
-        if self.count >= n and self.max_pos - self.min_pos + 1 == self.count:
-            return self.min_pos + n - 1
-        return None
-
-
 @dataclass
 class StreamIngest:
     """Outcome of :func:`ingest_item_stream`."""
@@ -97,18 +80,11 @@ def _read_staged(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ITEM_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def _progress_from(spark: SparkSession, out_dir: str) -> dict[int, _FeedProgress]:
-    """Per-feed progress recomputed from what earlier runs already staged."""
-    progress: dict[int, _FeedProgress] = {}
-    if not _staged_batches(spark, out_dir):
-        return progress
-    staged = _read_staged(spark, f"{out_dir}/occurrences")
-    rows = staged.groupBy("feed_id").agg(
-        F.count(F.lit(1)).alias("c"), F.min("pos").alias("lo"), F.max("pos").alias("hi")
-    ).collect()
-    for r in rows:
-        progress.setdefault(r["feed_id"], _FeedProgress()).add(r["c"], r["lo"], r["hi"])
-    return progress
+def _leading(staged: DataFrame, lengths: dict[int, int]) -> Counter[int]:
+    """Per feed, how many of its positions 1 to n are staged; each is staged once."""
+    wanted = staged.sparkSession.createDataFrame(list(lengths.items()), "feed_id long, n long")
+    rows = staged.join(F.broadcast(wanted), "feed_id").where(F.col("pos").between(1, F.col("n"))).groupBy("feed_id").count()
+    return Counter({r["feed_id"]: r["count"] for r in rows.collect()})
 
 
 def _staged_batches(spark: SparkSession, out_dir: str) -> set[int]:
@@ -145,15 +121,17 @@ def ingest_item_stream(
         for n in lengths.values():
             if n < 1:
                 raise ValueError(f"n must be at least 1, got {n}")
-    progress = _progress_from(spark, out_dir)
     staged_ids = _staged_batches(spark, out_dir)
+    leading = _leading(_read_staged(spark, f"{out_dir}/occurrences"), lengths) if lengths and staged_ids else Counter()
     cuts: dict[int, int] = {}
-    if lengths:
-        for feed, n in lengths.items():
-            c = progress.get(feed, _FeedProgress()).cut(n) if feed in progress else None
-            if c is not None:
-                cuts[feed] = c
-    done = {"stop": bool(lengths) and stop_when_cut and len(cuts) == len(lengths)}
+
+    def all_cut() -> bool:
+        if not lengths:
+            return False
+        cuts.update({feed: n for feed, n in lengths.items() if leading[feed] == n})
+        return stop_when_cut and len(cuts) == len(lengths)
+
+    done = {"stop": all_cut()}
 
     valid = F.col("feed_id").isNotNull() & F.col("pos").isNotNull() & F.col("item").isNotNull()
     tagged = stream.withColumn("__ok", valid)
@@ -176,27 +154,15 @@ def ingest_item_stream(
         rows.write.mode("overwrite").parquet(f"{out_dir}/occurrences/batch-{batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch-{batch_id}")
         batch.unpersist()
-        if batch_id in staged_ids:
-            # A batch replayed after a restart replaced its own earlier output,
-            # so the progress is recounted from the staged table as a whole.
-            progress.clear()
-            progress.update(_progress_from(spark, out_dir))
-        else:
-            written = _read_staged(spark, f"{out_dir}/occurrences/batch-{batch_id}")
-            stats = written.groupBy("feed_id").agg(
-                F.count(F.lit(1)).alias("c"), F.min("pos").alias("lo"), F.max("pos").alias("hi")
-            ).collect()
-            for r in stats:
-                progress.setdefault(r["feed_id"], _FeedProgress()).add(r["c"], r["lo"], r["hi"])
-        staged_ids.add(batch_id)
         if lengths:
-            for feed, n in lengths.items():
-                if feed not in cuts and feed in progress:
-                    c = progress[feed].cut(n)
-                    if c is not None:
-                        cuts[feed] = c
-            if stop_when_cut and len(cuts) == len(lengths):
-                done["stop"] = True
+            # A batch replayed after a restart replaced its own earlier output, so everything is counted again.
+            replayed = batch_id in staged_ids
+            counted = _leading(_read_staged(spark, f"{out_dir}/occurrences" + ("" if replayed else f"/batch-{batch_id}")), lengths)
+            if replayed:
+                leading.clear()
+            leading.update(counted)
+            done["stop"] = all_cut()
+        staged_ids.add(batch_id)
 
     if not done["stop"]:
         query = (

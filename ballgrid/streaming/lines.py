@@ -1,12 +1,10 @@
 """Point files ingested as their loads arrive in a stream.
 
-Each micro-batch stages its new lines (de-duplicated by line_id across
-batches) under ``_staging/batch-<id>``. For every file the batch
-touched, the file's current load is recomputed from its staged lines and its
-typed points and rejected lines are rewritten with a dynamic partition
-overwrite, which replaces exactly those files' partitions. A newer load thus
-replaces its file as a whole, while a late older load rewrites the same rows
-and changes nothing. A replayed batch after a restart redoes the same writes.
+Each micro-batch parses its new lines once (copies of a line in any later batch
+add nothing) and writes their points, their rejects and the loads they belong
+to, each to a folder of its own, which a replay after a restart overwrites.
+Readers select the current load of every file, so a newer load replaces its
+file as a whole, whatever its lines are, and a late older load changes nothing.
 """
 
 from __future__ import annotations
@@ -40,26 +38,21 @@ def point_line_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def ingest_point_stream(spark: SparkSession, stream: DataFrame, point_sets: DataFrame, out_dir: str) -> None:
-    """Keep ``points`` and ``rejects`` under ``out_dir`` equal to the latest load of every file."""
+    """Add the stream's available lines to the ``points``, ``rejects`` and ``loads`` under ``out_dir``."""
     params = point_sets.select("set_id", "dim")
     params = spark.createDataFrame(params.collect(), params.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/_staging/batch-{batch_id}")
-        touched = spark.createDataFrame(batch.select("file_name").distinct().collect(), "file_name string")
-        batch.unpersist()
-        staged = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(
-            f"{out_dir}/_staging"
-        )
-        files = staged.join(F.broadcast(touched), "file_name", "left_semi").persist()
-        pts = src.point_ingest(files, params)
-        rej = src.point_line_rejects(files, params)
-        pts.write.mode("overwrite").partitionBy("file_name").parquet(f"{out_dir}/points")
-        rej.write.mode("overwrite").partitionBy("file_name").parquet(f"{out_dir}/rejects")
-        files.unpersist()
-
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        parsed = src.parse_lines(batch, params).persist()
+        tables = {
+            "points": parsed.where(F.col("reason").isNull()).drop("line", "reason", "loaded_at"),
+            "rejects": parsed.where(F.col("reason").isNotNull()).drop("coords", "loaded_at"),
+            "loads": parsed.groupBy("load_id").agg(*(F.first(name).alias(name) for name in ("file_name", "set_id", "loaded_at"))),
+        }
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch-{batch_id}")
+        parsed.unpersist()
+
     query = (
         stream.dropDuplicates(["line_id"])
         .writeStream.foreachBatch(write_batch)
@@ -72,12 +65,19 @@ def ingest_point_stream(spark: SparkSession, stream: DataFrame, point_sets: Data
         raise query.exception()
 
 
+def _current(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Rows of one table that belong to the current load of their file."""
+    rows, loads = (spark.read.option("recursiveFileLookup", "true").parquet(f"{out_dir}/{table}") for table in (name, "loads"))
+    current = src.file_loads(loads).where(F.col("load_id") == F.col("current_load")).select("load_id")
+    return rows.join(current, "load_id", "left_semi")
+
+
 def read_points(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed points table kept by :func:`ingest_point_stream`."""
-    df = spark.read.parquet(f"{out_dir}/points")
-    return df.select("line_id", "set_id", "file_name", "line_no", "coords", "x", "y")
+    """The typed points of every file's current load."""
+    axes = (F.get("coords", F.lit(i)).alias(axis) for i, axis in enumerate("xy"))
+    return _current(spark, out_dir, "points").select("line_id", "set_id", "file_name", "line_no", "coords", *axes)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir}/rejects")
-    return df.select("line_id", "set_id", "file_name", "load_id", "line_no", "line", "reason")
+    """The rejected lines of every file's current load, with the reason."""
+    return _current(spark, out_dir, "rejects").select("line_id", "set_id", "file_name", "load_id", "line_no", "line", "reason")

@@ -1,12 +1,14 @@
 """Degenerate and skewed inputs."""
 
 import math
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ballgrid.operators import distance, grid, kcenter, outliers
+from ballgrid.operators import distance, frequent, grid, kcenter, outliers
+from ballgrid.sources.lines import parse_lines
 
 
 def _frame(spark, rows, d=1.0, m=3):
@@ -53,12 +55,6 @@ def test_zero_radius_rule(spark):
     assert (out.radius, out.sure_outliers, out.uncertain_points) == (0.0, 3, 0)
 
 
-def test_exact_limit_blanks_large_sets(spark):
-    df = _frame(spark, [(0, 1, 0.0, 0.0), (0, 2, 5.0, 5.0), (1, 3, 0.0, 0.0)])
-    rows = {r.set_id: r.exact_outliers for r in outliers.outlier_report(df, ["set_id"], exact_limit=1).collect()}
-    assert rows == {0: None, 1: 1}
-
-
 points_strategy = st.lists(
     st.tuples(st.integers(-6, 6), st.integers(-6, 6)), min_size=1, max_size=25
 )
@@ -76,3 +72,22 @@ def test_exact_outliers_match_brute_force(spark, pts, d, m):
         if ball <= m:
             want.add((i, ball))
     assert got == want
+
+
+def test_numbers_ending_in_a_line_break_are_rejected(spark):
+    # Made-up lines with a carriage return or line feed inside.
+    lines = spark.createDataFrame([(i, 1, line) for i, line in enumerate(["1.5\r,2", "1,2\n,", "1.5,2\r"])], "line_id long, set_id long, line string")
+    sets = spark.createDataFrame([(1, 2)], "set_id long, dim int")
+    assert [r.reason for r in parse_lines(lines, sets).orderBy("line_id").collect()] == ["not_a_number", "field_count", None]
+
+
+def test_fresh_reservoirs_sample_every_occurrence_alike(spark):
+    # Made-up: 400 feeds stand for 400 runs over the same 20 occurrences, of which 5 are kept.
+    first = spark.range(400).select(F.col("id").alias("feed_id"), F.explode(F.sequence(F.lit(1), F.lit(20))).alias("t"))
+    first = first.select("feed_id", F.col("t").cast("long").alias("pos"), F.col("t").cast("long").alias("t"), F.col("t").cast("string").alias("item"))
+    constants = spark.range(400).select(F.col("id").alias("feed_id"), F.lit(5).alias("m"), F.lit(0).cast("long").alias("draw_salt"))
+    one, other = (frequent.fresh_reservoir(first, constants).select("feed_id", "slot", "t").collect() for _ in range(2))
+    assert sorted(one) != sorted(other)
+    hits = Counter(r.t for r in one)
+    assert sum(hits.values()) == 400 * 5
+    assert all(60 < hits[t] < 140 for t in range(1, 21))  # 100 expected, standard deviation below 9

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 import oracle
 from ballgrid.operators import frequent
-from ballgrid.plans import sql
+from ballgrid.plans import sql, streams
 from ballgrid.sources import items as src
+from ballgrid.sources import lines as point_src
 from ballgrid.sources.tables import read_table
 from ballgrid.streaming.items import ingest_item_stream, item_log_stream, socket_item_stream
-from ballgrid.streaming.lines import ingest_point_stream, point_line_stream, read_points
+from ballgrid.streaming.lines import ingest_point_stream, point_line_stream, read_points, read_rejects
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +93,41 @@ def test_batch_numbering_follows_arrival_order(spark):
     got = number_batch(batch, 40).orderBy("pos").collect()
     assert [r.pos for r in got] == list(range(41, 141))
     assert [r.item for r in got] == order
+
+
+def test_positions_that_arrive_later_still_come_first(spark, scratch):
+    # Made-up feed: positions 11 to 20 arrive in the first file, 1 to 10 in the second.
+    for part, positions in enumerate((range(11, 21), range(1, 11))):
+        rows = [(7, pos, f"item {pos}") for pos in positions]
+        log = spark.createDataFrame(rows, "feed_id long, pos long, item string").withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+        log.coalesce(1).write.parquet(f"{scratch}/in/part-{part}")
+    stream = item_log_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
+    done = ingest_item_stream(spark, stream, f"{scratch}/out", {7: 10})
+    assert done.cuts == {7: 10}
+    assert {r.pos for r in done.occurrences(spark).collect()} >= set(range(1, 11))
+
+
+def test_tables_stored_as_one_file_or_as_a_folder_are_read_alike(spark, base, scratch):
+    for name in ("item_stream", "point_lines"):
+        read_table(spark, base, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for name in ("feeds", "point_sets"):
+        shutil.copy(f"{base}/{name}.parquet", f"{scratch}/{name}.parquet")
+    for query in (streams.first_n_stream, streams.point_ingest_stream):
+        one, many = (sorted(map(str, query(spark, folder).collect())) for folder in (base, scratch))
+        assert one and one == many
+
+
+@pytest.mark.parametrize("newer", [["1,2", "3,4"], ["x,y", "N/A"]], ids=["all valid", "all invalid"])
+@pytest.mark.parametrize("late", [False, True])
+def test_newer_load_replaces_points_and_rejects(spark, scratch, newer, late):
+    # Made-up file with two loads; the older one has a valid and an invalid line.
+    loads = [(1, "2026-09-01 00:00:00", ["5,6", "bad"]), (2, "2026-09-02 00:00:00", newer)]
+    rows = [(10 * load + i, 1, "a.csv", load, at, i, line) for load, at, lines in loads for i, line in enumerate(lines)]
+    names = "line_id long, set_id long, file_name string, load_id long, loaded_at string, line_no long, line string"
+    lines = spark.createDataFrame(rows, names).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    sets = spark.createDataFrame([(1, 2)], "set_id long, dim int")
+    for part, load in enumerate((2, 1) if late else (1, 2)):
+        lines.where(F.col("load_id") == load).coalesce(1).write.parquet(f"{scratch}/in/part-{part}")
+        ingest_point_stream(spark, point_line_stream(spark, f"{scratch}/in/*"), sets, f"{scratch}/out")
+    for got, want in ((read_points, point_src.point_ingest), (read_rejects, point_src.point_line_rejects)):
+        assert sorted(map(str, got(spark, f"{scratch}/out").collect())) == sorted(map(str, want(lines, sets).collect()))
