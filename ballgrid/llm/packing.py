@@ -10,6 +10,7 @@ The placements are joined back to the pieces by their rank among equals.
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -91,15 +92,14 @@ def encoded_pieces(text: Column, tokenizer: str, end_id: int, capacity: int) ->
     return encode(text)
 
 
-def part_ids(ids: Column, size: Column, cut: Column, part: Column) -> Column:
-    """``part`` of a piece's ``size`` ids from ``cut`` on, as little-endian unsigned 32-bit integers."""
+def ids_crc32(ids: Column, length: Column) -> Column:
+    """CRC-32 of ``length`` packed ids as little-endian unsigned 32-bit integers, whatever their own width."""
 
-    @F.arrow_udf("binary")
-    def taken(ids: pa.Array, sizes: pa.Array, cuts: pa.Array, parts: pa.Array) -> pa.Array:
-        rows = zip(*map(values, (ids, sizes, cuts, parts)), strict=True)
-        return pa.array([np.frombuffer(own, f"<u{len(own) // n}")[at : at + m].astype("<u4").tobytes() for own, n, at, m in rows], pa.binary())
+    @F.arrow_udf("bigint")
+    def checked(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(np.frombuffer(own, f"<u{len(own) // n}").astype("<u4")) for own, n in zip(values(ids), values(lengths), strict=True)], pa.int64())
 
-    return taken(ids, size, cut, part)
+    return checked(ids, length)
 
 
 def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, capacity: int = 4096) -> DataFrame:
@@ -107,8 +107,8 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, capacity: int = 40
 
     Every document becomes its text's ids and ``end_id``; a null text counts
     as empty. Returns one row per piece: ``doc_id``, ``start`` (the document's
-    ids before it), ``length``, ``ids`` (binary, little-endian unsigned 32-bit),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. Rows with
+    ids before it), ``length``, ``ids`` (binary, little-endian, two bytes each if
+    the vocabulary allows, else four), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. Rows with
     equal ids are packed each; an empty table gives no pieces.
     """
     spark = docs.sparkSession
@@ -127,12 +127,13 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, capacity: int = 40
         .join(F.broadcast(first_ranks), ["size", "share"])  # a row per size and RANKED pieces
         .withColumn("place", F.col("place") + F.col("first_rank"))
     )
+    width = F.octet_length("ids") / F.col("r.size")
     inside = (F.col("r.size") == F.col("p.size")) & (F.col("place") >= F.col("rank")) & (F.col("place") < F.col("rank") + F.col("pieces"))
     return ranked.alias("r").join(F.broadcast(placements).alias("p"), inside).select(  # placements grow with the capacity, not with the data
         "doc_id",
         (F.col("start") + F.col("cut")).alias("start"),
         F.col("part").alias("length"),
-        part_ids(F.col("ids"), F.col("r.size"), F.col("cut"), F.col("part")).alias("ids"),
+        F.substring("ids", (width * F.col("cut") + 1).cast("int"), (width * F.col("part")).cast("int")).alias("ids"),
         "doc_tokens",
         (F.col("sequence") + F.col("place") - F.col("rank")).alias("sequence_id"),
         "offset",

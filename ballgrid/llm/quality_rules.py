@@ -63,7 +63,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     # Most texts repeat nothing; only the others are sorted.
     placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     ordered = windows.withColumn("ordered", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed)).drop("windows")
-    same = lambda one, i: (F.get("ordered", i - 1)["h"] == one["h"]) | (F.get("ordered", i + 1)["h"] == one["h"])
+
+    def same(one: Column, i: Column) -> Column:
+        return (F.get("ordered", i - 1)["h"] == one["h"]) | (F.get("ordered", i + 1)["h"] == one["h"])
+
     repeated = ordered.withColumn("repeated", F.sort_array(F.transform(F.filter("ordered", same), lambda one: one["i"]))).drop("ordered")
     covered = F.transform("repeated", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("repeated", i + 1) - at, F.lit(3))))
     total = F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0))

@@ -39,7 +39,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4,096 tokens."""
     pieces = packing.pack(table(spark, folder, "documents").select("doc_id", "text"), word_tokenizer())
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", packing.ids_crc32(F.col("ids"), F.col("length")).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
