@@ -34,7 +34,7 @@ def normalised(text: str) -> bytes:
 
 
 def labelled_samples(
-    docs: DataFrame, text: str = "text", lang: str = "lang", *, rows: int = 200, chars: int = 1000, total_bytes: int = 160_000
+    docs: DataFrame, text: str = "text", lang: str = "lang", *, rows: int = 200, chars: int = 1000, total_bytes: int = 100_000
 ) -> dict[str, bytes]:
     """Sample text of each language: up to ``rows`` labelled texts, a passage of at most ``chars`` characters of each.
 

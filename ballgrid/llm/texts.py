@@ -32,3 +32,4 @@ def values(column: pa.Array, rows: int = 256) -> Iterator:
     """The values of an Arrow column; only a few rows are Python objects at a time."""
     for start in range(0, len(column), rows):
         yield from column.slice(start, rows).to_pylist()
+    pa.default_memory_pool().release_unused()  # worker processes live on between tasks
