@@ -23,8 +23,8 @@ from ballgrid.functions.storage import cut_lineage
 from ballgrid.llm.encoding import encoder
 from ballgrid.llm.texts import values
 
-#: Pieces of one length that are ranked in one task.
-RANKED = 100_000
+#: Tokens, in pieces of one length, that are ranked in one task.
+RANKED = 20_000_000
 
 
 class Placement(NamedTuple):
@@ -116,7 +116,7 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, capacity: int = 40
     pieces = cut_lineage(encoded.select("doc_id", "piece.*"))  # encoded once, read for the histogram and for packing
     histogram = {row["size"]: row["count"] for row in pieces.groupBy("size").count().collect()}
     # The pieces of one size are ranked in shares, so that no task gets all of a frequent size.
-    shares = F.broadcast(spark.createDataFrame([(size, 1 + count // RANKED) for size, count in histogram.items()], "size long, shares long"))
+    shares = F.broadcast(spark.createDataFrame([(size, 1 + size * count // RANKED) for size, count in histogram.items()], "size long, shares long"))
     dealt = pieces.join(shares, "size").withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), F.col("shares")))
     before = Window.partitionBy("size").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     first_ranks = dealt.groupBy("size", "share").count().select("size", "share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first_rank"))
@@ -124,7 +124,7 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, capacity: int = 40
     order = Window.partitionBy("size", "share").orderBy("doc_id", "start", F.crc32("ids"))
     ranked = (
         dealt.withColumn("place", F.row_number().over(order) - 1)
-        .join(F.broadcast(first_ranks), ["size", "share"])  # a row per size and RANKED pieces
+        .join(first_ranks, ["size", "share"])  # dealt like the window: the pieces stay where they are
         .withColumn("place", F.col("place") + F.col("first_rank"))
     )
     width = F.octet_length("ids") / F.col("r.size")
