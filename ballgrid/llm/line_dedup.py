@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ballgrid.functions.storage import cut_lineage
-from ballgrid.llm.texts import utf8, values
+from ballgrid.llm.texts import cut_texts, utf8, values
 
 #: Line occurrences that one task looks up, and about as many for each shard of the index.
 LOOKED_UP = 500_000
@@ -126,7 +126,7 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_documents: in
     one empty line. Rows that share a ``doc_id`` are one document; rows without
     one keep their lines and don't count.
     """
-    lines = cut_lineage(
+    lines = cut_texts(
         docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(line_hashes(F.col("text"), min_chars)).alias("line")).select("doc_id", "line.*")
     )
     shards = 1 + lines.count() // LOOKED_UP

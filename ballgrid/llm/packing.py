@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballgrid.functions.storage import cut_lineage
 from ballgrid.llm.encoding import encoder
-from ballgrid.llm.texts import values
+from ballgrid.llm.texts import cut_texts, values
 
 #: Tokens, in pieces of one length, that are ranked in one task.
 RANKED = 20_000_000
@@ -113,7 +112,7 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int = 2, capacity: int = 40
     """
     spark = docs.sparkSession
     encoded = docs.select("doc_id", F.explode(encoded_pieces(F.col("text"), tokenizer, end_id, capacity)).alias("piece"))
-    pieces = cut_lineage(encoded.select("doc_id", "piece.*"))  # encoded once, read for the histogram and for packing
+    pieces = cut_texts(encoded.select("doc_id", "piece.*"))  # encoded once, read for the histogram and for packing
     histogram = {row["size"]: row["count"] for row in pieces.groupBy("size").count().collect()}
     # The pieces of one size are ranked in shares, so that no task gets all of a frequent size.
     shares = F.broadcast(spark.createDataFrame([(size, 1 + size * count // RANKED) for size, count in histogram.items()], "size long, shares long"))

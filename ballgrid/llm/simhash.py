@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ballgrid.functions.storage import cut_lineage
 from ballgrid.llm.components import connected_components
-from ballgrid.llm.texts import utf8, values
+from ballgrid.llm.texts import cut_texts, utf8, values
 
 SEED = 42
 #: Shingles whose bits are counted at once.
@@ -113,7 +112,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) ->
     share fingerprint zero. Rows without ``doc_id`` are left out; rows that
     repeat one are returned each. An empty table gives an empty result.
     """
-    prints = cut_lineage(docs.where(F.col("doc_id").isNotNull()).select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
+    prints = cut_texts(docs.where(F.col("doc_id").isNotNull()).select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     links = (
         firsts.select("print", F.explode(anchors(F.col("print"), -(-max_bits // 2))).alias("anchor"))

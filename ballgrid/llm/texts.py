@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballgrid.functions.storage import cut_lineage
+
 #: White space that separates words: space and the control characters tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]"
 TRIMMED = " \t\n\x0b\x0c\r"
+#: Bytes of text that go to a Python function at a time; a longer text goes alone.
+BATCH_BYTES = "4m"
 
 
 def words(text: Column) -> Column:
@@ -33,3 +37,14 @@ def values(column: pa.Array, rows: int = 256) -> Iterator:
     for start in range(0, len(column), rows):
         yield from column.slice(start, rows).to_pylist()
     pa.default_memory_pool().release_unused()  # worker processes live on between tasks
+
+
+def cut_texts(results: DataFrame) -> DataFrame:
+    """``cut_lineage`` for what Python functions make of whole texts: these go there in small batches, which bounds memory."""
+    settings, name = results.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = settings.get(name)
+    settings.set(name, BATCH_BYTES)
+    try:
+        return cut_lineage(results)
+    finally:
+        settings.set(name, before)
