@@ -248,10 +248,15 @@ def kcenter_centers(
     The coreset holds at most L * K points per key, a bound set by the
     parameters, so it always runs in the kernel.
     """
+    if not keys:
+        return kcenter_centers(coreset.withColumn("__all", F.lit(0)), ["__all"], k, id_col, arrays).drop("__all")
     cols = [*keys, id_col, *_coord_cols(arrays)]
     extra = [k] if isinstance(k, str) else []
     union = coreset.select(*cols, *extra).dropDuplicates([*keys, id_col, "x", "y"])
-    return farthest_first(union, keys, k, id_col, arrays).drop("dist")
+    k_col = F.lit(k) if isinstance(k, int) else (F.col(k) if isinstance(k, str) else k)
+    pts = union.select(*cols, k_col.cast("long").alias("__k")).where(F.col("__k") >= 1)
+    schema = _output_schema(pts, keys, id_col, arrays)
+    return pts.groupBy(*keys).applyInPandas(_kernel(keys, id_col, arrays), schema).drop("dist")
 
 
 def two_round_centers(
@@ -262,11 +267,12 @@ def two_round_centers(
     id_col: str = "id",
     arrays: bool = False,
 ) -> DataFrame:
+    """Both rounds, run once: the at most K centers per key are written to the checkpoint folder for every later use."""
     core = kcenter_coreset(points, keys, k, groups, id_col, arrays)
     if isinstance(k, str):
         params = points.select(*keys, k).dropDuplicates(list(keys))
         core = core.join(params, list(keys), "inner")
-    return kcenter_centers(core, keys, k, id_col, arrays)
+    return cut_lineage(kcenter_centers(core, keys, k, id_col, arrays))
 
 
 def _nearest_kernel(keys: Sequence[str], table: dict, arrays: bool):

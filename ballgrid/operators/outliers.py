@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ballgrid.functions.storage import cut_lineage
 from ballgrid.operators import distance, grid
 from ballgrid.operators.ranking import top_k_per_group
 
@@ -149,7 +150,7 @@ def radius_outliers(
     from ballgrid.operators import kcenter
 
     centres = kcenter.two_round_centers(points, keys, k, groups, id_col, arrays)
-    radius = kcenter.covering_radius(points, centres, keys, id_col, arrays)
+    radius = cut_lineage(kcenter.covering_radius(points, centres, keys, id_col, arrays))  # a row per key, read three times
     totals = grid_totals_at(points, keys, radius)
     return (
         point_counts(points, keys)

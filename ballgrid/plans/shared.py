@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballgrid.functions.storage import reuse
+from ballgrid.functions.storage import cut_lineage, reuse
 from ballgrid.operators import distance, frequent, grid, kcenter
 from ballgrid.sources.items import stream_lengths
 from ballgrid.sources.shared import embedding_points, event_items, event_points
@@ -62,7 +62,7 @@ def event_kcenter_radius(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-round k-center radius of the event points, and grid outliers at that radius."""
     pts = _event_points(spark, base_dir).drop("d")
     centres = kcenter.two_round_centers(pts, [], EVENT_CENTERS, EVENT_GROUPS)
-    radius = kcenter.covering_radius(pts, centres, []).select("radius")
+    radius = cut_lineage(kcenter.covering_radius(pts, centres, []).select("radius"))  # one row, read three times
     with_d = pts.crossJoin(F.broadcast(radius)).withColumn("d", F.col("radius"))
     positive = with_d.where(F.col("d") > 0)
     counts = grid.approx_outliers(grid.grid_status(positive, []), [])
