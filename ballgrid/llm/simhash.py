@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ballgrid.functions.storage import cut_lineage
 from ballgrid.llm.components import connected_components
 from ballgrid.llm.texts import cut_texts, utf8, values
 
@@ -104,16 +105,8 @@ def links_at_anchor(prints: Column, max_bits: int) -> Column:
     return compared(prints)
 
 
-def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Group documents whose fingerprints are linked, directly or in steps, by at most ``max_bits`` differing bits.
-
-    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest ``doc_id`` of the group. Texts without words
-    share fingerprint zero. Rows without ``doc_id`` are left out; rows that
-    repeat one are returned each. An empty table gives an empty result.
-    """
-    prints = cut_texts(docs.where(F.col("doc_id").isNotNull()).select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+def linked_fingerprints(firsts: DataFrame, max_bits: int) -> DataFrame:
+    """``firsts``, which has one row for each ``print``, with the ``component`` of fingerprints that are linked."""
     links = (
         firsts.select("print", F.explode(anchors(F.col("print"), -(-max_bits // 2))).alias("anchor"))
         .groupBy("anchor")
@@ -124,9 +117,41 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) ->
         .distinct()
     )
     groups = connected_components(links)
-    joined = firsts.join(groups, firsts["print"] == groups["node"], "left").select(
+    return firsts.join(groups, firsts["print"] == groups["node"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("component")
     )
+
+
+def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """Group documents whose fingerprints are linked, directly or in steps, by at most ``max_bits`` differing bits.
+
+    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
+    ``component_id``, the smallest ``doc_id`` of the group. Texts without words
+    share fingerprint zero. Rows without ``doc_id`` are left out; rows that
+    repeat one are returned each. An empty table gives an empty result.
+    """
+    prints = cut_texts(docs.where(F.col("doc_id").isNotNull()).select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
+    joined = linked_fingerprints(prints.groupBy("print").agg(F.min("doc_id").alias("first")), max_bits)
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
     named = joined.join(smallest, "component").select("print", "component_id")
     return prints.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for every group that ``near_duplicates`` would link, rows without ``doc_id`` included.
+
+    It is the row with the smallest ``doc_id``; one without ``doc_id`` stays
+    only if the whole group has none. Where rows repeat that ``doc_id``, the
+    text's hash decides, and of rows that repeat the text too, one stays.
+    """
+    text_hash = F.xxhash64("text")
+    prints = cut_texts(docs.select("doc_id", text_hash.alias("hash"), fingerprint(F.col("text"), shingle).alias("print")))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_doc"), F.col("hash").alias("_hash"), F.col("count").alias("_rows"))
+    firsts = prints.groupBy("print", "doc_id", "hash").count().groupBy("print").agg(F.min(row).alias("first"))
+    chosen = cut_lineage(linked_fingerprints(firsts, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.*"))
+    found = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_hash == F.col("_hash")))
+    single = found.where("_rows = 1").select(docs.columns)
+    if chosen.where("_rows > 1").isEmpty():  # spares reading all texts again
+        return single
+    repeated = found.where("_rows > 1").groupBy("_doc", "_hash").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.union(repeated.select("row.*"))

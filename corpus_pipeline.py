@@ -23,9 +23,8 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the first, of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, the first document's, of every group of near duplicates, also where rows repeat a ``doc_id``."""
+    return simhash.without_near_duplicates(docs, shingle=3, max_bits=2)
 
 
 def to_target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
