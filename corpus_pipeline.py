@@ -11,8 +11,14 @@ from ballgrid.llm.encoding import word_tokenizer
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language; fill in missing language labels."""
-    found = docs.withColumn("_language", language.language_of(F.col("text"), language.labelled_samples(docs)))
+    """Drop documents whose text is null or has no letter; fill in missing language labels.
+
+    Without any labelled text to learn from, missing labels stay null.
+    """
+    samples = language.labelled_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_language", language.language_of(F.col("text"), samples))
     kept = found.where(F.col("_language.lang_pred") != "und")
     return kept.withColumn("lang", F.coalesce("lang", "_language.lang_pred")).drop("_language")
 

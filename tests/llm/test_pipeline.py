@@ -17,3 +17,9 @@ def test_one_row_stays_of_near_duplicates(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (3, b), (3, c), (0, d)])
     once = corpus_pipeline.one_of_each(spark, table(spark, [(1, a, "en"), (2, a, "en"), (None, d, "en")]), "")
     assert sorted((r.doc_id or 0, r.text) for r in once.collect()) == [(0, d), (1, a)]
+
+
+def test_documents_stay_without_language_labels(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 - ?", None), (4, None, None), (5, "", None)]
+    kept = corpus_pipeline.known_language(spark, table(spark, rows), "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (2, None)]
