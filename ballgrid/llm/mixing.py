@@ -42,19 +42,16 @@ def source_targets(sizes: DataFrame, shares: tuple[int, ...], epochs: float, tot
     )
 
 
-def mix(docs: DataFrame, *, shares: tuple[int, ...] = (5, 2, 1), epochs: float = 2.0, total: float = 1.5, seed: int = 7) -> DataFrame:
-    """Decide how much of every document a mix takes.
-
-    ``docs`` has ``doc_id``, ``source``, ``size`` and ``weight`` (above 0).
-    Sources in code point order, null last, weigh ``shares`` in turn. Returns
-    ``docs`` with ``source_size``, ``target`` and ``taken``, which replace
-    columns of these names. The document at which a source's budget ends is
-    taken in part. Rows that repeat a ``doc_id`` share a key and are taken
-    alike. Equal input gives equal results.
-    """
+def with_keys(docs: DataFrame, seed: int) -> DataFrame:
+    """``docs`` with each document's draw and the part of the key range that it lies in."""
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = docs.drop("source_size", "target", "taken").withColumn("_key", -F.log(uniform) / F.col("weight"))
-    keyed = keyed.withColumn("_bucket", F.floor((1 - F.exp(-F.col("_key"))) * BUCKETS))
+    return keyed.withColumn("_bucket", F.floor((1 - F.exp(-F.col("_key"))) * BUCKETS))
+
+
+def source_plan(docs: DataFrame, *, shares: tuple[int, ...] = (5, 2, 1), epochs: float = 2.0, total: float = 1.5, seed: int = 7) -> DataFrame:
+    """One row for every source: how often it is taken whole, and the key up to which the rest is drawn."""
+    keyed = with_keys(docs, seed)
     sums = keyed.groupBy("source", "_bucket").agg(F.sum("size").alias("held"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("held").alias("source_size")), shares, epochs, total)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -76,7 +73,24 @@ def mix(docs: DataFrame, *, shares: tuple[int, ...] = (5, 2, 1), epochs: float =
         .where((F.col("_left") > 0) & (F.col("_left") <= F.col("_tied")))
         .select(F.col("s").alias("c"), F.col("_key").alias("_cut"), "_left", "_tied")
     )
-    plan = budgets.join(cuts, F.col("source").eqNullSafe(F.col("c")), "left").select(F.col("source").alias("_source"), "source_size", "target", "_epochs", "_cut", "_left", "_tied")
+    return budgets.join(cuts, F.col("source").eqNullSafe(F.col("c")), "left").select(F.col("source").alias("_source"), "source_size", "target", "_epochs", "_cut", "_left", "_tied")
+
+
+def take(docs: DataFrame, plan: DataFrame, *, seed: int = 7) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``taken`` by a ``source_plan`` of the same documents and seed."""
     drawn = F.when(F.col("_key") < F.col("_cut"), F.col("size")).when(F.col("_key") == F.col("_cut"), F.floor(F.col("size") * F.col("_left") / F.col("_tied"))).otherwise(0)
-    mixed = keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    mixed = with_keys(docs, seed).join(plan, F.col("source").eqNullSafe(F.col("_source")))
     return mixed.withColumn("taken", (F.col("_epochs") * F.col("size") + drawn).cast("long")).drop("_source", "_key", "_bucket", "_epochs", "_cut", "_left", "_tied")
+
+
+def mix(docs: DataFrame, *, shares: tuple[int, ...] = (5, 2, 1), epochs: float = 2.0, total: float = 1.5, seed: int = 7) -> DataFrame:
+    """Decide how much of every document a mix takes.
+
+    ``docs`` has ``doc_id``, ``source``, ``size`` and ``weight`` (above 0).
+    Sources in code point order, null last, weigh ``shares`` in turn. Returns
+    ``docs`` with ``source_size``, ``target`` and ``taken``, which replace
+    columns of these names. The document at which a source's budget ends is
+    taken in part. Rows that repeat a ``doc_id`` share a key and are taken
+    alike. Equal input gives equal results.
+    """
+    return take(docs, source_plan(docs, shares=shares, epochs=epochs, total=total, seed=seed), seed=seed)

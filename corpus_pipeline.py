@@ -38,12 +38,15 @@ def to_target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     A document appears once for each time that it is taken; the part that
     remains at the end of a source's budget counts if it is over half of it.
+    Documents without ``doc_id`` are drawn by their text.
     """
-    sized = cut_lineage(docs.select("doc_id", "source", "text").withColumns(mixing.size_and_weight(F.col("text"))).drop("text"))
-    copies = F.round(F.try_divide("taken", "size")).cast("int").alias("_copies")
-    taken = mixing.mix(sized).where("size > 0").select(F.col("doc_id").alias("_doc"), copies).where("_copies > 0").distinct()
-    mixed = docs.join(taken, F.col("doc_id") == F.col("_doc"))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    sizes = mixing.size_and_weight(F.col("text"))
+    named = docs.withColumns({"_doc": F.col("doc_id"), "doc_id": F.coalesce("doc_id", F.xxhash64("text"))})
+    plan = mixing.source_plan(cut_lineage(named.select("doc_id", "source", "text").withColumns(sizes).drop("text")))
+    taken = mixing.take(named.withColumns(sizes), F.broadcast(plan))  # a row for each source
+    copies = taken.withColumn("_copies", F.round(F.try_divide("taken", "size")).cast("int")).where("_copies > 0")
+    mixed = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return mixed.withColumn("doc_id", F.col("_doc")).select(docs.columns)
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

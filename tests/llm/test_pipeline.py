@@ -23,3 +23,11 @@ def test_documents_stay_without_language_labels(spark):
     rows = [(1, "some words", None), (2, "été", None), (3, "12 - ?", None), (4, None, None), (5, "", None)]
     kept = corpus_pipeline.known_language(spark, table(spark, rows), "")
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (2, None)]
+
+
+def test_mix_takes_documents_without_id(spark):
+    rows = [(i if i % 2 else None, f"text number {i}", "en") for i in range(40)]
+    mixed = corpus_pipeline.to_target_mix(spark, table(spark, rows), "").collect()
+    assert len(mixed) == 60  # one source, taken one and a half times
+    assert {r.text for r in mixed} == {text for _, text, _ in rows}
+    assert {r.doc_id for r in mixed} == {None, *range(1, 40, 2)}
