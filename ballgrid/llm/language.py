@@ -36,7 +36,7 @@ def normalised(text: str) -> bytes:
 def labelled_samples(
     docs: DataFrame, text: str = "text", lang: str = "lang", *, rows: int = 200, chars: int = 1000, total_bytes: int = 100_000
 ) -> dict[str, bytes]:
-    """Sample text of each language: up to ``rows`` labelled texts, a passage of at most ``chars`` characters of each.
+    """Sample text of each language: up to ``rows`` distinct labelled texts, a passage of at most ``chars`` characters of each.
 
     All languages together hold at most ``total_bytes``, which bounds the size
     of the automata. Rows and passages are chosen by hash, so reruns agree.
@@ -44,11 +44,11 @@ def labelled_samples(
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = F.xxhash64(F.col(text))
     chosen = (
-        known.select(F.col(lang).alias("lang"), order.alias("pick"), F.length(text).alias("size"))
+        known.select(F.col(lang).alias("lang"), order.alias("pick"))
+        .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
         .where(F.col("rank") <= rows)
         .select("lang", "pick")
-        .distinct()
     )
     start = F.pmod(order, F.greatest(F.length(text) - chars, F.lit(0)) + 1).cast("int") + 1
     passages = (

@@ -160,6 +160,15 @@ def test_languages(spark):
     assert got[100] == got[101] == got[102] == ("und", 0.0)
 
 
+def test_copies_count_once_among_language_samples(spark):
+    # Made-up texts; the one with the smallest hash is there fifty times.
+    texts = [letter * 5 for letter in "abcdefghij"]
+    hashed = spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64("text"))
+    first = [r.text for r in hashed.collect()]
+    docs = spark.createDataFrame([(t, "xx") for t in texts + first[:1] * 49], "text string, lang string")
+    assert sorted(language.labelled_samples(docs, rows=5)["xx"].decode().split()) == sorted(first[:5])
+
+
 def test_toxic_words_are_found_on_held_out_texts(spark):
     # Made-up texts; "vilexx" stands for an insult that marks toxic ones.
     draw = random.Random(6)
