@@ -34,12 +34,13 @@ def normalised(text: str) -> bytes:
 
 
 def labelled_samples(
-    docs: DataFrame, text: str = "text", lang: str = "lang", *, rows: int = 200, chars: int = 1000, total_bytes: int = 100_000
+    docs: DataFrame, text: str = "text", lang: str = "lang", *, rows: int = 200, chars: int = 1000, most_bytes: int = 25_000
 ) -> dict[str, bytes]:
     """Sample text of each language: up to ``rows`` distinct labelled texts, a passage of at most ``chars`` characters of each.
 
-    All languages together hold at most ``total_bytes``, which bounds the size
-    of the automata. Rows and passages are chosen by hash, so reruns agree.
+    Each language has at most ``most_bytes``, however many languages there are;
+    this bounds the size of its automaton. Rows and passages are chosen by hash,
+    so reruns agree.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = F.xxhash64(F.col(text))
@@ -62,8 +63,7 @@ def labelled_samples(
     samples: dict[str, bytes] = {}
     for row in passages:
         samples[row.lang] = samples.get(row.lang, b"") + normalised(row.passage) + b" "
-    share = total_bytes // max(1, len(samples))
-    return {name: sample[:share] for name, sample in samples.items() if sample.strip()}
+    return {name: sample[:most_bytes] for name, sample in samples.items() if sample.strip()}
 
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:

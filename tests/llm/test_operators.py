@@ -169,6 +169,13 @@ def test_copies_count_once_among_language_samples(spark):
     assert sorted(language.labelled_samples(docs, rows=5)["xx"].decode().split()) == sorted(first[:5])
 
 
+def test_language_samples_keep_their_size_among_many_languages(spark):
+    # Made-up languages of one long word for each text.
+    rows = [(letter * 900 + "xyz"[i % 3] * (i + 1), letter) for letter in "abcdefgh" for i in range(40)]
+    samples = language.labelled_samples(spark.createDataFrame(rows, "text string, lang string"))
+    assert {name: len(sample) for name, sample in samples.items()} == dict.fromkeys("abcdefgh", 25_000)
+
+
 def test_toxic_words_are_found_on_held_out_texts(spark):
     # Made-up texts; "vilexx" stands for an insult that marks toxic ones.
     draw = random.Random(6)
