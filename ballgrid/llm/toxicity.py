@@ -140,10 +140,13 @@ def evidence(weights: tuple[tuple[str, float], ...]) -> Evidence:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, rows: int, chars: int) -> list[tuple[str, int]]:
-    """At most ``rows`` labelled texts of at most ``chars`` characters, chosen by hash."""
-    chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= chars)
-    found = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").collect()  # at most ``rows`` ids
+    """At most ``rows`` labelled texts, chosen by hash among those of ``docs``; of longer ones, a passage of ``chars`` characters."""
+    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    chosen = known.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
+    passage = F.substring(F.col("text"), start, F.lit(chars)).alias("text")
+    found = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select(passage, "toxic").collect()  # at most ``rows`` ids
     return [(row.text, int(row.toxic)) for row in found]
 
 
@@ -194,8 +197,9 @@ def toxicity(text: Column, weights: dict[str, float], moves: np.ndarray, thresho
 def score_toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, *, rows: int = 6_000, chars: int = 4_000) -> DataFrame:
     """``docs`` with ``score`` and ``spans``, learned from labelled texts of ``learn_from``.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``rows`` texts of
-    at most ``chars`` characters are learned from; every text is scored whole.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``rows`` texts
+    are learned from, a passage of at most ``chars`` characters of each; every
+    text is scored whole.
     Without toxic labels, scores are close to 0. Columns of these names are
     replaced, others stay.
     """

@@ -195,6 +195,15 @@ def test_toxic_words_are_found_on_held_out_texts(spark):
         assert ["Vilexx" in r.text[s.start : s.end] for s in r.spans] == [True] * bad
 
 
+def test_toxic_samples_come_from_the_documents_and_hold_long_texts(spark):
+    # Made-up texts of 5 to 245 characters; most labels belong to other documents.
+    docs = spark.createDataFrame([(i, "word " * (1 + i % 49)) for i in range(100)] + [(100, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50, 1000)], "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(docs, labels, rows=40, chars=60)
+    assert len(sample) == 40 and max(len(text) for text, _ in sample) == 60
+    assert len(toxicity.labelled_sample(docs, labels, rows=60, chars=60)) == 50
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     path = encoding.word_tokenizer()
