@@ -70,8 +70,9 @@ def format_best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     ``parent``, ``role``, ``text`` and ``score``. A path scores the sum of its
     messages; ties go to the smaller leaf. Returns ``conv_id``, ``leaf``,
     ``rank`` from 1 and ``formatted``. Rows with a null ``conv_id`` form one
-    tree of their own, whose messages have no path. An empty table gives none.
+    tree of their own. An empty table gives none.
     """
+    replies = replies.withColumn("conv_id", F.struct("conv_id"))  # joins match a null inside a struct
     told = replies.select("conv_id", "message", F.struct(formatted_turn(F.col("role"), F.col("text")).alias("turn")).alias("said"), "score")
     along = paths(replies).join(told, ["conv_id", "message"])
     scored = along.groupBy("conv_id", "leaf").agg(
@@ -79,7 +80,7 @@ def format_best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     )
     best = Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
-    return ranked.select("conv_id", "leaf", "rank", F.array_join(F.transform("turns", lambda turn: turn["said"]["turn"]), "").alias("formatted"))
+    return ranked.select("conv_id.conv_id", "leaf", "rank", F.array_join(F.transform("turns", lambda turn: turn["said"]["turn"]), "").alias("formatted"))
 
 
 def read_back(formatted: Column) -> Column:

@@ -127,6 +127,15 @@ def test_chat_format_round_trip(spark):
     assert got == {c: plain.digests([(r, t) for own, _, r, t in rows if own == c]) for c in range(7)}
 
 
+def test_rows_without_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    turns = [("user", "q"), ("assistant", "a"), ("user", "more"), ("assistant", "b")]
+    rows = [(c, t, role, text) for c in (None, 0, 1) for t, (role, text) in enumerate(turns)]
+    got = reply_trees.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.conv_id: tuple(r)[1:5] for r in got} == dict.fromkeys((None, 0, 1), plain.digests(turns))
+    assert len(got) == 3
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Made-up tree: 1 - 2 - 4 and 1 - 3, where 3 has the higher score.
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "a", 1.0), (1, 3, 1, "assistant", "b", 9.0), (1, 4, 2, "user", "c", 1.0)]
