@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballgrid.functions.storage import cut_lineage
-from ballgrid.llm import language, line_dedup, mixing, packing, quality_rules, simhash, token_counts, toxicity, vector_search
+from ballgrid.llm import centroids, exact_dedup, language, line_dedup, mixing, packing, quality_rules, simhash, token_alignment, token_counts, toxicity, vector_search
 from ballgrid.llm.encoding import word_tokenizer
 from ballgrid.llm.texts import held_out
 
@@ -76,3 +76,31 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     finite = found.where(F.coalesce(F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)))
     vectors = cut_lineage(finite.select("vec_id", F.transform("x", lambda x: F.floor(x * 256)).alias("vector")))
     return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat another but for white space, which one stays, and a digest of every text without white space."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    digests = docs.select("doc_id", F.sha2(exact_dedup.solid(F.col("text")), 256).alias("text_sha256"))
+    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, which of their tokens end together, and how usual these pairs are."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = token_alignment.align_tokens(table(spark, folder, "documents"), *token_alignment.tokenizer_files(), shown=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings with 64 components, in steps of 1/1024, after ten rounds from starts drawn by hash."""
+    found = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    whole = F.forall("x", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (F.size("x") == 64)
+    vectors = cut_lineage(found.where(whole).select("vec_id", F.transform("x", lambda x: F.floor(x * 1024)).alias("vector")))
+    drawn = vectors.orderBy(F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256), "vector").limit(8)
+    assigned, final = centroids.lloyd(vectors, [row["vector"] for row in drawn.collect()], rounds=10)
+    assigned = cut_lineage(assigned)
+    named = spark.createDataFrame([(i, ",".join(map(str, own))) for i, own in enumerate(final)], "cluster int, components string")
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = sums.join(named, "cluster").select("*", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"), F.sha2("components", 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -143,3 +143,44 @@ def packed_wrongly(rows, ids_of, capacity=4096):
         if at > capacity:
             wrong.append(("too long", s, at))
     return wrong + [("unknown", i, 0) for i in by_doc]
+
+
+def exact_groups(rows):
+    """[(doc_id, keep_id, group_size, kept)] of (doc_id, text) rows with different ids."""
+    groups = defaultdict(list)
+    for i, text in rows:
+        groups["".join(split_words(text))].append((-len(text or ""), i is None, i))
+    return [(own[2], min(g)[2], len(g), own == min(g)) for g in groups.values() for own in g]
+
+
+def token_groups(tokens_a, tokens_b):
+    """Groups as text and linked id pairs of two lists of (id, bytes), by walking over every byte."""
+    ends = [{}, {}]
+    for side, tokens in enumerate((tokens_a, tokens_b)):
+        at = 0
+        for n, (_, own) in enumerate(tokens, 1):
+            at += len(own)
+            ends[side][at] = n
+    groups, links, a, b = [], [], 0, 0
+    for at in range(1, max(ends[0], default=0) + 1):
+        if at in ends[0] and at in ends[1]:
+            to_a, to_b = ends[0][at], ends[1][at]
+            groups.append("|".join(",".join(str(i) for i, _ in own) for own in (tokens_a[a:to_a], tokens_b[b:to_b])))
+            links.append((tokens_a[to_a - 1][0], tokens_b[to_b - 1][0]))
+            a, b = to_a, to_b
+    return ";".join(groups), links
+
+
+def lloyd(vectors, starts, rounds=10):
+    """({vec_id: (cluster, distance)}, centroids) in plain Python numbers."""
+    def nearest(v):
+        return min((sum((x - y) ** 2 for x, y in zip(v, c, strict=True)), n) for n, c in enumerate(centroids))
+
+    centroids = [list(c) for c in starts]
+    for _ in range(rounds):
+        held = defaultdict(list)
+        for v in vectors.values():
+            held[nearest(v)[1]].append(v)
+        for n, own in held.items():
+            centroids[n] = [sum(x) // len(own) for x in zip(*own, strict=True)]
+    return {i: nearest(v)[::-1] for i, v in vectors.items()}, centroids
