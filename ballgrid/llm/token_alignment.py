@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,8 +27,8 @@ from ballgrid.llm.texts import cut_texts, values
 
 #: How byte-level tokenizers split a text before they merge bytes.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Windows whose alignment a process remembers.
-REMEMBERED = 1 << 16
+#: Windows whose alignment a process remembers at a time, and their most tokens on one side.
+REMEMBERED, SHORT = 1 << 17, 32
 
 
 def tokenizer_files() -> tuple[str, str]:
@@ -58,20 +59,21 @@ class Vocabulary:
     """Bytes, lengths and space marks by token id."""
 
     def __init__(self, tokens: dict[int, bytes]):
-        self.tokens = tokens
-        self.lengths = np.zeros(max(tokens) + 1, np.int64)
-        self.marked = np.zeros(max(tokens) + 1, bool)
-        for own, token in tokens.items():
-            self.lengths[own], self.marked[own] = len(token), token.startswith(b" ")
+        self.tokens = [tokens.get(own, b"") for own in range(max(tokens) + 1)]
+        self.sizes = [len(token) for token in self.tokens]
+        self.lengths = np.array(self.sizes)
+        self.marked = np.array([token.startswith(b" ") for token in self.tokens])
 
-    def spells(self, ids: list[int], text: bytes) -> bool:
-        return b"".join([self.tokens.get(i, b"") for i in ids]) == text
-
-    def marks(self, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def marks(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the tokens after the first that are marked by a space, and the bytes before them."""
-        own = np.array(ids)
-        places = np.flatnonzero(self.marked[own[1:]]) + 1
-        return places, np.cumsum(self.lengths[own])[places - 1]
+        places = np.flatnonzero(self.marked[ids[1:]]) + 1
+        return places, np.cumsum(self.lengths[ids])[places - 1]
+
+
+def cut(ids: np.ndarray, places: np.ndarray) -> list[bytes]:
+    """The ids between one place and the next, packed in four bytes each."""
+    packed, ends = ids.tobytes(), (places * 4).tolist()
+    return [packed[start:end] for start, end in zip([0, *ends], [*ends, len(packed)], strict=True)]
 
 
 class Aligner:
@@ -79,50 +81,62 @@ class Aligner:
 
     def __init__(self, byte_file: str, piece_file: str):
         self.pieces = SentencePieceProcessor(model_file=piece_file)
-        self.a, self.b = Vocabulary(byte_tokens(byte_file)), Vocabulary(piece_tokens(self.pieces))
-        self.bytes = tiktoken.Encoding("bytes", pat_str=PARTS, mergeable_ranks={token: i for i, token in self.a.tokens.items()}, special_tokens={})
+        tokens_a, tokens_b = byte_tokens(byte_file), piece_tokens(self.pieces)
+        self.a, self.b = Vocabulary(tokens_a), Vocabulary(tokens_b)
+        self.bytes = tiktoken.Encoding("bytes", pat_str=PARTS, mergeable_ranks={token: i for i, token in tokens_a.items()}, special_tokens={})
         ids_a, ids_b = {}, {}
-        for ids, own in ((ids_a, self.a), (ids_b, self.b)):
-            for i, token in own.tokens.items():
+        for ids, tokens in ((ids_a, tokens_a), (ids_b, tokens_b)):
+            for i, token in tokens.items():
                 ids.setdefault(token, []).append(i)
-        endings = {(i, j) for i, t in self.a.tokens.items() for n in range(len(t)) for j in ids_b.get(t[n:], ())}
-        endings |= {(i, j) for j, t in self.b.tokens.items() for n in range(1, len(t)) for i in ids_a.get(t[n:], ())}
+        endings = {(i, j) for i, t in tokens_a.items() for n in range(len(t)) for j in ids_b.get(t[n:], ())}
+        endings |= {(i, j) for j, t in tokens_b.items() for n in range(1, len(t)) for i in ids_a.get(t[n:], ())}
         #: Every pair of ids that can be linked; a link is told by its place here.
         self.pairs = sorted(endings)
-        self.places = {pair: n for n, pair in enumerate(self.pairs)}
-        self.window = lru_cache(REMEMBERED)(self.align_window)
-
-    def align_window(self, ids_a: tuple[int, ...], ids_b: tuple[int, ...]) -> tuple[str, list[int]]:
-        """Groups of one window as text, and the links that end them."""
-        groups, links, at_a, at_b, j, end_a, end_b = [], [], 0, 0, 0, 0, 0
-        for i, one in enumerate(ids_a, 1):
-            end_a += len(self.a.tokens[one])
-            while end_b < end_a:
-                end_b += len(self.b.tokens[ids_b[j]])
+        self.places = {pair: n.to_bytes(4, "little") for n, pair in enumerate(self.pairs)}
+        self.seen: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+
+    def align_window(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
+        """Groups of one window as text, each with a semicolon after it, and the packed links that end them."""
+        ids_a, ids_b = (memoryview(side).cast("I").tolist() for side in window)
+        sizes_a, sizes_b = [self.a.sizes[i] for i in ids_a], [self.b.sizes[i] for i in ids_b]
+        if sizes_a == sizes_b:  # every token is a group
+            pairs = list(zip(ids_a, ids_b, strict=True))
+            return "".join(["%d|%d;" % pair for pair in pairs]), b"".join([self.places[pair] for pair in pairs])
+        groups, links, at_a, at_b, ahead, j = "", b"", 0, 0, 0, 0  # bytes that side b is ahead
+        for i, size in enumerate(sizes_a, 1):
+            ahead -= size
+            while ahead < 0:
+                ahead += sizes_b[j]
                 j += 1
-            if end_a == end_b:
-                groups.append(",".join(map(str, ids_a[at_a:i])) + "|" + ",".join(map(str, ids_b[at_b:j])))
-                links.append(self.places[one, ids_b[j - 1]])
+            if not ahead:
+                groups += ",".join(map(str, ids_a[at_a:i])) + "|" + ",".join(map(str, ids_b[at_b:j])) + ";"
+                links += self.places[ids_a[i - 1], ids_b[j - 1]]
                 at_a, at_b = i, j
-        return ";".join(groups), links
-
-    def align(self, text: str) -> tuple[int, int, str, list[int]]:
-        """Number of tokens on both sides, groups as text, and links; nothing if a side doesn't spell the text."""
-        spelled = b" " + text.encode()
-        if not text:
-            return 0, 0, "", []
-        a, b = self.bytes.encode_ordinary(" " + text), self.pieces.encode(text, num_threads=1)
-        if not (self.a.spells(a, spelled) and self.b.spells(b, spelled)):
-            return 0, 0, "", []
+        return groups, links
+
+    def align_windows(self, windows: Iterable[tuple[bytes, bytes]]) -> Iterator[tuple[str, bytes]]:
+        """``align_window`` for each; the short ones are remembered."""
+        seen = self.seen
+        for window in windows:
+            found = seen.get(window)
+            if found is None:
+                found = self.align_window(window)
+                if len(window[0]) <= 4 * SHORT and len(window[1]) <= 4 * SHORT:
+                    if len(seen) == REMEMBERED:
+                        seen.clear()
+                    seen[window] = found
+            yield found
+
+    def align(self, text: str) -> tuple[int, int, str, bytes]:
+        """Number of tokens on both sides, groups as text, and packed links; nothing if the pieces don't spell the text, as bytes always do."""
+        ids = self.pieces.encode(text, num_threads=1)
+        if not text or b"".join(map(self.b.tokens.__getitem__, ids)) != b" " + text.encode():
+            return 0, 0, "", b""
+        a, b = self.bytes.encode_to_numpy(" " + text), np.fromiter(ids, np.uint32, len(ids))
         (places_a, before_a), (places_b, before_b) = self.a.marks(a), self.b.marks(b)
         _, in_a, in_b = np.intersect1d(before_a, before_b, assume_unique=True, return_indices=True)
-        groups, links, from_a, from_b = [], [], 0, 0
-        for to_a, to_b in zip([*places_a[in_a].tolist(), len(a)], [*places_b[in_b].tolist(), len(b)], strict=True):
-            own, linked = self.window(tuple(a[from_a:to_a]), tuple(b[from_b:to_b]))
-            groups.append(own)
-            links += linked
-            from_a, from_b = to_a, to_b
-        return len(a), len(b), ";".join(groups), links
+        groups, links = zip(*self.align_windows(zip(cut(a, places_a[in_a]), cut(b, places_b[in_b]), strict=True)), strict=True)
+        return len(a), len(b), "".join(groups)[:-1], b"".join(links)
 
 
 @lru_cache(maxsize=1)
@@ -151,7 +165,7 @@ def alignment(text: Column, byte_file: str, piece_file: str) -> Column:
             counts_a.append(n_a)
             counts_b.append(n_b)
             groups.append(own)
-            links.append(np.array(linked, np.int32))
+            links.append(np.frombuffer(linked, np.int32))
         ends = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
         lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*links, np.empty(0, np.int32)]), pa.int32()))
         return pa.StructArray.from_arrays([pa.array(counts_a, pa.int64()), pa.array(counts_b, pa.int64()), pa.array(groups, pa.string()), lists], ["n_a", "n_b", "groups", "links"])
