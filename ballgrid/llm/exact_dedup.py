@@ -75,7 +75,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     names = cut_lineage(alike.select("name").distinct())
     alone = sketches.join(names, "name", "left_anti").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
 
-    content = likely(docs.select("doc_id", name, "text"), names).join(names, "name", "left_semi")  # only these texts are shuffled
+    content = likely(docs.select("doc_id", name, "text"), names).join(names, "name")  # only these texts are shuffled
     read = content.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), F.sha2(own, 256).alias("hash"))
     rows = cut_lineage(read).withColumn("row", F.monotonically_increasing_id())  # the same at every reading of the checkpoint
     order = F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", "row")
