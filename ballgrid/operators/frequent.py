@@ -110,6 +110,29 @@ def reservoir_sample(
     return last.select("feed_id", "slot", "w.pos", "w.t", "w.item")
 
 
+def add_counts(counts: DataFrame, rows: DataFrame, constants: DataFrame) -> DataFrame:
+    """Item counts after more occurrences."""
+    return counts.unionByName(item_counts(rows)).groupBy("feed_id", "item").agg(F.sum("freq").alias("freq"))
+
+
+def add_to_reservoir(sample: DataFrame, rows: DataFrame, constants: DataFrame) -> DataFrame:
+    """The reservoir after more occurrences: each slot keeps its last write."""
+    writes = sample.unionByName(reservoir_sample(rows, constants))
+    last = writes.groupBy("feed_id", "slot").agg(F.max_by(F.struct("pos", "t", "item"), "t").alias("w"))
+    return last.select("feed_id", "slot", "w.pos", "w.t", "w.item")
+
+
+def add_to_sticky(table: DataFrame, rows: DataFrame, constants: DataFrame) -> DataFrame:
+    """The sticky table after more occurrences, all later in ``t`` than those it has counted.
+
+    An item in the table counts all of them; another one counts from its first
+    successful draw on.
+    """
+    admitted = _admitted(rows, constants).withColumn("est_freq", F.lit(0).cast("long"))
+    known = table.unionByName(admitted).groupBy("feed_id", "item").agg(F.min("first_t").alias("first_t"), F.sum("est_freq").alias("est_freq"))
+    return known.unionByName(_counted_from(rows, known)).groupBy("feed_id", "item").agg(F.sum("est_freq").alias("est_freq"), F.min("first_t").alias("first_t"))
+
+
 def fresh_salt(constants: DataFrame, seed: int | None = None) -> DataFrame:
     """``constants`` with another salt for every feed: random, or fixed by ``seed``."""
     base = random.SystemRandom().getrandbits(62) if seed is None else seed
@@ -140,22 +163,26 @@ def sticky_counts(first: DataFrame, constants: DataFrame, draw_col: str | None =
     table of about r rows per feed; the count joins it back to the occurrences.
     ``draw_col`` may name a column of ``first`` holding other uniform draws.
     """
-    c = constants.select("feed_id", "rate", "draw_salt")
-    withc = first.join(c, "feed_id", "inner")
+    return _counted_from(first, _admitted(first, constants, draw_col)).select("feed_id", "item", "est_freq", "first_t")
+
+
+def _admitted(rows: DataFrame, constants: DataFrame, draw_col: str | None = None) -> DataFrame:
+    """Items with a successful draw, and the ``t`` of the first."""
+    drawn = rows.join(constants.select("feed_id", "rate", "draw_salt"), "feed_id", "inner")
     u = F.col(draw_col) if draw_col else draw(F.col("draw_salt"), "sticky", F.col("t"))
-    admitted = (
-        withc.where(u <= F.col("rate"))
-        .groupBy("feed_id", "item")
-        .agg(F.min("t").alias("first_t"))
-    )
-    counted = (
-        first.select("feed_id", "item", "t")
-        .join(admitted, ["feed_id", "item"], "inner")
-        .where(F.col("t") >= F.col("first_t"))
-        .groupBy("feed_id", "item", "first_t")
-        .agg(F.count(F.lit(1)).alias("est_freq"))
-    )
-    return counted.select("feed_id", "item", "est_freq", "first_t")
+    return drawn.where(u <= F.col("rate")).groupBy("feed_id", "item").agg(F.min("t").alias("first_t"))
+
+
+def _counted_from(rows: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Occurrences of each admitted item from its ``first_t`` on.
+
+    Of n draws at rate r / n about r succeed, so the admitted items are few
+    whatever n is. They go to the occurrences, and an item that makes up much
+    of a feed is counted where its rows are.
+    """
+    starts = F.broadcast(admitted.select("feed_id", "item", "first_t"))
+    later = rows.select("feed_id", "item", "t").join(starts, ["feed_id", "item"], "inner").where(F.col("t") >= F.col("first_t"))
+    return later.groupBy("feed_id", "item", "first_t").agg(F.count(F.lit(1)).alias("est_freq"))
 
 
 def sticky_frequent_items(sticky: DataFrame, constants: DataFrame) -> DataFrame:
@@ -167,41 +194,30 @@ def sticky_frequent_items(sticky: DataFrame, constants: DataFrame) -> DataFrame:
 
 
 def frequent_items_report(first: DataFrame, constants: DataFrame) -> DataFrame:
-    """The three methods' reported items side by side.
+    """The three methods' reported items side by side, from the first n occurrences."""
+    return summaries_report(item_counts(first), reservoir_sample(first, constants), sticky_counts(first, constants), constants)
+
+
+def summaries_report(counts: DataFrame, sample: DataFrame, sticky: DataFrame, constants: DataFrame) -> DataFrame:
+    """The three methods' reported items side by side, from their summaries.
 
     One row per (feed_id, method, item) with its rank within the method,
     is_true (the item is an exact frequent item), structure_size (distinct
     items counted, m, or the sticky table size) and num_reported.
     """
-    counts = item_counts(first)
-    exact = frequent_items(counts, constants)
-    sample = reservoir_sample(first, constants)
-    sticky = sticky_counts(first, constants)
-    sizes_exact = counts.groupBy("feed_id").agg(F.count(F.lit(1)).alias("structure_size"))
-    sizes_sticky = sticky.groupBy("feed_id").agg(F.count(F.lit(1)).alias("structure_size"))
-    sizes_res = constants.select("feed_id", F.col("m").alias("structure_size"))
-    parts = [
-        exact.select("feed_id", F.lit(EXACT).alias("method"), "item").join(sizes_exact, "feed_id"),
-        reservoir_frequent_items(sample)
-        .select("feed_id", F.lit(RESERVOIR).alias("method"), "item")
-        .join(sizes_res, "feed_id"),
-        sticky_frequent_items(sticky, constants)
-        .select("feed_id", F.lit(STICKY).alias("method"), "item")
-        .join(sizes_sticky, "feed_id"),
-    ]
-    reported = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    truth = exact.select("feed_id", "item", F.lit(True).alias("is_true"))
-    flagged = reported.join(truth, ["feed_id", "item"], "left").withColumn(
-        "is_true", F.coalesce("is_true", F.lit(False))
-    )
-    ranked = _ranked(flagged, ["feed_id", "method"])
-    num = Window.partitionBy("feed_id", "method")
-    return ranked.withColumn("num_reported", F.count(F.lit(1)).over(num)).select(
-        "feed_id",
-        "method",
-        "rank",
-        "item",
-        "is_true",
-        F.col("structure_size").cast("long").alias("structure_size"),
-        F.col("num_reported").cast("long").alias("num_reported"),
-    )
+    known = constants.select("feed_id", "m", "exact_threshold", "sticky_threshold")
+    exact = counts.join(known, "feed_id").where(F.col("freq") >= F.col("exact_threshold")).select("feed_id", "item")
+    tracked = sticky.join(known, "feed_id").where(F.col("est_freq") >= F.col("sticky_threshold")).select("feed_id", "item")
+    reported = None
+    for method, items, sizes in (
+        (EXACT, exact, counts.groupBy("feed_id").agg(F.count(F.lit(1)).alias("structure_size"))),
+        (RESERVOIR, sample.select("feed_id", "item").distinct(), known.select("feed_id", F.col("m").alias("structure_size"))),
+        (STICKY, tracked, sticky.groupBy("feed_id").agg(F.count(F.lit(1)).alias("structure_size"))),
+    ):
+        part = items.withColumn("method", F.lit(method)).join(sizes, "feed_id")
+        reported = part if reported is None else reported.unionByName(part)
+    # The exact items are among the reported ones, so the flag needs no further join.
+    true = F.max(F.col("method") == EXACT).over(Window.partitionBy("feed_id", "item"))
+    num = F.count(F.lit(1)).over(Window.partitionBy("feed_id", "method"))
+    ranked = _ranked(reported.withColumn("is_true", true), ["feed_id", "method"]).withColumn("num_reported", num)
+    return ranked.select("feed_id", "method", "rank", "item", "is_true", F.col("structure_size").cast("long").alias("structure_size"), "num_reported")

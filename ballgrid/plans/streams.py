@@ -17,6 +17,7 @@ from ballgrid.sources import items as src
 from ballgrid.sources.tables import read_table
 from ballgrid.streaming.items import ingest_item_stream, item_log_stream
 from ballgrid.streaming.lines import ingest_point_stream, point_line_stream, read_points
+from ballgrid.streaming.summaries import ItemSummaries
 
 
 def table_glob(base_dir: str, name: str) -> str:
@@ -44,39 +45,32 @@ def item_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_item_stream_ingest(spark, _stream(spark, base_dir), scratch_path(spark, "ingest"))
 
 
-def _first_n_streamed(spark: SparkSession, base_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
-    lengths = _lengths(spark, base_dir)
-    n_by_feed = {r["feed_id"]: r["n"] for r in lengths.collect()}
-    out_dir = scratch_path(spark, label)
-    done = ingest_item_stream(spark, _stream(spark, base_dir), out_dir, n_by_feed)
-    src.first_n(src.with_positions(done.occurrences(spark)), lengths).write.parquet(f"{out_dir}/first_n")
-    return spark.read.parquet(f"{out_dir}/first_n"), lengths
+def _summaries(spark: SparkSession, base_dir: str, label: str, *wanted: str, keep_rows: bool = False) -> ItemSummaries:
+    """The log read as a stream into the wanted summaries."""
+    constants = frequent.feed_constants(read_table(spark, base_dir, "feeds"), _lengths(spark, base_dir))
+    summaries = ItemSummaries(spark, scratch_path(spark, label), constants, wanted, keep_rows)
+    summaries.run(_stream(spark, base_dir))
+    return summaries
 
 
 def first_n_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each feed's first n occurrences, read from the log as a stream."""
-    first, _ = _first_n_streamed(spark, base_dir, "first-n")
-    return first.select("feed_id", "pos", "t", "item")
+    """Each feed's first n occurrences, read from the log as a stream and written once each."""
+    return _summaries(spark, base_dir, "first-n", keep_rows=True).first_rows()
 
 
 def item_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact item counts per feed over the streamed first n occurrences."""
-    first, _ = _first_n_streamed(spark, base_dir, "counts")
-    return frequent.item_counts(first)
+    """Exact item counts per feed, kept up to date over the log read as a stream."""
+    return _summaries(spark, base_dir, "counts", "counts").result("counts")
 
 
 def reservoir_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reservoir per feed over the streamed first n occurrences, draws keyed by t."""
-    first, lengths = _first_n_streamed(spark, base_dir, "reservoir")
-    constants = frequent.feed_constants(read_table(spark, base_dir, "feeds"), lengths)
-    return frequent.reservoir_sample(first, constants)
+    """Reservoir per feed, kept up to date over the log read as a stream; draws keyed by t."""
+    return _summaries(spark, base_dir, "reservoir", "reservoir").result("reservoir")
 
 
 def sticky_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sticky-sampling table per feed over the streamed first n occurrences."""
-    first, lengths = _first_n_streamed(spark, base_dir, "sticky")
-    constants = frequent.feed_constants(read_table(spark, base_dir, "feeds"), lengths)
-    return frequent.sticky_counts(first, constants)
+    """Sticky-sampling table per feed, kept up to date over the log read as a stream."""
+    return _summaries(spark, base_dir, "sticky", "sticky").result("sticky")
 
 
 def run_frequent_items_job(
@@ -84,17 +78,17 @@ def run_frequent_items_job(
 ) -> DataFrame:
     """Read the stream once, stop at n per feed, and write the three methods' report.
 
-    Parameters are validated before the stream starts; the report goes to
-    ``<out_dir>/report`` and is returned as read back.
+    Parameters are validated before the stream starts; the report is written
+    below ``out_dir`` and returned as read back.
     """
     n_by_feed = {r["feed_id"]: r["n"] for r in lengths.collect()}
     for f in feeds.collect():
         check_feed(f["phi"], f["epsilon"], f["delta"], n_by_feed.get(f["feed_id"], 1))
-    done = ingest_item_stream(spark, stream, f"{out_dir}/stream", n_by_feed)
-    first = src.first_n(src.with_positions(done.occurrences(spark)), lengths)
     constants = frequent.feed_constants(feeds, lengths)
-    frequent.frequent_items_report(first, constants).write.mode("overwrite").parquet(f"{out_dir}/report")
-    return spark.read.parquet(f"{out_dir}/report")
+    summaries = ItemSummaries(spark, out_dir, constants)
+    summaries.run(stream)
+    report = frequent.summaries_report(*(summaries.result(name) for name in ("counts", "reservoir", "sticky")), constants)
+    return summaries.written("report", report)
 
 
 def frequent_items_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,29 +1,18 @@
 """The item log read as a stream.
 
 One Structured Streaming query reads the log once. Redelivered positions are
-dropped by a stateful de-duplication on (feed_id, pos), so a copy arriving in
-any later micro-batch adds nothing, and each micro-batch writes its new
-occurrences to ``occurrences/batch-<id>`` of the output folder. A replayed
-batch after a restart overwrites its own folder, so each occurrence is
-written exactly once; rows with a null feed_id, pos or item go to
-``quarantine`` the same way. The query state and source offsets live in the
-checkpoint folder, so a stopped job resumes where it left off.
-
-Positions decide the stream order, not arrival, and start at 1. A feed's first
-n occurrences are certain early only if they are exactly the positions 1 to n:
-once all of these are staged, the feed is cut at n and later rows past it are
-ignored. Once every feed is cut the query is stopped. A feed with missing
-positions is read to the end of the available input. The summaries (exact
-counts, reservoir and sticky table) are then computed from the staged
-occurrences by the batch operators, which depend only on positions, so the
-result is the same for any micro-batch split, arrival order, redelivery or
-restart.
+dropped by a stateful de-duplication, so a copy arriving in any later
+micro-batch adds nothing, and each micro-batch writes its new occurrences to
+``occurrences/batch-<id>`` of the output folder. A replayed batch after a
+restart overwrites its own folder, so each occurrence is written exactly once;
+rows with a null feed_id, pos or item go to ``quarantine`` the same way. The
+query state and source offsets live in the checkpoint folder, so a stopped job
+resumes where it left off.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +56,6 @@ class StreamIngest:
     """Outcome of :func:`ingest_item_stream`."""
 
     out_dir: str
-    cuts: dict[int, int] = field(default_factory=dict)
 
     def occurrences(self, spark: SparkSession) -> DataFrame:
         return _read_staged(spark, f"{self.out_dir}/occurrences")
@@ -80,102 +68,18 @@ def _read_staged(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ITEM_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def _leading(staged: DataFrame, lengths: dict[int, int]) -> Counter[int]:
-    """Per feed, how many of its positions 1 to n are staged; each is staged once."""
-    wanted = staged.sparkSession.createDataFrame(list(lengths.items()), "feed_id long, n long")
-    rows = staged.join(F.broadcast(wanted), "feed_id").where(F.col("pos").between(1, F.col("n"))).groupBy("feed_id").count()
-    return Counter({r["feed_id"]: r["count"] for r in rows.collect()})
-
-
-def _staged_batches(spark: SparkSession, out_dir: str) -> set[int]:
-    """Ids of the micro-batches whose output is already staged."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/occurrences")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return set()
-    ids = set()
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch-"):
-            ids.add(int(name[len("batch-"):]))
-    return ids
-
-
-def ingest_item_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    out_dir: str,
-    lengths: dict[int, int] | None = None,
-    stop_when_cut: bool = True,
-    timeout_sec: float | None = None,
-) -> StreamIngest:
-    """Run the de-duplicating ingest of an item-log stream into ``out_dir``.
-
-    ``lengths`` maps feed_id to n; when given, only those feeds are kept,
-    positions past a feed's final cut are ignored, and (with
-    ``stop_when_cut``) the query stops once every feed is cut. Otherwise the
-    query runs until the available input is consumed.
-    """
-    if lengths:
-        for n in lengths.values():
-            if n < 1:
-                raise ValueError(f"n must be at least 1, got {n}")
-    staged_ids = _staged_batches(spark, out_dir)
-    leading = _leading(_read_staged(spark, f"{out_dir}/occurrences"), lengths) if lengths and staged_ids else Counter()
-    cuts: dict[int, int] = {}
-
-    def all_cut() -> bool:
-        if not lengths:
-            return False
-        cuts.update({feed: n for feed, n in lengths.items() if leading[feed] == n})
-        return stop_when_cut and len(cuts) == len(lengths)
-
-    done = {"stop": all_cut()}
-
+def ingest_item_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> StreamIngest:
+    """Write the available input of an item-log stream into ``out_dir``, each occurrence and each different invalid row once."""
     valid = F.col("feed_id").isNotNull() & F.col("pos").isNotNull() & F.col("item").isNotNull()
-    tagged = stream.withColumn("__ok", valid)
-    good = tagged.where("__ok").dropDuplicates(["feed_id", "pos"])
-    bad = tagged.where(~F.col("__ok"))
-    both = good.unionByName(bad)
+    odd = F.when(~valid, F.xxhash64("feed_id", "pos", "item", "received_at"))
+    once = stream.withColumn("__odd", odd).dropDuplicates(["feed_id", "pos", "__odd"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rejected = batch.where(~F.col("__ok")).drop("__ok")
-        rows = batch.where("__ok").drop("__ok")
-        if lengths:
-            feeds = spark.createDataFrame([(k,) for k in lengths], "feed_id long")
-            rows = rows.join(F.broadcast(feeds), "feed_id", "left_semi")
-            if cuts:
-                cut_df = spark.createDataFrame(list(cuts.items()), "feed_id long, cut long")
-                rows = rows.join(F.broadcast(cut_df), "feed_id", "left").where(
-                    F.col("cut").isNull() | (F.col("pos") <= F.col("cut"))
-                ).drop("cut")
-        rows.write.mode("overwrite").parquet(f"{out_dir}/occurrences/batch-{batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch-{batch_id}")
+        for name, rows in (("occurrences", batch.where("__odd is null")), ("quarantine", batch.where("__odd is not null"))):
+            rows.drop("__odd").write.mode("overwrite").parquet(f"{out_dir}/{name}/batch-{batch_id}")
         batch.unpersist()
-        if lengths:
-            # A batch replayed after a restart replaced its own earlier output, so everything is counted again.
-            replayed = batch_id in staged_ids
-            counted = _leading(_read_staged(spark, f"{out_dir}/occurrences" + ("" if replayed else f"/batch-{batch_id}")), lengths)
-            if replayed:
-                leading.clear()
-            leading.update(counted)
-            done["stop"] = all_cut()
-        staged_ids.add(batch_id)
-
-    if not done["stop"]:
-        query = (
-            both.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", f"{out_dir}/_checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        while query.isActive:
-            if done["stop"]:
-                query.stop()
-                break
-            query.awaitTermination(0.2 if timeout_sec is None else min(0.2, timeout_sec))
-        if query.exception() is not None:
-            raise query.exception()
-    return StreamIngest(out_dir, cuts)
+
+    query = once.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return StreamIngest(out_dir)

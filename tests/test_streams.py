@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -15,6 +16,7 @@ from ballgrid.sources import lines as point_src
 from ballgrid.sources.tables import read_table
 from ballgrid.streaming.items import ingest_item_stream, item_log_stream, socket_item_stream
 from ballgrid.streaming.lines import ingest_point_stream, point_line_stream, read_points, read_rejects
+from ballgrid.streaming.summaries import ROWS, ItemSummaries
 
 
 @pytest.fixture(scope="module")
@@ -34,24 +36,70 @@ def _split(spark, df, folder, parts):
     return total
 
 
-def _first(spark, occ, base):
-    lengths = src.stream_lengths(src.occurrences(read_table(spark, base, "item_stream")).join(
-        read_table(spark, base, "feeds").select("feed_id"), "feed_id", "left_semi"))
-    return src.first_n(src.with_positions(occ), lengths), lengths
+def _constants(spark, base):
+    log, feeds = read_table(spark, base, "item_stream"), read_table(spark, base, "feeds")
+    lengths = src.stream_lengths(src.occurrences(log).join(feeds.select("feed_id"), "feed_id", "left_semi"))
+    return frequent.feed_constants(feeds, lengths)
 
 
-@pytest.mark.parametrize("parts", [1, 4])
-def test_split_stream_equals_batch(spark, base, scratch, parts):
+@pytest.mark.parametrize("order", ["as it arrives", "mixed"])
+def test_summaries_of_a_split_and_restarted_stream_equal_the_batch(spark, base, scratch, order):
     log = read_table(spark, base, "item_stream")
-    _split(spark, log, f"{scratch}/in", parts)
-    stream = item_log_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
-    lengths_df = src.stream_lengths(src.occurrences(log).join(read_table(spark, base, "feeds").select("feed_id"), "feed_id", "left_semi"))
-    n_by_feed = {r.feed_id: r.n for r in lengths_df.collect()}
-    done = ingest_item_stream(spark, stream, f"{scratch}/out", n_by_feed)
-    first = src.first_n(src.with_positions(done.occurrences(spark)), lengths_df)
-    oracle.assert_same(first.select("feed_id", "pos", "t", "item"), base, sql.load("first_n"))
-    constants = frequent.feed_constants(read_table(spark, base, "feeds"), lengths_df)
-    oracle.assert_same(frequent.frequent_items_report(first, constants), base, sql.load("frequent_items_report"))
+    _split(spark, log.orderBy(F.xxhash64("pos", "item")) if order == "mixed" else log, f"{scratch}/all", 5)
+    constants = _constants(spark, base)
+    os.makedirs(f"{scratch}/in")
+    for part in sorted(os.listdir(f"{scratch}/all")):
+        shutil.copytree(f"{scratch}/all/{part}", f"{scratch}/in/{part}")
+        if part[-1] in "15":  # two files, then a restart with the rest
+            summaries = ItemSummaries(spark, f"{scratch}/out", constants, keep_rows=True)
+            summaries.run(item_log_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1))
+            summaries.result("sticky").count()  # results between runs leave the state as it is
+    oracle.assert_same(summaries.first_rows(), base, sql.load("first_n"))
+    oracle.assert_same(summaries.result("counts"), base, sql.load("item_counts"))
+    oracle.assert_same(summaries.result("reservoir"), base, sql.load("reservoir_sample"))
+    oracle.assert_same(summaries.result("sticky"), base, sql.load("sticky_counts"))
+
+
+def _feed(spark, scratch, *files):
+    """Stream of made-up files of one feed, given by their positions."""
+    for part, positions in enumerate(files):
+        rows = [(7, pos, f"item {pos % 4}", None) for pos in positions]
+        spark.createDataFrame(rows, "feed_id long, pos long, item string, received_at timestamp_ntz").coalesce(1).write.parquet(f"{scratch}/in/part-{part}")
+        time.sleep(0.01)  # files are read by age
+    return item_log_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
+
+
+def _feed_constants(spark, n):
+    feeds = spark.createDataFrame([(7, 0.2, 0.1, 0.1, 5)], "feed_id long, phi double, epsilon double, delta double, draw_salt long")
+    return frequent.feed_constants(feeds, spark.createDataFrame([(7, n)], "feed_id long, n long"))
+
+
+def test_only_rows_behind_a_gap_wait(spark, scratch):
+    stream = _feed(spark, scratch, [1, 2, 3, 5, 6], [2, 6, 7], [4, 4, 8, 10, 12], [11])
+    summaries = ItemSummaries(spark, f"{scratch}/out", _feed_constants(spark, 10), keep_rows=True)
+    settled, waiting = [], []
+    add = summaries.add_batch
+
+    def watched(batch, batch_id):
+        add(batch, batch_id)
+        state = summaries.states.before()
+        settled.append(summaries.settled(state)[7])
+        waiting.append(summaries.read(state, "rows", ROWS).where("not settled").count())
+
+    summaries.add_batch = watched
+    summaries.run(stream)
+    assert settled == [3, 3, 8, 8] and waiting == [2, 3, 2, 2]  # position 9 never comes, so 10 and 11 are the last of ten
+    rows = sorted((r.t, r.pos) for r in summaries.first_rows().collect())
+    assert rows == list(enumerate([1, 2, 3, 4, 5, 6, 7, 8, 10, 11], 1))
+    assert summaries.result("reservoir").count() == 5
+
+
+def test_stream_stops_once_the_first_rows_are_complete(spark, scratch):
+    stream = _feed(spark, scratch, range(11, 21), range(1, 11), [21], [22])
+    summaries = ItemSummaries(spark, f"{scratch}/out", _feed_constants(spark, 10), ["counts"])
+    summaries.run(stream)
+    assert max(summaries.states.finished) == 1
+    assert sum(r.freq for r in summaries.result("counts").collect()) == 10
 
 
 def test_restart_resumes_without_loss_or_repeats(spark, base, scratch):
@@ -95,18 +143,6 @@ def test_batch_numbering_follows_arrival_order(spark):
     assert [r.item for r in got] == order
 
 
-def test_positions_that_arrive_later_still_come_first(spark, scratch):
-    # Made-up feed: positions 11 to 20 arrive in the first file, 1 to 10 in the second.
-    for part, positions in enumerate((range(11, 21), range(1, 11))):
-        rows = [(7, pos, f"item {pos}") for pos in positions]
-        log = spark.createDataFrame(rows, "feed_id long, pos long, item string").withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        log.coalesce(1).write.parquet(f"{scratch}/in/part-{part}")
-    stream = item_log_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
-    done = ingest_item_stream(spark, stream, f"{scratch}/out", {7: 10})
-    assert done.cuts == {7: 10}
-    assert {r.pos for r in done.occurrences(spark).collect()} >= set(range(1, 11))
-
-
 def test_tables_stored_as_one_file_or_as_a_folder_are_read_alike(spark, base, scratch):
     for name in ("item_stream", "point_lines"):
         read_table(spark, base, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
