@@ -44,6 +44,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def small_batches(df: DataFrame, size: str = "16m") -> DataFrame:
+    """``cut_lineage`` for Python functions whose rows are large: they get batches of at most ``size``, or one row."""
+    settings, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = settings.get(name)
+    settings.set(name, size)
+    try:
+        return cut_lineage(df)
+    finally:
+        settings.set(name, before)
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Keep ``df`` for several branches of one job (memory, spilling to disk).
 

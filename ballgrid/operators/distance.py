@@ -14,22 +14,20 @@ points at one coordinate is then one row, not a quadratic number of pairs.
 For two-dimensional points, exact outliers are pruned with a grid: a point
 whose 3 x 3 block already holds more than M points cannot be an outlier, so
 only points of sparse cells are probed. Such a cell holds at most M points, so
-the work stays linear in the number of points however dense the data is.
+the work stays linear in the number of points however dense the data is. In
+more dimensions, ball counts go through the pivots of ``metric``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ballgrid.functions.expressions import euclid_array, euclid_xy
 from ballgrid.functions.storage import reuse
-from ballgrid.operators import grid
+from ballgrid.operators import grid, metric
 
 # Buckets are this much wider than D, so rounding can never put two points
 # that are exactly D apart two buckets away from each other.
@@ -127,156 +125,12 @@ def sites(points: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), arr
     return points.groupBy(*keys, *carry, *_coord_cols(arrays)).agg(F.count(F.lit(1)).alias("w"))
 
 
-# Rows per side of one block compared by the vectorised kernel; a block's
-# distance matrix is BLOCK_ROWS squared doubles.
-BLOCK_ROWS = 2048
-
-# Buckets holding fewer sites than this are compared pair by pair.
-BLOCK_MIN_SITES = 64
-
-
-def _block_kernel(keys: Sequence[str], cols: Sequence[str]):
-    """Per block: for each probe site, the weight of the build sites within d of it."""
-
-    def run(probe: pd.DataFrame, build: pd.DataFrame) -> pd.DataFrame:
-        if probe.empty or build.empty:
-            return probe.iloc[0:0][[*keys, *cols]].assign(part=pd.Series(dtype="int64"))
-        a = np.array(probe["coords"].tolist(), dtype=np.float64)
-        b = np.array(build["coords"].tolist(), dtype=np.float64)
-        width = min(a.shape[1], b.shape[1])
-        acc = np.zeros((a.shape[0], b.shape[0]))
-        for i in range(width):
-            diff = a[:, i][:, None] - b[:, i][None, :]
-            acc = acc + diff * diff
-        d = probe["d"].to_numpy(dtype=np.float64)[:, None]
-        within = np.sqrt(acc) <= d
-        part = within.astype(np.int64) @ build["n"].to_numpy(dtype=np.int64)
-        out = probe[[*keys, *cols]].reset_index(drop=True)
-        out["part"] = part
-        return out
-
-    return run
-
-
-def _blocked_site_balls(
-    probe_sites: DataFrame, all_sites: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str
-) -> DataFrame:
-    """Ball counts of probe sites over all coordinates, computed block by block.
-
-    Sites are bucketed on their first two coordinates as in the pair join.
-    Buckets with fewer than ``BLOCK_MIN_SITES`` sites are compared pair by
-    pair. Each crowded bucket's sites are cut into build chunks and the sites probing it
-    into probe chunks, both of at most ``BLOCK_ROWS`` rows, so a block fits
-    in one Python worker however dense a bucket is. The kernel compares a
-    probe chunk with a build chunk as one distance matrix, summing squared
-    differences in coordinate order as the Spark expression does, and emits
-    one partial count per probe site; the partials are then summed.
-    """
-    cols = _coord_cols(True)
-    group = [*keys, "__ti", "__tj", "__bc", "__pc"]
-    # Fresh column identities keep the two sides of this self-comparison apart.
-    all_sites = all_sites.select(*[F.col(c).alias(c) for c in all_sites.columns])
-    build = _with_bucket(all_sites.select(*keys, *cols, F.col("w").alias("n"), d), d).select(
-        *keys, *cols, "n", F.floor("__qx").alias("__ti"), F.floor("__qy").alias("__tj")
-    )
-    sizes = build.groupBy(*keys, "__ti", "__tj").agg(F.count(F.lit(1)).alias("__nb"))
-    extra = [c for c in dict.fromkeys([*carry, d])]
-    probe = _probe_side(_with_bucket(probe_sites.select(*keys, *extra, *cols), d)).withColumnsRenamed(
-        {"__bi": "__ti", "__bj": "__tj"}
-    )
-    probe = reuse(probe.join(sizes, [*keys, "__ti", "__tj"], "inner"))
-    # Buckets with few sites are compared pair by pair; only crowded ones are
-    # worth a vectorised block.
-    small = F.col("__nb") < F.lit(BLOCK_MIN_SITES)
-    pairs = probe.where(small).drop("__nb").join(
-        build.select(*keys, "__ti", "__tj", *[F.col(c).alias(f"b_{c}") for c in cols], F.col("n").alias("b_n")),
-        [*keys, "__ti", "__tj"],
-        "inner",
-    )
-    paired = (
-        pairs.where(_distance(True) <= F.col(d))
-        .groupBy(*keys, *cols)
-        .agg(F.sum("b_n").cast("long").alias("part"))
-    )
-    probe = probe.where(~small)
-    build = build.join(sizes.where(F.col("__nb") >= F.lit(BLOCK_MIN_SITES)), [*keys, "__ti", "__tj"], "left_semi")
-    probes_per_target = probe.groupBy(*keys, "__ti", "__tj").agg(F.count(F.lit(1)).alias("__np"))
-    chunks = sizes.join(probes_per_target, [*keys, "__ti", "__tj"], "inner").select(
-        *keys,
-        "__ti",
-        "__tj",
-        F.ceil(F.col("__nb") / F.lit(BLOCK_ROWS)).cast("int").alias("__kb"),
-        F.ceil(F.col("__np") / F.lit(BLOCK_ROWS)).cast("int").alias("__kp"),
-    )
-    site_hash = F.xxhash64(*[F.col(c) for c in keys], F.col("coords"))
-    probe = (
-        probe.drop("__nb")
-        .join(chunks, [*keys, "__ti", "__tj"], "inner")
-        .withColumn("__pc", F.pmod(site_hash, F.col("__kp").cast("long")).cast("int"))
-        .withColumn("__bc", F.explode(F.sequence(F.lit(0), F.col("__kb") - 1)))
-        .drop("__kb", "__kp")
-    )
-    build = (
-        build.join(chunks, [*keys, "__ti", "__tj"], "inner")
-        .withColumn("__bc", F.pmod(site_hash, F.col("__kb").cast("long")).cast("int"))
-        .withColumn("__pc", F.explode(F.sequence(F.lit(0), F.col("__kp") - 1)))
-        .drop("__kb", "__kp")
-    )
-    fields = {f.name: f for f in probe.schema.fields}
-    schema = T.StructType([fields[c] for c in [*keys, *cols]] + [T.StructField("part", T.LongType())])
-    parts = (
-        probe.groupBy(*group)
-        .cogroup(build.select(*group, *cols, "n").groupBy(*group))
-        .applyInPandas(_block_kernel(keys, cols), schema)
-    )
-    balls = parts.unionByName(paired).groupBy(*keys, *cols).agg(F.sum("part").cast("long").alias("ball_count"))
-    balls = balls.select(*[F.col(c).alias(c) for c in balls.columns])
-    return probe_sites.select(*keys, *extra, *cols).join(balls, [*keys, *cols], "inner")
-
-
 def site_ball_counts(
-    probe_sites: DataFrame,
-    all_sites: DataFrame,
-    keys: Sequence[str],
-    carry: Sequence[str] = (),
-    d: str = "d",
-    arrays: bool = False,
-) -> DataFrame:
-    """For each probe site, the number of points within ``d`` of it (itself included).
-
-    Over arrays, the work of the pair join is estimated first (the sum over
-    buckets of sites squared, times the dimension). When it reaches
-    ``PAIR_WORK_LIMIT``, buckets crowded with ``BLOCK_MIN_SITES`` sites or more
-    go to the blocked kernel; otherwise every bucket is compared pair by pair.
-    """
-    if arrays and _pair_work(all_sites, keys, d) >= PAIR_WORK_LIMIT:
-        return _blocked_site_balls(probe_sites, all_sites, keys, carry, d)
-    return _paired_site_balls(probe_sites, all_sites, keys, carry, d, arrays)
-
-
-# Estimated coordinate differences above which crowded buckets are blocked.
-PAIR_WORK_LIMIT = 1e7
-
-
-def _pair_work(sites_df: DataFrame, keys: Sequence[str], d: str) -> float:
-    buckets = _with_bucket(sites_df.select(*keys, "x", "y", "coords", d), d).groupBy(
-        *keys, F.floor("__qx"), F.floor("__qy")
-    ).agg(F.count(F.lit(1)).alias("__n"), F.max(F.size("coords")).alias("__dim"))
-    work = buckets.agg(F.sum(F.col("__n") * F.col("__n") * F.col("__dim"))).first()[0]
-    return float(work or 0)
-
-
-def _paired_site_balls(
-    probe_sites: DataFrame,
-    all_sites: DataFrame,
-    keys: Sequence[str],
-    carry: Sequence[str],
-    d: str,
-    arrays: bool,
+    probe_sites: DataFrame, all_sites: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), d: str = "d"
 ) -> DataFrame:
-    cols = _coord_cols(arrays)
-    pairs = close_pairs(probe_sites, all_sites.withColumnRenamed("w", "n"), keys, [*cols, "n"], d, arrays)
-    return pairs.groupBy(*keys, *carry, *cols).agg(F.sum("b_n").cast("long").alias("ball_count"))
+    """For each two-dimensional probe site, the number of points within ``d`` of it (itself included)."""
+    pairs = close_pairs(probe_sites, all_sites.withColumnRenamed("w", "n"), keys, ["x", "y", "n"], d)
+    return pairs.groupBy(*keys, *carry, "x", "y").agg(F.sum("b_n").cast("long").alias("ball_count"))
 
 
 def neighbor_pairs(
@@ -331,21 +185,21 @@ def ball_counts(
 def _ball_counts(
     points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, arrays: bool
 ) -> DataFrame:
-    cols = _coord_cols(arrays)
-    s = reuse(sites(points, keys, [*carry, d], arrays))
-    balls = site_ball_counts(s, s, keys, [*carry, d], d, arrays)
-    return points.join(balls.drop(*carry, d), [*keys, *cols], "inner")
+    if arrays:
+        s = sites(points.withColumn("d", F.col(d)), keys, ["d"], arrays)
+        return points.join(metric.site_balls(s, keys).drop("d", "w"), [*keys, *_coord_cols(arrays)], "inner")
+    s = reuse(sites(points, keys, [*carry, d]))
+    balls = site_ball_counts(s, s, keys, [*carry, d], d)
+    return points.join(balls.drop(*carry, d), [*keys, "x", "y"], "inner")
 
 
-def _candidate_sites(s: DataFrame, keys: Sequence[str], d: str, m: str, arrays: bool) -> DataFrame:
+def _candidate_sites(s: DataFrame, keys: Sequence[str], d: str, m: str) -> DataFrame:
     """Sites that can be outliers: those of pruning cells whose 3 x 3 block holds at most M points.
 
-    Only two-dimensional sites are pruned; others (and sites far from the
-    origin, where rounding slack runs out) are always kept.
+    Sites far from the origin, where rounding slack runs out, are always kept.
     """
-    two_d = F.size("coords") == 2 if arrays else F.lit(True)
     far = F.greatest(F.abs("x"), F.abs("y")) > F.col(d) * F.lit(PRUNE_FAR)
-    cells = grid.assign_cells(s, d, shrink=PRUNE_SHRINK).withColumn("__prunable", two_d & ~far)
+    cells = grid.assign_cells(s, d, shrink=PRUNE_SHRINK).withColumn("__prunable", ~far)
     counts = grid.cell_counts(cells.where("__prunable"), keys, [m], weight="w")
     sparse = (
         grid.cell_neighborhoods(counts, keys, [m], with_n7=False)
@@ -373,9 +227,11 @@ def exact_outliers(
 def _exact_outliers(
     points: DataFrame, keys: Sequence[str], carry: Sequence[str], d: str, m: str, arrays: bool
 ) -> DataFrame:
-    cols = _coord_cols(arrays)
-    s = reuse(sites(points, keys, [*carry, d, m], arrays))
-    probe = _candidate_sites(s, keys, d, m, arrays)
-    balls = site_ball_counts(probe, s, keys, [*carry, d, m], d, arrays)
+    if arrays:
+        s = sites(points.withColumns({"d": F.col(d), "m": F.col(m)}), keys, ["d", "m"], arrays)
+        outliers = metric.site_balls(s, keys, most="m").drop("d", "m", "w")
+        return points.join(outliers, [*keys, *_coord_cols(arrays)], "inner")
+    s = reuse(sites(points, keys, [*carry, d, m]))
+    balls = site_ball_counts(_candidate_sites(s, keys, d, m), s, keys, [*carry, d, m], d)
     outliers = balls.where(F.col("ball_count") <= F.col(m))
-    return points.join(outliers.drop(*carry, d, m), [*keys, *cols], "inner")
+    return points.join(outliers.drop(*carry, d, m), [*keys, "x", "y"], "inner")

@@ -122,12 +122,3 @@ def test_nearest_center_paths_agree(spark, base, monkeypatch):
     monkeypatch.setattr(kcenter, "CENTRE_LIMIT", 0)
     b = sorted((r.id, r.center_rank, r.dist) for r in kcenter.nearest_center(pts, centres, ["set_id"]).collect())
     assert a == b
-
-
-def test_small_blocks_give_the_same_vector_counts(spark, base, monkeypatch):
-    from ballgrid.plans import vectors
-
-    want = sorted((r.vec_id, r.ball_count) for r in vectors.vector_ball_counts(spark, base).collect())
-    monkeypatch.setattr(distance, "BLOCK_ROWS", 3)
-    got = sorted((r.vec_id, r.ball_count) for r in vectors.vector_ball_counts(spark, base).collect())
-    assert got == want and len(got) > 0
