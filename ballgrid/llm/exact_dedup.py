@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballgrid.functions.storage import cut_lineage
+from ballgrid.operators.ranking import join_groups
 from ballgrid.llm.texts import SPACE
 
 #: Characters that the hash of a text's beginning covers.
 HEAD = 64
 #: Bits of the map that tells texts without a partner: at most 8 MB go to each executor.
 BITS = 1 << 26
-#: A group is heavy if it holds more than this share of all rows, so there are fewer heavy groups than its inverse.
-HEAVY = 1 / 1000
 
 
 def solid(text: Column) -> Column:
@@ -30,18 +29,6 @@ def solid(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE + "+", "")
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of ``rows`` with one row for each of their groups, whose column ``rows`` counts them.
-
-    The rows of heavy groups stay where they are and their fewer than a thousand
-    groups go to them; all others are shuffled by ``keys``, which hold no nulls.
-    """
-    total = groups.agg(F.sum("rows")).first()[0] or 0
-    heavy = F.broadcast(groups.where(F.col("rows") > total * HEAVY))
-    others = rows.join(heavy.select(*keys), list(keys), "left_anti")
-    return rows.join(heavy, list(keys)).unionByName(others.join(groups.where(F.col("rows") <= total * HEAVY), list(keys)))
-
-
 def shared(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that have ``keys`` in common with another row."""
     groups = cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1"))

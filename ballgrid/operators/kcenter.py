@@ -7,11 +7,11 @@ twice the optimal covering radius. The two-round form runs it inside each of
 L groups (round one, the coreset) and then over the union of the group
 results (round two), which is within four times the optimum.
 
-Groups are first counted. A group of at most ``KERNEL_LIMIT`` points is run
-by a vectorised NumPy kernel in one task (``applyInPandas``); a larger group
-runs as a distributed traversal, one Spark pass per center over a persisted
-table of running nearest-center distances. Both apply the same distance
-formula, summation order and tie rules, so they choose the same centers.
+A pass measures every point's distance to the centers so far and keeps, for
+each group, the farthest points as candidates. The traversal then goes on among
+these alone for as long as its next center is farther out than any other point
+can be, so a pass yields several centers, or all of them if the group is no
+larger than its candidates.
 """
 
 from __future__ import annotations
@@ -20,22 +20,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballgrid.functions.expressions import euclid_array, euclid_xy
 from ballgrid.functions.storage import cut_lineage
+from ballgrid.operators.ranking import join_groups, top_k_per_group
 
-# Largest group run in a single task by the NumPy kernel. Its memory is a few
-# arrays of this length, well inside one Python worker.
-KERNEL_LIMIT = 200_000
-
-# The distributed traversal cuts its lineage to the checkpoint folder every
-# this many passes, so plans stay small and a lost executor recomputes at
-# most this many passes.
-CHECKPOINT_EVERY = 10
+# Farthest points of a group that one pass keeps.
+CANDIDATES = 20_000
 
 
 def _coord_cols(arrays: bool) -> list[str]:
@@ -56,36 +50,37 @@ def _np_dist(frame: dict, centre: dict, arrays: bool) -> np.ndarray:
     return np.sqrt(dx * dx + dy * dy)
 
 
-def _kernel(keys: Sequence[str], id_col: str, arrays: bool):
+def _traversal(keys: Sequence[str], id_col: str, arrays: bool, candidates: int):
+    """Continue the traversal of one group among its candidates, which come with their distance ``dist`` to the centers so far.
+
+    If there is one row more than ``candidates``, its distance bounds that of
+    all points left out. The farthest candidate is always the next center;
+    later ones must be beyond the bound.
+    """
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        sort_cols = [id_col, "x", "y"]
-        pdf = pdf.sort_values(sort_cols, kind="mergesort").reset_index(drop=True)
-        k = int(pdf["__k"].iloc[0])
-        n = len(pdf)
+        bound = -np.inf
+        if len(pdf) > candidates:
+            last = pdf["place"].idxmax()
+            bound = pdf["dist"][last]
+            pdf = pdf.drop(last)
+        pdf = pdf.sort_values([id_col, "x", "y"], kind="mergesort").reset_index(drop=True)
+        k, rank = int(pdf["__k"].iloc[0]), int(pdf["__have"].iloc[0])
         frame = {"x": pdf["x"].to_numpy(dtype=np.float64), "y": pdf["y"].to_numpy(dtype=np.float64)}
         if arrays:
-            frame["coords"] = np.array(pdf["coords"].tolist(), dtype=np.float64).reshape(n, -1)
-        chosen: list[int] = [0]
-        dists: list[float | None] = [None]
-
-        def centre(i: int) -> dict:
-            c = {"x": frame["x"][i], "y": frame["y"][i]}
-            if arrays:
-                c["coords"] = frame["coords"][i]
-            return c
-
-        mind = _np_dist(frame, centre(0), arrays)
-        while len(chosen) < k:
+            frame["coords"] = np.array(pdf["coords"].tolist(), dtype=np.float64).reshape(len(pdf), -1)
+        mind, chosen, dists = pdf["dist"].to_numpy(dtype=np.float64), [], []
+        while rank + len(chosen) < k:
             nxt = int(np.argmax(mind))  # first maximum: the smallest id among ties
-            far = float(mind[nxt])
-            if not far > 0.0:
+            if not mind[nxt] > 0.0 or (chosen and not mind[nxt] > bound):
                 break
             chosen.append(nxt)
-            dists.append(far)
-            mind = np.minimum(mind, _np_dist(frame, centre(nxt), arrays))
+            dists.append(mind[nxt])
+            mind = np.minimum(mind, _np_dist(frame, {name: values[nxt] for name, values in frame.items()}, arrays))
         out = pdf.iloc[chosen][[*keys, id_col, *_coord_cols(arrays)]].reset_index(drop=True)
-        out["rank"] = np.arange(1, len(chosen) + 1, dtype=np.int32)
-        out["dist"] = pd.array(dists, dtype="Float64")
+        out["rank"] = np.arange(rank + 1, rank + len(chosen) + 1, dtype=np.int32)
+        out["dist"] = pd.array([None if np.isinf(far) else far for far in dists], dtype="Float64")
+        out["open"] = rank + len(chosen) < k and bool(mind.max() > 0.0 or bound > 0.0)
         return out
 
     return run
@@ -100,95 +95,13 @@ def _output_schema(points: DataFrame, keys: Sequence[str], id_col: str, arrays:
     )
 
 
-def _dist_to(arrays: bool, prefix: str) -> Column:
-    if arrays:
-        return euclid_array(F.col("coords"), F.col(f"{prefix}coords"))
-    return euclid_xy(F.col("x"), F.col("y"), F.col(f"{prefix}x"), F.col(f"{prefix}y"))
-
-
-def _distributed(points: DataFrame, keys: Sequence[str], id_col: str, arrays: bool) -> DataFrame:
-    """The traversal for large groups: one pass over the points per center."""
-    spark = points.sparkSession
-    cols = [*keys, id_col, *_coord_cols(arrays)]
-    state = points.select(*cols, "__k")
-    order_key = F.struct(F.col(id_col), F.col("x"), F.col("y"))
-    firsts = state.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in [id_col, *_coord_cols(arrays)]]), order_key).alias("c"),
-        F.first("__k").alias("__k"),
-    ).collect()
-    schema = _output_schema(points, keys, id_col, arrays)
-    centres: list[dict] = []
-    active: dict[tuple, dict] = {}
-    for row in firsts:
-        key = tuple(row[k] for k in keys)
-        rec = {**dict(zip(keys, key)), **row["c"].asDict(), "rank": 1, "dist": None}
-        centres.append(rec)
-        if row["__k"] > 1:
-            active[key] = {"k": row["__k"], "rank": 1}
-    state = state.withColumn("__mind", F.lit(float("inf")))
-    latest = centres
-    passes = 0
-    current = None
-    while active:
-        new_schema = T.StructType([f for f in schema.fields if f.name in [*keys, *_coord_cols(arrays)]])
-        new = spark.createDataFrame(
-            [tuple(c[f.name] for f in new_schema.fields) for c in latest], new_schema
-        ).select(*keys, *[F.col(c).alias(f"__c_{c}") for c in _coord_cols(arrays)])
-        joined = state.join(F.broadcast(new), list(keys), "left")
-        step = F.when(F.col("__c_x").isNull(), F.col("__mind")).otherwise(
-            F.least(F.col("__mind"), _dist_to(arrays, "__c_"))
-        )
-        nxt = joined.withColumn("__mind", step).select(*cols, "__k", "__mind")
-        passes += 1
-        if passes % CHECKPOINT_EVERY == 0:
-            nxt = cut_lineage(nxt)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        best = (
-            nxt.groupBy(*keys)
-            .agg(
-                F.max_by(
-                    F.struct(*[F.col(c) for c in [id_col, *_coord_cols(arrays), "__mind"]]),
-                    F.struct(F.col("__mind"), -F.col(id_col), -F.col("x"), -F.col("y")),
-                ).alias("c")
-            )
-            .collect()
-        )
-        if current is not None:
-            current.unpersist()
-        current = nxt
-        state = nxt
-        latest = []
-        for row in best:
-            key = tuple(row[k] for k in keys)
-            if key not in active:
-                continue
-            c = row["c"].asDict()
-            far = c.pop("__mind")
-            info = active[key]
-            if not far > 0.0:
-                del active[key]
-                continue
-            info["rank"] += 1
-            rec = {**dict(zip(keys, key)), **c, "rank": info["rank"], "dist": far}
-            centres.append(rec)
-            latest.append(rec)
-            if info["rank"] >= info["k"]:
-                del active[key]
-    if current is not None:
-        current.unpersist()
-    return spark.createDataFrame(
-        [tuple(c[f.name] for f in schema.fields) for c in centres], schema
-    )
-
-
 def farthest_first(
     points: DataFrame,
     keys: Sequence[str],
     k: str | Column | int,
     id_col: str = "id",
     arrays: bool = False,
-    kernel_limit: int = KERNEL_LIMIT,
+    candidates: int = CANDIDATES,
 ) -> DataFrame:
     """Farthest-first traversal per key: up to k centers with ``rank`` and ``dist``.
 
@@ -198,27 +111,25 @@ def farthest_first(
     """
     if not keys:
         whole = points.withColumn("__all", F.lit(0))
-        return farthest_first(whole, ["__all"], k, id_col, arrays, kernel_limit).drop("__all")
+        return farthest_first(whole, ["__all"], k, id_col, arrays, candidates).drop("__all")
     keys = list(keys)
     k_col = F.lit(k) if isinstance(k, int) else (F.col(k) if isinstance(k, str) else k)
-    pts = points.select(*keys, id_col, *_coord_cols(arrays), k_col.cast("long").alias("__k"))
-    pts = pts.where(F.col("__k") >= 1)
-    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    large = sizes.where(F.col("__n") > kernel_limit).select(*keys).collect()
+    pts = points.select(*keys, id_col, *_coord_cols(arrays), k_col.cast("long").alias("__k")).where(F.col("__k") >= 1)
     schema = _output_schema(pts, keys, id_col, arrays)
-    if large:
-        big = F.broadcast(pts.sparkSession.createDataFrame(large, sizes.select(*keys).schema))
-        small_pts = pts.join(big, keys, "left_anti")
-        large_pts = pts.join(big, keys, "left_semi")
-        parts = [_distributed(large_pts, keys, id_col, arrays)]
-    else:
-        small_pts = pts
-        parts = []
-    small = small_pts.groupBy(*keys).applyInPandas(_kernel(keys, id_col, arrays), schema)
-    out = small
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    found = None
+    while True:
+        if found is None:
+            measured = pts.withColumns({"dist": F.lit(float("inf")), "__have": F.lit(0).cast("long")})
+        else:
+            still = found.where("open").select(*keys).distinct()
+            if still.isEmpty():
+                return found.drop("open")
+            centres = found.drop("open").join(still, keys, "left_semi")
+            measured = nearest_center(pts, centres, keys, id_col, arrays).withColumnRenamed("num_centers", "__have").drop("center_rank")
+        order = [F.col("dist").desc(), F.col(id_col), F.col("x"), F.col("y")]
+        farthest = top_k_per_group(measured, keys, order, candidates + 1, "place", id_col)
+        new = farthest.groupBy(*keys).applyInPandas(_traversal(keys, id_col, arrays, candidates), T.StructType([*schema.fields, T.StructField("open", T.BooleanType())]))
+        found = cut_lineage(new if found is None else found.withColumn("open", F.lit(False)).unionByName(new))
 
 
 def kcenter_coreset(
@@ -228,12 +139,12 @@ def kcenter_coreset(
     groups: str | Column | int,
     id_col: str = "id",
     arrays: bool = False,
-    kernel_limit: int = KERNEL_LIMIT,
+    candidates: int = CANDIDATES,
 ) -> DataFrame:
     """Round one: the traversal inside each group ``group_id = id mod L`` of every key."""
     l_col = F.lit(groups) if isinstance(groups, int) else (F.col(groups) if isinstance(groups, str) else groups)
     grouped = points.withColumn("group_id", F.pmod(F.col(id_col), l_col.cast("long")))
-    return farthest_first(grouped, [*keys, "group_id"], k, id_col, arrays, kernel_limit)
+    return farthest_first(grouped, [*keys, "group_id"], k, id_col, arrays, candidates)
 
 
 def kcenter_centers(
@@ -246,17 +157,14 @@ def kcenter_centers(
     """Round two: the traversal over the union of a key's coresets.
 
     The coreset holds at most L * K points per key, a bound set by the
-    parameters, so it always runs in the kernel.
+    parameters.
     """
     if not keys:
         return kcenter_centers(coreset.withColumn("__all", F.lit(0)), ["__all"], k, id_col, arrays).drop("__all")
     cols = [*keys, id_col, *_coord_cols(arrays)]
     extra = [k] if isinstance(k, str) else []
     union = coreset.select(*cols, *extra).dropDuplicates([*keys, id_col, "x", "y"])
-    k_col = F.lit(k) if isinstance(k, int) else (F.col(k) if isinstance(k, str) else k)
-    pts = union.select(*cols, k_col.cast("long").alias("__k")).where(F.col("__k") >= 1)
-    schema = _output_schema(pts, keys, id_col, arrays)
-    return pts.groupBy(*keys).applyInPandas(_kernel(keys, id_col, arrays), schema).drop("dist")
+    return farthest_first(union, keys, k, id_col, arrays).drop("dist")
 
 
 def two_round_centers(
@@ -275,125 +183,36 @@ def two_round_centers(
     return cut_lineage(kcenter_centers(core, keys, k, id_col, arrays))
 
 
-def _nearest_kernel(keys: Sequence[str], table: dict, arrays: bool):
-    """Per Arrow batch: each point's nearest center (first minimum, so ties go to the smaller rank)."""
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(center_rank=pd.Series(dtype="int32"), dist=pd.Series(dtype="float64"))
-                continue
-            parts = []
-            for key, grp in pdf.groupby(list(keys), sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                found = table.get(tuple(key))
-                if found is None:
-                    continue
-                ranks, cx, cy, cc = found
-                frame = {"x": grp["x"].to_numpy(dtype=np.float64), "y": grp["y"].to_numpy(dtype=np.float64)}
-                if arrays:
-                    frame["coords"] = np.array(grp["coords"].tolist(), dtype=np.float64).reshape(len(grp), -1)
-                best = np.full(len(grp), np.inf)
-                best_rank = np.zeros(len(grp), dtype=np.int32)
-                for j in range(len(ranks)):
-                    centre = {"x": cx[j], "y": cy[j]}
-                    if arrays:
-                        centre["coords"] = cc[j]
-                    dj = _np_dist(frame, centre, arrays)
-                    closer = dj < best
-                    best = np.where(closer, dj, best)
-                    best_rank = np.where(closer, ranks[j], best_rank)
-                parts.append(grp.assign(center_rank=best_rank, dist=best))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    return run
-
-
-def _centre_table(centres: DataFrame, keys: Sequence[str], id_col: str, arrays: bool) -> dict:
-    """Centers per key on the driver: at most K rows per key, a size the parameters bound."""
-    rows = centres.select(*keys, "rank", *_coord_cols(arrays)).collect()
-    grouped: dict[tuple, list] = {}
-    for r in rows:
-        grouped.setdefault(tuple(r[k] for k in keys), []).append(r)
-    table = {}
-    for key, rs in grouped.items():
-        rs.sort(key=lambda r: r["rank"])
-        table[key] = (
-            np.array([r["rank"] for r in rs], dtype=np.int32),
-            np.array([r["x"] for r in rs], dtype=np.float64),
-            np.array([r["y"] for r in rs], dtype=np.float64),
-            [np.array(r["coords"], dtype=np.float64) for r in rs] if arrays else None,
-        )
-    return table
-
-
-# Largest center table sent whole to every task; beyond it the centers are
-# joined to the points by key instead.
-CENTRE_LIMIT = 100_000
-
-
-def _nearest_by_join(points: DataFrame, centres: DataFrame, keys: Sequence[str], arrays: bool) -> DataFrame:
-    """Nearest center through a key join: each key's centers as one sorted array, folded per point."""
-    fields = [F.col("rank"), *[F.col(c).alias(f"c{c}") for c in _coord_cols(arrays)]]
-    per_key = centres.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(*fields))).alias("__centres"),
-        F.count(F.lit(1)).alias("num_centers"),
-    )
-
-    def dist_to(c):
-        xy = euclid_xy(F.col("x"), F.col("y"), c["cx"], c["cy"])
-        if arrays:
-            planar = (F.size("coords") == 2) & (F.size(c["ccoords"]) == 2)
-            return F.when(planar, xy).otherwise(euclid_array(F.col("coords"), c["ccoords"]))
-        return xy
-
-    init = F.struct(F.lit(float("inf")).alias("d"), F.lit(None).cast("int").alias("r"))
-    best = F.aggregate(
-        F.col("__centres"),
-        init,
-        lambda acc, c: F.when(dist_to(c) < acc["d"], F.struct(dist_to(c).alias("d"), c["rank"].alias("r"))).otherwise(acc),
-    )
-    return (
-        points.join(per_key, list(keys), "inner")
-        .withColumn("__best", best)
-        .withColumn("center_rank", F.col("__best")["r"])
-        .withColumn("dist", F.col("__best")["d"])
-        .drop("__best", "__centres")
-    )
-
-
 def nearest_center(
     points: DataFrame, centres: DataFrame, keys: Sequence[str], id_col: str = "id", arrays: bool = False
 ) -> DataFrame:
-    """Each point with ``center_rank`` (nearest center, ties to the smaller rank) and ``dist``.
-
-    When the center table (at most K rows per key) holds no more than
-    ``CENTRE_LIMIT`` rows it goes to every task with the kernel; each Arrow
-    batch of points is measured against its key's centers with NumPy, in the
-    same formula and summation order as the Spark expressions, and the points
-    are neither shuffled nor joined. A larger table (many keys, such as one
-    per file) is joined to the points by key instead. Points of keys without
-    centers are dropped.
+    """Each point with ``center_rank`` (nearest center, ties to the smaller rank), ``dist`` and ``num_centers``.
+
+    Each key's centers, at most K, travel as one array. A point goes through
+    them by rank and passes over those that one coordinate alone shows to be no
+    nearer than the best so far. Points of keys without centers are dropped.
     """
     if not keys:
-        near = nearest_center(
-            points.withColumn("__all", F.lit(0)), centres.withColumn("__all", F.lit(0)), ["__all"], id_col, arrays
-        )
+        near = nearest_center(points.withColumn("__all", F.lit(0)), centres.withColumn("__all", F.lit(0)), ["__all"], id_col, arrays)
         return near.drop("__all")
-    if centres.count() > CENTRE_LIMIT:
-        return _nearest_by_join(points, centres, keys, arrays)
-    table = _centre_table(centres, keys, id_col, arrays)
-    num = points.sparkSession.createDataFrame(
-        [(*k, len(v[0])) for k, v in table.items()],
-        T.StructType([points.schema[k] for k in keys] + [T.StructField("num_centers", T.LongType())]),
-    )
-    schema = T.StructType(
-        list(points.schema.fields)
-        + [T.StructField("center_rank", T.IntegerType()), T.StructField("dist", T.DoubleType())]
+    fields = [F.col("rank"), *[F.col(c).alias(f"c{c}") for c in _coord_cols(arrays)]]
+    own = centres.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("__centres"))
+    sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    joined = join_groups(points, cut_lineage(own.join(sizes, list(keys))), keys).drop("rows")
+
+    def closer(best: Column, c: Column) -> Column:
+        far = euclid_xy(F.col("x"), F.col("y"), c["cx"], c["cy"])
+        if arrays:
+            planar = (F.size("coords") == 2) & (F.size(c["ccoords"]) == 2)
+            far = F.when(planar, far).otherwise(euclid_array(F.col("coords"), c["ccoords"]))
+        apart = F.greatest(F.abs(F.col("x") - c["cx"]), F.abs(F.col("y") - c["cy"]))
+        return F.when(apart >= best["d"], best).otherwise(F.least(best, F.struct(far.alias("d"), c["rank"].alias("r"))))
+
+    first = F.struct(F.lit(float("inf")).alias("d"), F.lit(2**31 - 1).alias("r"))
+    near = joined.withColumn("__best", F.aggregate("__centres", first, closer))
+    return near.select(
+        *points.columns, F.col("__best.r").alias("center_rank"), F.col("__best.d").alias("dist"), F.size("__centres").cast("long").alias("num_centers")
     )
-    near = points.mapInPandas(_nearest_kernel(keys, table, arrays), schema)
-    return near.join(F.broadcast(num), list(keys), "inner")
 
 
 def covering_radius(

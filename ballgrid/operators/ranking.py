@@ -1,4 +1,4 @@
-"""Per-group top-k that stays parallel when one group holds most rows."""
+"""Work on groups that stays parallel when one group holds most rows."""
 
 from __future__ import annotations
 
@@ -12,6 +12,26 @@ from pyspark.sql import functions as F
 # rows per group however skewed the groups are.
 SPLITS = 64
 
+# A group is heavy if it holds more than this share of all rows, so there are
+# fewer heavy groups than its inverse.
+HEAVY = 1 / 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of ``rows`` with one row for each of their groups, whose column ``rows`` counts them.
+
+    The rows of heavy groups stay where they are and their fewer than a thousand
+    groups go to them; all others are shuffled by ``keys``, which hold no nulls.
+    """
+    total = groups.agg(F.sum("rows")).first()[0] or 0
+    heavy = groups.where(F.col("rows") > total * HEAVY)
+    joined = rows.join(F.broadcast(heavy), list(keys))
+    light = groups.where(F.col("rows") <= total * HEAVY)
+    if light.isEmpty():
+        return joined
+    others = rows.join(F.broadcast(heavy.select(*keys)), list(keys), "left_anti")
+    return joined.unionByName(others.join(light, list(keys)))
+
 
 def top_k_per_group(
     df: DataFrame,

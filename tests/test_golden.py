@@ -50,9 +50,9 @@ def test_pairs_outliers_and_cells(spark, tiny):
     assert [(r.cell_i, r.cell_j) for r in small] == [(-17, 5), (-1, -1), (2, 0)]
 
 
-@pytest.mark.parametrize("limit", [kcenter.KERNEL_LIMIT, 0])
-def test_two_round_kcenter(spark, tiny, limit):
-    core = kcenter.kcenter_coreset(tiny, ["set_id"], 3, 2, kernel_limit=limit)
+@pytest.mark.parametrize("candidates", [kcenter.CANDIDATES, 2])
+def test_two_round_kcenter(spark, tiny, candidates):
+    core = kcenter.kcenter_coreset(tiny, ["set_id"], 3, 2, candidates=candidates)
     groups = {}
     for r in core.orderBy("group_id", "rank").collect():
         groups.setdefault(r.group_id, []).append(r.id)

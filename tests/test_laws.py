@@ -70,11 +70,15 @@ def test_kcenter_radius_bounds(spark):
         assert [r.radius for r in two if r.set_id == s][0] <= 4 * opt + 1e-9
 
 
-def test_kernel_equals_distributed_traversal(spark, base):
+def test_traversal_in_several_passes(spark, base, monkeypatch):
     pts = clusters._kc_points(spark, base)
-    a = kcenter.farthest_first(pts, ["set_id"], "centers_k").collect()
-    b = kcenter.farthest_first(pts, ["set_id"], "centers_k", kernel_limit=0).collect()
-    assert sorted(a) == sorted(b)
+    whole = kcenter.farthest_first(pts, ["set_id"], "centers_k").collect()
+    passes = []
+    nearest = kcenter.nearest_center
+    monkeypatch.setattr(kcenter, "nearest_center", lambda *args: (passes.append(1), nearest(*args))[1])
+    parts = kcenter.farthest_first(pts, ["set_id"], "centers_k", candidates=100).collect()
+    assert sorted(parts) == sorted(whole)
+    assert 1 < len(passes) < max(r["rank"] for r in whole) / 2
 
 
 def test_radius_by_k_agrees_with_radius(spark, base):
@@ -113,12 +117,3 @@ def test_reservoir_is_uniform(spark):
     chi2 = sum((hits.get(t, 0) - expected) ** 2 / expected for t in range(1, n + 1))
     # chi-square critical value for 39 degrees of freedom at the 0.001 level
     assert chi2 < 72.05
-
-
-def test_nearest_center_paths_agree(spark, base, monkeypatch):
-    pts = clusters._kc_points(spark, base)
-    centres = kcenter.two_round_centers(pts, ["set_id"], "centers_k", "groups_l")
-    a = sorted((r.id, r.center_rank, r.dist) for r in kcenter.nearest_center(pts, centres, ["set_id"]).collect())
-    monkeypatch.setattr(kcenter, "CENTRE_LIMIT", 0)
-    b = sorted((r.id, r.center_rank, r.dist) for r in kcenter.nearest_center(pts, centres, ["set_id"]).collect())
-    assert a == b
