@@ -29,7 +29,7 @@ from ballgrid.functions.storage import cut_lineage
 from ballgrid.operators.ranking import join_groups, top_k_per_group
 
 # Farthest points of a group that one pass keeps.
-CANDIDATES = 20_000
+CANDIDATES = 100_000
 
 
 def _coord_cols(arrays: bool) -> list[str]:
@@ -102,21 +102,26 @@ def farthest_first(
     id_col: str = "id",
     arrays: bool = False,
     candidates: int = CANDIDATES,
+    start: Column | None = None,
 ) -> DataFrame:
     """Farthest-first traversal per key: up to k centers with ``rank`` and ``dist``.
 
     ``dist`` is a center's distance to the nearest earlier center when it was
     chosen (null for rank 1). Points need ``x``, ``y`` (and ``coords`` when
-    ``arrays``); ``k`` may differ per key.
+    ``arrays``); ``k`` may differ per key. The traversal starts at the smallest
+    id, or where ``start``, an expression over keys and id, is smallest.
     """
     if not keys:
         whole = points.withColumn("__all", F.lit(0))
-        return farthest_first(whole, ["__all"], k, id_col, arrays, candidates).drop("__all")
+        return farthest_first(whole, ["__all"], k, id_col, arrays, candidates, start).drop("__all")
     keys = list(keys)
     k_col = F.lit(k) if isinstance(k, int) else (F.col(k) if isinstance(k, str) else k)
     pts = points.select(*keys, id_col, *_coord_cols(arrays), k_col.cast("long").alias("__k")).where(F.col("__k") >= 1)
     schema = _output_schema(pts, keys, id_col, arrays)
     found = None
+    if start is not None:
+        firsts = pts.groupBy(*keys).agg(F.min_by(F.struct(id_col, *_coord_cols(arrays), "__k"), F.struct(start, id_col, "x", "y")).alias("c"))
+        found = cut_lineage(firsts.select(*keys, "c.*", F.lit(1).alias("rank"), F.lit(None).cast("double").alias("dist"), (F.col("c.__k") > 1).alias("open")).drop("__k"))
     while True:
         if found is None:
             measured = pts.withColumns({"dist": F.lit(float("inf")), "__have": F.lit(0).cast("long")})
@@ -140,11 +145,12 @@ def kcenter_coreset(
     id_col: str = "id",
     arrays: bool = False,
     candidates: int = CANDIDATES,
+    start: Column | None = None,
 ) -> DataFrame:
     """Round one: the traversal inside each group ``group_id = id mod L`` of every key."""
     l_col = F.lit(groups) if isinstance(groups, int) else (F.col(groups) if isinstance(groups, str) else groups)
     grouped = points.withColumn("group_id", F.pmod(F.col(id_col), l_col.cast("long")))
-    return farthest_first(grouped, [*keys, "group_id"], k, id_col, arrays, candidates)
+    return farthest_first(grouped, [*keys, "group_id"], k, id_col, arrays, candidates, start)
 
 
 def kcenter_centers(
@@ -153,6 +159,7 @@ def kcenter_centers(
     k: str | Column | int,
     id_col: str = "id",
     arrays: bool = False,
+    start: Column | None = None,
 ) -> DataFrame:
     """Round two: the traversal over the union of a key's coresets.
 
@@ -160,11 +167,11 @@ def kcenter_centers(
     parameters.
     """
     if not keys:
-        return kcenter_centers(coreset.withColumn("__all", F.lit(0)), ["__all"], k, id_col, arrays).drop("__all")
+        return kcenter_centers(coreset.withColumn("__all", F.lit(0)), ["__all"], k, id_col, arrays, start).drop("__all")
     cols = [*keys, id_col, *_coord_cols(arrays)]
     extra = [k] if isinstance(k, str) else []
     union = coreset.select(*cols, *extra).dropDuplicates([*keys, id_col, "x", "y"])
-    return farthest_first(union, keys, k, id_col, arrays).drop("dist")
+    return farthest_first(union, keys, k, id_col, arrays, start=start).drop("dist")
 
 
 def two_round_centers(
@@ -174,13 +181,14 @@ def two_round_centers(
     groups: str | Column | int,
     id_col: str = "id",
     arrays: bool = False,
+    start: Column | None = None,
 ) -> DataFrame:
     """Both rounds, run once: the at most K centers per key are written to the checkpoint folder for every later use."""
-    core = kcenter_coreset(points, keys, k, groups, id_col, arrays)
+    core = kcenter_coreset(points, keys, k, groups, id_col, arrays, start=start)
     if isinstance(k, str):
         params = points.select(*keys, k).dropDuplicates(list(keys))
         core = core.join(params, list(keys), "inner")
-    return cut_lineage(kcenter_centers(core, keys, k, id_col, arrays))
+    return cut_lineage(kcenter_centers(core, keys, k, id_col, arrays, start))
 
 
 def nearest_center(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballgrid.functions.storage import reuse
-from ballgrid.operators import distance, grid, outliers
+from ballgrid.operators import distance, grid, outliers, regions
 from ballgrid.sources import points as src
 from ballgrid.sources.tables import read_table
 
@@ -151,3 +151,9 @@ def outlier_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact and grid outlier totals of every set over a grid of D and M values."""
     pts = _clean(spark, base_dir).withColumnRenamed("point_id", "id")
     return outliers.outlier_sweep(pts, KEYS, SWEEP_D, SWEEP_M)
+
+
+def dense_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid point's role: inside a connected dense region, an outlier at the edge of one, or isolated."""
+    found = regions.dense_regions(_points(spark, base_dir, "d", "m"), KEYS)
+    return found.select("set_id", F.col("id").alias("point_id"), "role", "region_id")
