@@ -44,7 +44,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that fit and tokens that stay at every context limit."""
-    return token_counts.context_totals(token_counts.length_histogram(table(spark, folder, "documents"), word_tokenizer()))
+    histogram = cut_lineage(token_counts.length_histogram(table(spark, folder, "documents"), word_tokenizer()))  # a row for each length, read several times
+    return token_counts.context_totals(histogram)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
