@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballgrid.functions.storage import reuse
-from ballgrid.operators import distance, grid, outliers, regions
+from ballgrid.operators import distance, grid, outliers, reach, regions
 from ballgrid.sources import points as src
 from ballgrid.sources.tables import read_table
 
@@ -157,3 +157,12 @@ def dense_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid point's role: inside a connected dense region, an outlier at the edge of one, or isolated."""
     found = regions.dense_regions(_points(spark, base_dir, "d", "m"), KEYS)
     return found.select("set_id", F.col("id").alias("point_id"), "role", "region_id")
+
+
+# Shares of a set's points, in thousandths, that may be outliers.
+OUTLIER_SHARES = [1, 10, 50]
+
+
+def choose_radius(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per set, the smallest radius D that makes no more than 1, 10 or 50 of a thousand points outliers."""
+    return reach.choose_radius(_points(spark, base_dir, "d", "m"), "set_id", OUTLIER_SHARES)
