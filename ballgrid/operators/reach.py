@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ballgrid.functions.storage import cut_lineage
 from ballgrid.operators import distance
 
-#: The first radius shrinks by this factor while it leaves too few outliers; later ones grow by it, then by its square, its cube ...
-STEP = 4.0
+#: The first radius shrinks by this factor while it leaves too few outliers. Later ones grow by it, and each time by more, as ever fewer points are left.
+STEP, FASTER = 2.0, 1.5
 
 
 def _at_radius(places: DataFrame, key: str, radii: dict[int, float]) -> DataFrame:
@@ -68,7 +68,7 @@ def choose_radius(points: DataFrame, key: str, per_mille: Sequence[int]) -> Data
     growing = dict(radii)
     while growing:
         growing = {own: radius * growth for own, radius in growing.items()}
-        growth *= STEP
+        growth **= FASTER
         found = cut_lineage(_reaches(_at_radius(left, key, growing), _at_radius(places.drop("m"), key, growing), key, nearest))
         settled = found.where("reach is not null")
         known = settled if known is None else known.unionByName(settled)
