@@ -115,6 +115,12 @@ def add_counts(counts: DataFrame, rows: DataFrame, constants: DataFrame) -> Data
     return counts.unionByName(item_counts(rows)).groupBy("feed_id", "item").agg(F.sum("freq").alias("freq"))
 
 
+def add_daily_counts(counts: DataFrame, rows: DataFrame, constants: DataFrame) -> DataFrame:
+    """Item counts by ``day`` after more occurrences."""
+    added = rows.groupBy("feed_id", "day", "item").agg(F.count(F.lit(1)).alias("freq"))
+    return counts.unionByName(added).groupBy("feed_id", "day", "item").agg(F.sum("freq").alias("freq"))
+
+
 def add_to_reservoir(sample: DataFrame, rows: DataFrame, constants: DataFrame) -> DataFrame:
     """The reservoir after more occurrences: each slot keeps its last write."""
     writes = sample.unionByName(reservoir_sample(rows, constants))
@@ -221,3 +227,24 @@ def summaries_report(counts: DataFrame, sample: DataFrame, sticky: DataFrame, co
     num = F.count(F.lit(1)).over(Window.partitionBy("feed_id", "method"))
     ranked = _ranked(reported.withColumn("is_true", true), ["feed_id", "method"]).withColumn("num_reported", num)
     return ranked.select("feed_id", "method", "rank", "item", "is_true", F.col("structure_size").cast("long").alias("structure_size"), "num_reported")
+
+
+def frequent_item_changes(daily: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per feed and day, the items that are frequent then or were on the feed's day before.
+
+    ``daily`` counts items by day; an item is frequent on a day if it makes up
+    phi of the feed's occurrences that day. ``status`` is new, kept or dropped.
+    A day before is the latest earlier one with occurrences.
+    """
+    totals = daily.groupBy("feed_id", "day").agg(F.sum("freq").alias("total"))
+    least = F.col("phi") * F.col("total")
+    next_day = F.lead("day").over(Window.partitionBy("feed_id").orderBy("day"))
+    days = totals.join(feeds.select("feed_id", "phi"), "feed_id").select("feed_id", "day", least.alias("least"), next_day.alias("next_day"))
+    # At most 1 / phi items a day.
+    frequent = daily.join(days, ["feed_id", "day"]).where(F.col("freq") >= F.col("least"))
+    keys = ["feed_id", "day", "item"]
+    now = frequent.select(*keys, F.lit(True).alias("now"))
+    before = frequent.where("next_day is not null").select("feed_id", F.col("next_day").alias("day"), "item", F.lit(True).alias("before"))
+    status = F.when(F.col("now").isNull(), "dropped").when(F.col("before").isNull(), "new").otherwise("kept")
+    changes = now.join(before, keys, "full").select(*keys, status.alias("status"))
+    return changes.join(daily, keys, "left").select(*keys, F.coalesce("freq", F.lit(0)).cast("long").alias("freq"), "status")

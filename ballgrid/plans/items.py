@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ballgrid.functions.params import param_checks as _param_checks
 from ballgrid.functions.storage import reuse
-from ballgrid.operators import frequent
+from ballgrid.operators import frequent, trials
 from ballgrid.sources import items as src
 from ballgrid.sources.tables import read_table
 
@@ -123,3 +123,13 @@ def sticky_frequent_items_bounded(spark: SparkSession, base_dir: str) -> DataFra
     """Per feed, the sticky-sampling frequent items with their partial counts, drawn anew on each run."""
     first, _, constants = _prepared(spark, base_dir)
     return frequent.sticky_frequent_items(frequent.fresh_sticky(first, constants), constants).select("feed_id", "item", "est_freq")
+
+
+# Repeated runs of each sampler.
+TRIALS = 20
+
+
+def sampler_trials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed, how often the samplers miss frequent items or report others over twenty runs."""
+    first, _, constants = _prepared(spark, base_dir)
+    return trials.sampler_trials(first, constants, TRIALS)

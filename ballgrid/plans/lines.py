@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballgrid.functions.params import check_point_set
-from ballgrid.functions.storage import reuse, scratch_path
-from ballgrid.operators import distance, grid, outliers
+from ballgrid.functions.storage import cut_lineage, reuse, scratch_path
+from ballgrid.operators import distance, grid, history, outliers
 from ballgrid.sources import lines as src
 from ballgrid.sources.points import set_parameters
 from ballgrid.sources.tables import read_table
@@ -134,6 +134,16 @@ def outlier_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_outlier_detection_job(spark, base_dir, scratch_path(spark, "outlier-job"))
 
 
+def outlier_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per text set and delivery day: points, outliers, and the outlier places that are new, cleared or withdrawn."""
+    lines, sets = _raw(spark, base_dir)
+    params = set_parameters(sets).where(F.col("stored_as") == "lines").select("set_id", "d", "m")
+    loads = cut_lineage(src.load_days(lines).join(params.select("set_id"), "set_id", "left_semi"))  # a row per load
+    spans = src.point_spans(lines, sets, loads).join(params, "set_id")
+    days = loads.select("set_id", F.col("from_day").alias("day")).distinct()
+    return history.outlier_history(spans, days, KEYS)
+
+
 def run_radius_outlier_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """The radius job over every text point set, writing its tables under ``out_dir``.
 

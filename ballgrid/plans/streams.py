@@ -73,6 +73,23 @@ def sticky_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _summaries(spark, base_dir, "sticky", "sticky").result("sticky")
 
 
+# Longer than any feed: all occurrences count.
+NO_END = 2**63 - 1
+
+
+def run_frequent_item_changes(spark: SparkSession, stream: DataFrame, feeds: DataFrame, out_dir: str) -> DataFrame:
+    """Add the stream's available input to the daily counts below ``out_dir`` and compare each day with the one before."""
+    constants = frequent.feed_constants(feeds, feeds.select("feed_id", F.lit(NO_END).alias("n")))
+    summaries = ItemSummaries(spark, out_dir, constants, ["daily-counts"])
+    summaries.run(stream)
+    return summaries.written("changes", frequent.frequent_item_changes(summaries.result("daily-counts"), feeds))
+
+
+def frequent_item_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and day, which items are frequent and which became or stopped being so, from the log read as a stream."""
+    return run_frequent_item_changes(spark, _stream(spark, base_dir), read_table(spark, base_dir, "feeds"), scratch_path(spark, "changes"))
+
+
 def run_frequent_items_job(
     spark: SparkSession, stream: DataFrame, feeds: DataFrame, lengths: DataFrame, out_dir: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running summaries of item feeds: exact counts, reservoir and sticky table, updated batch by batch.
+"""Running summaries of item feeds: exact counts, also by day, reservoir and sticky table, updated batch by batch.
 
 A feed's stream order is its positions, 1 and up, whatever order they arrive
 in. Once positions 1 to p have all arrived they are settled: each row's rank t
@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from ballgrid.operators import frequent
 from ballgrid.sources.items import with_positions
 
-ROWS = "feed_id long, pos long, item string, t long, settled boolean"
+ROWS = "feed_id long, pos long, item string, day date, t long, settled boolean"
 FEEDS = "feed_id long, settled long"
 SUMMARIES = {
     "counts": ("feed_id long, item string, freq long", frequent.add_counts),
+    "daily-counts": ("feed_id long, day date, item string, freq long", frequent.add_daily_counts),
     "reservoir": ("feed_id long, slot int, pos long, t long, item string", frequent.add_to_reservoir),
     "sticky": ("feed_id long, item string, est_freq long, first_t long", frequent.add_to_sticky),
 }
@@ -64,11 +65,12 @@ class ItemSummaries:
 
     ``constants`` (from ``frequent.feed_constants``) names the feeds and gives
     each its length n and sampler constants; other feeds are ignored.
-    ``wanted`` chooses among ``counts``, ``reservoir`` and ``sticky``; with
-    ``keep_rows`` the first n rows themselves are written too, each once.
+    ``wanted`` chooses among ``counts``, ``daily-counts``, ``reservoir`` and
+    ``sticky``; with ``keep_rows`` the first n rows themselves are written too,
+    each once. A row's day is that of ``received_at``, the same for its copies.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, constants: DataFrame, wanted: Collection[str] = tuple(SUMMARIES), keep_rows: bool = False):
+    def __init__(self, spark: SparkSession, out_dir: str, constants: DataFrame, wanted: Collection[str] = ("counts", "reservoir", "sticky"), keep_rows: bool = False):
         self.spark, self.out_dir, self.wanted, self.keep_rows = spark, out_dir, wanted, keep_rows
         rows = constants.collect()  # one row for each feed
         self.lengths = {row["feed_id"]: row["n"] for row in rows}
@@ -94,13 +96,15 @@ class ItemSummaries:
         waiting = self.read(before, "rows", ROWS).where("not settled")
         name = f"batch-{batch_id}-{uuid.uuid4().hex}"
         state = f"{self.states.path}/{name}"
-        fresh = batch.where("item is not null").select("feed_id", "pos", "item").unionByName(waiting.select("feed_id", "pos", "item"))
+        day = F.to_date("received_at") if "daily-counts" in self.wanted else F.lit(None).cast("date")
+        arrived = batch.where("item is not null").select("feed_id", "pos", "item", day.alias("day"))
+        fresh = arrived.unionByName(waiting.select("feed_id", "pos", "item", "day"))
         open_feeds = F.broadcast(known.where("before < n"))
-        once = fresh.join(open_feeds, "feed_id").where("pos > before").groupBy("feed_id", "pos", "before", "n").agg(F.min("item").alias("item"))
+        once = fresh.join(open_feeds, "feed_id").where("pos > before").groupBy("feed_id", "pos", "before", "n").agg(F.min("item").alias("item"), F.min("day").alias("day"))
         once.write.parquet(f"{state}/arrived")
         ranked = with_positions(self.spark.read.parquet(f"{state}/arrived")).withColumn("t", F.col("t") + F.col("before")).where("t <= n")
         # A row's rank only grows while rows before it arrive, so those past n are out for good.
-        ranked.select("feed_id", "pos", "item", "t", (F.col("pos") == F.col("t")).alias("settled")).write.parquet(f"{state}/rows")
+        ranked.select("feed_id", "pos", "item", "day", "t", (F.col("pos") == F.col("t")).alias("settled")).write.parquet(f"{state}/rows")
         new = self.spark.read.schema(ROWS).parquet(f"{state}/rows").where("settled")
         for summary in self.wanted:
             schema, add = SUMMARIES[summary]

@@ -60,6 +60,16 @@ def test_summaries_of_a_split_and_restarted_stream_equal_the_batch(spark, base,
     oracle.assert_same(summaries.result("sticky"), base, sql.load("sticky_counts"))
 
 
+def test_daily_changes_do_not_depend_on_split_order_and_restart(spark, base, scratch):
+    log, feeds = read_table(spark, base, "item_stream"), read_table(spark, base, "feeds")
+    _split(spark, log.orderBy(F.xxhash64("item", "pos")), f"{scratch}/all", 3)
+    os.makedirs(f"{scratch}/in")
+    for part in sorted(os.listdir(f"{scratch}/all")):
+        shutil.copytree(f"{scratch}/all/{part}", f"{scratch}/in/{part}")
+        changes = streams.run_frequent_item_changes(spark, item_log_stream(spark, f"{scratch}/in/*"), feeds, f"{scratch}/out")
+    oracle.assert_same(changes, base, sql.load("frequent_item_changes"))
+
+
 def _feed(spark, scratch, *files):
     """Stream of made-up files of one feed, given by their positions."""
     for part, positions in enumerate(files):
