@@ -44,6 +44,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table below the checkpoint folder. It is computed once; a checkpoint computes it twice."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def small_batches(df: DataFrame, size: str = "16m") -> DataFrame:
     """``cut_lineage`` for Python functions whose rows are large: they get batches of at most ``size``, or one row."""
     settings, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"

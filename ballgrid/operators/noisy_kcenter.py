@@ -1,10 +1,10 @@
 """k-center that may leave out a share of each set's points as noise.
 
-For a guessed radius r, points are summed by cells of diagonal r / 8, and K
-times the disk over cells that holds most points becomes a center; everything
-within three disk radii of it then counts as covered. If r is no less than the
-optimum, at most the allowed points remain. Guesses stand a tenth apart, so the
-final radius is below four times the optimum.
+For a guessed radius r, points are summed by cells of diagonal r / 8. K times,
+the disk of cells that holds most points becomes a center, and everything within
+three disk radii of it then counts as covered. If r is no less than the optimum,
+at most the allowed points remain. Guesses stand a tenth apart, so the final
+radius is below four times the optimum.
 
 The work is bounded whatever a set's size. K disks of radius r touch at most
 9 K blocks of cells, so a guess is out if the 9 K fullest blocks hold too few
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballgrid.functions.storage import cut_lineage
+from ballgrid.functions.storage import written
 from ballgrid.operators.kcenter import nearest_center
 from ballgrid.operators.ranking import top_k_per_group
 
@@ -106,11 +106,11 @@ def _centers_at(places: DataFrame, guesses: DataFrame) -> DataFrame:
     index = {"i": F.floor((F.col("x") - F.col("x0")) / side), "j": F.floor((F.col("y") - F.col("y0")) / side)}
     near = places.join(F.broadcast(guesses), "set").withColumns(index)
     cells = near.groupBy(*guess, "i", "j", "k", "most", "n").agg(F.sum("w").alias("w"), F.min(F.struct("id", "x", "y")).alias("p"))
-    cells = cut_lineage(cells.select("*", "p.*", F.floor(F.col("i") / BLOCK).alias("bi"), F.floor(F.col("j") / BLOCK).alias("bj")).drop("p"))
+    cells = written(cells.select("*", "p.*", F.floor(F.col("i") / BLOCK).alias("bi"), F.floor(F.col("j") / BLOCK).alias("bj")).drop("p"))
     blocks = cells.groupBy(*guess, "bi", "bj", "k", "most", "n").agg(F.sum("w").alias("w"))
     fullest = top_k_per_group(blocks, guess, [F.desc("w"), F.col("bi"), F.col("bj")], 9 * F.col("k"))
     hopeful = fullest.groupBy(*guess, "most", "n").agg(F.sum("w").alias("w")).where("w >= n - most").select(*guess)
-    cells = cut_lineage(cells.join(F.broadcast(hopeful), guess))
+    cells = written(cells.join(F.broadcast(hopeful), guess))
 
     tiles = cells.select(*guess, "i", "j", "bi", "bj", "w", _around("i", REACH, TILE).alias("ti")).select("*", _around("j", REACH, TILE).alias("tj"))
     tiles = tiles.withColumn("own", (F.floor(F.col("i") / TILE) == F.col("ti")) & (F.floor(F.col("j") / TILE) == F.col("tj")))
@@ -123,7 +123,7 @@ def _centers_at(places: DataFrame, guesses: DataFrame) -> DataFrame:
     steps = core.select("*", F.explode(beside).alias("a")).select("*", F.explode(beside).alias("b"))
     wanted = steps.groupBy(*guess, (F.col("bi") + F.col("a")).alias("bi"), (F.col("bj") + F.col("b")).alias("bj")).agg(F.max(F.expr("a = 0 and b = 0")).alias("core"))
     centers = cells.join(wanted, [*guess, "bi", "bj"]).groupBy(*guess).applyInPandas(_greedy, "set long, step int, i long, j long, id long, x double, y double")
-    centers = cut_lineage(centers)
+    centers = written(centers)
 
     chosen = centers.groupBy(*guess).agg(F.collect_list(F.struct("i", "j")).alias("centers"))  # K at most
     apart = lambda c: F.pow(F.col("i") - c["i"], 2) + F.pow(F.col("j") - c["j"], 2)
@@ -142,7 +142,7 @@ def centers_with_noise(points: DataFrame, key: str, k: str, most: str) -> DataFr
     """
     spark = points.sparkSession
     own = points.select(F.col(key).alias("set"), "id", "x", "y", F.col(k).cast("long").alias("k"), F.col(most).cast("long").alias("most"))
-    places = cut_lineage(own.groupBy("set", "x", "y", "k", "most").agg(F.count("*").alias("w"), F.min("id").alias("id")))
+    places = written(own.groupBy("set", "x", "y", "k", "most").agg(F.count("*").alias("w"), F.min("id").alias("id")))
     first = top_k_per_group(places, ["set"], [F.desc("w"), F.col("id")], F.col("k"), "place")
     held = first.groupBy("set").agg(F.sum("w").alias("held"))
     box = places.groupBy("set", "k", "most").agg(F.sum("w").alias("n"), *[f(c).alias(c + end) for c in "xy" for f, end in ((F.min, "0"), (F.max, "1"))])
@@ -159,7 +159,7 @@ def centers_with_noise(points: DataFrame, key: str, k: str, most: str) -> DataFr
             extent = math.hypot(row["x1"] - row["x0"], row["y1"] - row["y0"])
             rows += [(name, step, extent / GAP**step, row["x0"], row["y0"], row["k"], row["most"], row["n"]) for step in steps]
         guesses = spark.createDataFrame(rows, "set long, step int, r double, x0 double, y0 double, k long, most long, n long")
-        centers = cut_lineage(_centers_at(placed, guesses))
+        centers = written(_centers_at(placed, guesses))
         best = {row["set"]: row["step"] for row in centers.groupBy("set").agg(F.max("step").alias("step")).collect()}
         for name, steps in tried.items():
             good, bad = known[name]
@@ -168,13 +168,13 @@ def centers_with_noise(points: DataFrame, key: str, k: str, most: str) -> DataFr
         found = found.unionByName(centers)
     last = found.withColumn("last", F.max("step").over(Window.partitionBy("set"))).where("step = last")
     rank = F.row_number().over(Window.partitionBy("set").orderBy("id"))
-    return cut_lineage(last.select(F.col("set").alias(key), rank.alias("rank"), "id", "x", "y"))
+    return written(last.select(F.col("set").alias(key), rank.alias("rank"), "id", "x", "y"))
 
 
 def radius_without(points: DataFrame, centers: DataFrame, key: str, most: str) -> DataFrame:
     """Per key, the least ``radius`` beyond which at most ``most`` points lie from their nearest center, and these ``num_outliers``."""
     far = nearest_center(points, centers, [key])
-    levels = cut_lineage(far.groupBy(key, most, "dist").agg(F.count("*").alias("w")))
+    levels = written(far.groupBy(key, most, "dist").agg(F.count("*").alias("w")))
     top = levels.groupBy(key).agg(F.max("dist").alias("top"))
     sliced = levels.join(top, key).withColumn("slice", F.when(F.col("top") > 0, F.floor(F.col("dist") / F.col("top") * SLICES)).otherwise(0))
     # Points in farther slices, then in farther levels of the slice that decides.
