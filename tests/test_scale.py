@@ -1,7 +1,7 @@
 """Work that must grow no faster than the input: rows that go through shuffles."""
 
 
-from ballgrid.operators import grid
+from ballgrid.operators import grid, outliers
 
 
 def shuffled_rows(df):
@@ -42,3 +42,11 @@ def test_cells_meet_across_strips(spark):
     found = grid.cell_neighborhoods(spark.createDataFrame(near + ends, "set_id long, cell_i long, cell_j long, size long"), ["set_id"]).collect()
     assert {(r.cell_i, r.cell_j): (r["size"], r.n3, r.n7) for r in found} == {at: (size, around(*at, 1), around(*at, 3)) for at, size in sizes.items()}
     assert len(found) == len(sizes)
+
+
+def test_sweep_repeats_places_not_points(spark):
+    # Made-up set: 100 places of 50 points each.
+    points = spark.range(5000).select(F.lit(1).alias("set_id"), "id", (F.col("id") % 100 * 10.0).alias("x"), F.lit(0.0).alias("y"))
+    swept = outliers.outlier_sweep(points.repartition(4), ["set_id"], [0.5, 1.0, 2.0], [1, 50])
+    assert max(shuffled_rows(swept)) <= 5000
+    assert {(r.d, r.m, r.exact_outliers) for r in swept.collect()} == {(d, m, 5000 if m == 50 else 0) for d in (0.5, 1.0, 2.0) for m in (1, 50)}
