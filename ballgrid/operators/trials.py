@@ -10,21 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballgrid.functions.expressions import draw
+from ballgrid.functions.expressions import draw, draw_limit, drawn_within
 from ballgrid.functions.storage import cut_lineage
 from ballgrid.operators.frequent import RESERVOIR, STICKY, frequent_items, item_counts
 
 
-def _runs_where(runs: int, test) -> Column:
-    return F.filter(F.sequence(F.lit(1), F.lit(runs)), test)
+def _drawn_runs(rows: DataFrame, tag: str, share: Column, runs: int) -> DataFrame:
+    """Each row once for every ``run`` whose draw is at most ``share``."""
+    each = F.explode(F.array(*[F.lit(run) for run in range(1, runs + 1)])).alias("run")
+    limited = rows.withColumn("limit", draw_limit(share)).select("*", each)
+    return limited.where(drawn_within(F.col("run"), tag, F.col("t"), F.col("limit"))).drop("limit")
 
 
 def reservoir_runs(first: DataFrame, constants: DataFrame, runs: int) -> DataFrame:
     """The distinct items that each run's reservoir ends with: ``feed_id``, ``run`` and ``item``."""
     rows = first.select("feed_id", "t", "item").join(constants.select("feed_id", "m"), "feed_id")
     t, m = F.col("t"), F.col("m")
-    written = F.when(t <= m, _runs_where(runs, lambda run: F.lit(True))).otherwise(_runs_where(runs, lambda run: draw(run, "accept", t) <= m / t))
-    writes = rows.withColumn("run", F.explode(written))
+    writes = _drawn_runs(rows, "accept", m / t, runs)  # a share of 1 or more for the first m
     slot = F.when(t <= m, t - 1).otherwise(F.floor(draw(F.col("run"), "slot", t) * m))
     last = writes.groupBy("feed_id", "run", slot.alias("slot")).agg(F.max_by("item", "t").alias("item"))
     return last.select("feed_id", "run", "item").distinct()
@@ -39,7 +41,7 @@ def sticky_runs(first: DataFrame, constants: DataFrame, runs: int) -> DataFrame:
     """
     rows = first.select("feed_id", "t", "item")
     drawn = rows.join(constants.select("feed_id", "rate"), "feed_id")
-    hits = drawn.withColumn("run", F.explode(_runs_where(runs, lambda run: draw(run, "sticky", F.col("t")) <= F.col("rate"))))
+    hits = _drawn_runs(drawn, "sticky", F.col("rate"), runs)
     # About r rows for each feed and run, whatever the length of the feed.
     admitted = cut_lineage(hits.groupBy("feed_id", "run", "item").agg(F.min("t").alias("first_t")))
     starts = admitted.groupBy("feed_id", "item").agg(F.sort_array(F.collect_set("first_t")).alias("starts"))

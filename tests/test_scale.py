@@ -1,7 +1,8 @@
 """Work that must grow no faster than the input: rows that go through shuffles."""
 
 
-from ballgrid.operators import grid, outliers
+from ballgrid.functions.expressions import draw, draw_limit, drawn_within
+from ballgrid.operators import frequent, grid, outliers, trials
 
 
 def shuffled_rows(df):
@@ -50,3 +51,23 @@ def test_sweep_repeats_places_not_points(spark):
     swept = outliers.outlier_sweep(points.repartition(4), ["set_id"], [0.5, 1.0, 2.0], [1, 50])
     assert max(shuffled_rows(swept)) <= 5000
     assert {(r.d, r.m, r.exact_outliers) for r in swept.collect()} == {(d, m, 5000 if m == 50 else 0) for d in (0.5, 1.0, 2.0) for m in (1, 50)}
+
+
+def _feed(spark, n=20000):
+    """One made-up feed of n occurrences, and its constants."""
+    first = spark.range(1, n + 1).select(F.lit(1).cast("long").alias("feed_id"), F.col("id").alias("pos"), F.col("id").alias("t"), (F.col("id") % 7).cast("string").alias("item"))
+    feeds = spark.createDataFrame([(1, 0.1, 0.03, 0.1, 42)], "feed_id long, phi double, epsilon double, delta double, draw_salt long")
+    return first, frequent.feed_constants(feeds, spark.createDataFrame([(1, n)], "feed_id long, n long"))
+
+
+def test_draws_compare_as_text_like_numbers(spark):
+    rows = spark.range(1, 3000).select(F.lit(7).alias("salt"), F.col("id").alias("t"))
+    own = draw(F.col("salt"), "accept", F.col("t"))
+    shares = rows.select("*", own.alias("u"), F.explode(F.array(own, own - 2.0**-52, F.lit(0.0), 15 / F.col("t"), F.lit(1.0))).alias("share")).where("share >= 0")
+    assert shares.where((F.col("u") <= F.col("share")) != drawn_within(F.col("salt"), "accept", F.col("t"), draw_limit(F.col("share")))).isEmpty()
+
+
+def test_trials_draw_in_generated_code(spark):
+    first, constants = _feed(spark, 1000)
+    plan = trials.reservoir_runs(first, constants, 20)._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan
