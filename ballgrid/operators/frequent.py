@@ -44,6 +44,9 @@ def feed_constants(feeds: DataFrame, lengths: DataFrame) -> DataFrame:
     from the small feeds table; the thresholds and the rate multiply or divide
     by n inside Spark, which gives the same IEEE results. Nothing is rounded:
     0.07 * 100 is 7.000000000000001, so a count of 7 does not reach it.
+
+    Joins send these few rows to the occurrences; a shuffle by feed would give
+    a whole feed to one task.
     """
     spark = feeds.sparkSession
     rows = []
@@ -54,12 +57,13 @@ def feed_constants(feeds: DataFrame, lengths: DataFrame) -> DataFrame:
         rows.append((f["feed_id"], f["phi"], f["epsilon"], f["delta"], f["draw_salt"], m, r))
     schema = "feed_id long, phi double, epsilon double, delta double, draw_salt long, m long, r double"
     params = spark.createDataFrame(rows, schema)
-    return params.join(lengths.select("feed_id", "n"), "feed_id", "inner").select(
+    constants = params.join(lengths.select("feed_id", "n"), "feed_id", "inner").select(
         "*",
         (F.col("r") / F.col("n")).alias("rate"),
         (F.col("phi") * F.col("n")).alias("exact_threshold"),
         ((F.col("phi") - F.col("epsilon")) * F.col("n")).alias("sticky_threshold"),
     )
+    return F.broadcast(constants)
 
 
 def _ranked(df: DataFrame, partition: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballgrid.functions.expressions import integer_value
+from ballgrid.functions.storage import spread
 
 # Positions per block when numbering occurrences.
 BLOCK = 1 << 16
@@ -35,7 +36,7 @@ def with_positions(occ: DataFrame, block: int = BLOCK) -> DataFrame:
     w = Window.partitionBy("feed_id").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(w), F.lit(0))).drop("__c")
     inner = Window.partitionBy("feed_id", "__blk").orderBy("pos")
-    numbered = blocked.withColumn("__r", F.row_number().over(inner))
+    numbered = spread(blocked, "feed_id", "__blk").withColumn("__r", F.row_number().over(inner))
     return (
         numbered.join(offsets, ["feed_id", "__blk"], "inner")
         .withColumn("t", (F.col("__off") + F.col("__r")).cast("long"))
@@ -53,7 +54,7 @@ def stream_lengths(occ: DataFrame) -> DataFrame:
 def first_n(positioned: DataFrame, lengths: DataFrame) -> DataFrame:
     """Occurrences with t <= n of their feed; ``lengths`` has one row per feed with n."""
     return (
-        positioned.join(lengths.select("feed_id", "n"), "feed_id", "inner")
+        positioned.join(F.broadcast(lengths.select("feed_id", "n")), "feed_id", "inner")
         .where(F.col("t") <= F.col("n"))
         .drop("n")
     )

@@ -23,6 +23,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballgrid.functions.storage import spread
 from ballgrid.operators import frequent
 from ballgrid.sources.items import with_positions
 
@@ -74,7 +75,7 @@ class ItemSummaries:
         self.spark, self.out_dir, self.wanted, self.keep_rows = spark, out_dir, wanted, keep_rows
         rows = constants.collect()  # one row for each feed
         self.lengths = {row["feed_id"]: row["n"] for row in rows}
-        self.constants = spark.createDataFrame(rows, constants.schema)
+        self.constants = F.broadcast(spark.createDataFrame(rows, constants.schema))
         self.states = States(spark, f"{out_dir}/state")
 
     def read(self, state: str | None, name: str, schema: str) -> DataFrame:
@@ -100,7 +101,8 @@ class ItemSummaries:
         arrived = batch.where("item is not null").select("feed_id", "pos", "item", day.alias("day"))
         fresh = arrived.unionByName(waiting.select("feed_id", "pos", "item", "day"))
         open_feeds = F.broadcast(known.where("before < n"))
-        once = fresh.join(open_feeds, "feed_id").where("pos > before").groupBy("feed_id", "pos", "before", "n").agg(F.min("item").alias("item"), F.min("day").alias("day"))
+        unsettled = spread(fresh.join(open_feeds, "feed_id").where("pos > before"), "feed_id", "pos")
+        once = unsettled.groupBy("feed_id", "pos", "before", "n").agg(F.min("item").alias("item"), F.min("day").alias("day"))
         once.write.parquet(f"{state}/arrived")
         ranked = with_positions(self.spark.read.parquet(f"{state}/arrived")).withColumn("t", F.col("t") + F.col("before")).where("t <= n")
         # A row's rank only grows while rows before it arrive, so those past n are out for good.

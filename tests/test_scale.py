@@ -1,8 +1,10 @@
 """Work that must grow no faster than the input: rows that go through shuffles."""
 
+from pyspark.sql import functions as F
 
 from ballgrid.functions.expressions import draw, draw_limit, drawn_within
 from ballgrid.operators import frequent, grid, outliers, trials
+from ballgrid.streaming.summaries import ItemSummaries
 
 
 def shuffled_rows(df):
@@ -60,6 +62,14 @@ def _feed(spark, n=20000):
     return first, frequent.feed_constants(feeds, spark.createDataFrame([(1, n)], "feed_id long, n long"))
 
 
+def test_samplers_leave_a_feed_spread_out(spark, scratch):
+    first, constants = _feed(spark)
+    running = ItemSummaries(spark, scratch, constants).constants
+    for known in (constants, running):
+        for table in (frequent.reservoir_sample(first, known), frequent.sticky_counts(first, known)):
+            assert max(shuffled_rows(table)) < 5000
+
+
 def test_draws_compare_as_text_like_numbers(spark):
     rows = spark.range(1, 3000).select(F.lit(7).alias("salt"), F.col("id").alias("t"))
     own = draw(F.col("salt"), "accept", F.col("t"))
