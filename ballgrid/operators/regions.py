@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballgrid.functions.expressions import cell_side, euclid_xy
-from ballgrid.functions.storage import cut_lineage
+from ballgrid.functions.storage import written
 from ballgrid.operators import distance, grid
 from ballgrid.operators.components import connected_components
 
@@ -34,7 +34,7 @@ def _pairs(cells: DataFrame, others: DataFrame, keys: Sequence[str], offsets: li
 def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with their column ``region`` lowered to the smallest region that ``links`` connect it to."""
     groups = connected_components(links).withColumnRenamed("node", "region")
-    return cut_lineage(nodes.join(groups, "region", "left").withColumn("region", F.coalesce("component", "region")).drop("component"))
+    return written(nodes.join(groups, "region", "left").withColumn("region", F.coalesce("component", "region")).drop("component"))
 
 
 def dense_regions(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,13 +47,13 @@ def dense_regions(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     one's region, ties to the smaller id; others are ``isolated``, without one.
     """
     keys = list(keys)
-    outliers = cut_lineage(distance.exact_outliers(points, keys).select(*keys, "id", "x", "y", "d"))
+    outliers = written(distance.exact_outliers(points, keys).select(*keys, "id", "x", "y", "d"))
     dense = points.join(outliers.select("id"), "id", "left_anti")
     places = dense.groupBy(*keys, "x", "y", "d").agg(F.min("id").alias("first"))
     # Rounding may blur the cells of places very far out: each of those is a cell of its own, linked by distance alone.
     far = F.greatest(F.abs("x"), F.abs("y")) > F.col("d") * F.lit(distance.PRUNE_FAR)
     celled = grid.assign_cells(places, "d", shrink=distance.PRUNE_SHRINK).withColumn("far", far)
-    places = cut_lineage(celled.withColumn("apart", F.when(F.col("far"), F.col("first"))))
+    places = written(celled.withColumn("apart", F.when(F.col("far"), F.col("first"))))
 
     cells = places.groupBy(*keys, "cell_i", "cell_j", "apart").agg(F.min("first").alias("region"))
     near = cells.where("apart is null").drop("apart")
