@@ -16,6 +16,7 @@ fullest, and only these come together in one task.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -92,7 +93,7 @@ def _greedy(cells: pd.DataFrame) -> pd.DataFrame:
         weights[apart <= COVERED] = 0
         changed = np.flatnonzero(core & (apart <= (4 * BLOCK) ** 2))
         sums[changed] = disks.sums(weights, changed)
-    return cells.iloc[chosen][["set", "step", "i", "j", "id", "x", "y"]]
+    return cells.iloc[chosen][["set", "step", "i", "j", "id"]]
 
 
 def _around(name: str, by: int, over: int) -> Column:
@@ -104,9 +105,11 @@ def _centers_at(places: DataFrame, guesses: DataFrame) -> DataFrame:
     """Centers for every guess that leaves out no more points than allowed."""
     guess, side = ["set", "step"], F.col("r") / (8 * math.sqrt(2))
     index = {"i": F.floor((F.col("x") - F.col("x0")) / side), "j": F.floor((F.col("y") - F.col("y0")) / side)}
-    near = places.join(F.broadcast(guesses), "set").withColumns(index)
-    cells = near.groupBy(*guess, "i", "j", "k", "most", "n").agg(F.sum("w").alias("w"), F.min(F.struct("id", "x", "y")).alias("p"))
-    cells = written(cells.select("*", "p.*", F.floor(F.col("i") / BLOCK).alias("bi"), F.floor(F.col("j") / BLOCK).alias("bj")).drop("p"))
+    # Each part has one guess for a set and reads the places in tasks of its own, so a task never holds a place's cells for all guesses.
+    parts = [places.join(F.broadcast(guesses.where(F.col("part") == part)), "set").withColumns(index) for part in range(GUESSES)]
+    near = reduce(DataFrame.unionByName, parts)
+    cells = near.groupBy(*guess, "i", "j", "k", "most", "n").agg(F.sum("w").alias("w"), F.min("id").alias("id"))
+    cells = written(cells.select("*", F.floor(F.col("i") / BLOCK).alias("bi"), F.floor(F.col("j") / BLOCK).alias("bj")))
     blocks = cells.groupBy(*guess, "bi", "bj", "k", "most", "n").agg(F.sum("w").alias("w"))
     fullest = top_k_per_group(blocks, guess, [F.desc("w"), F.col("bi"), F.col("bj")], 9 * F.col("k"))
     hopeful = fullest.groupBy(*guess, "most", "n").agg(F.sum("w").alias("w")).where("w >= n - most").select(*guess)
@@ -122,14 +125,18 @@ def _centers_at(places: DataFrame, guesses: DataFrame) -> DataFrame:
     beside = F.array(*[F.lit(step) for step in (-1, 0, 1)])
     steps = core.select("*", F.explode(beside).alias("a")).select("*", F.explode(beside).alias("b"))
     wanted = steps.groupBy(*guess, (F.col("bi") + F.col("a")).alias("bi"), (F.col("bj") + F.col("b")).alias("bj")).agg(F.max(F.expr("a = 0 and b = 0")).alias("core"))
-    centers = cells.join(wanted, [*guess, "bi", "bj"]).groupBy(*guess).applyInPandas(_greedy, "set long, step int, i long, j long, id long, x double, y double")
+    centers = cells.join(wanted, [*guess, "bi", "bj"]).groupBy(*guess).applyInPandas(_greedy, "set long, step int, i long, j long, id long")
     centers = written(centers)
 
     chosen = centers.groupBy(*guess).agg(F.collect_list(F.struct("i", "j")).alias("centers"))  # K at most
     apart = lambda c: F.pow(F.col("i") - c["i"], 2) + F.pow(F.col("j") - c["j"], 2)
     left = F.sum(F.when(F.exists("centers", lambda c: apart(c) <= COVERED), 0).otherwise(F.col("w")))
     good = cells.join(F.broadcast(chosen), guess).groupBy(*guess, "most").agg(left.alias("left")).where("left <= most")
-    return centers.join(F.broadcast(good.select(*guess)), guess).select(*guess, "id", "x", "y")
+    kept = centers.join(F.broadcast(good.select(*guess)), guess).join(F.broadcast(guesses), guess)
+    # An id may stand at several places; the center is the one in its cell.
+    named = places.select("set", "id", "x", "y").join(F.broadcast(kept.withColumnsRenamed({"i": "own_i", "j": "own_j"})), ["set", "id"]).withColumns(index)
+    held = named.where("i = own_i and j = own_j").groupBy(*guess, "i", "j", "id").agg(F.min(F.struct("x", "y")).alias("p"))
+    return held.select(*guess, "id", "p.*")
 
 
 def centers_with_noise(points: DataFrame, key: str, k: str, most: str) -> DataFrame:
@@ -157,8 +164,8 @@ def centers_with_noise(points: DataFrame, key: str, k: str, most: str) -> DataFr
         for name, steps in tried.items():
             row = sets[name]
             extent = math.hypot(row["x1"] - row["x0"], row["y1"] - row["y0"])
-            rows += [(name, step, extent / GAP**step, row["x0"], row["y0"], row["k"], row["most"], row["n"]) for step in steps]
-        guesses = spark.createDataFrame(rows, "set long, step int, r double, x0 double, y0 double, k long, most long, n long")
+            rows += [(name, part, step, extent / GAP**step, row["x0"], row["y0"], row["k"], row["most"], row["n"]) for part, step in enumerate(steps)]
+        guesses = spark.createDataFrame(rows, "set long, part int, step int, r double, x0 double, y0 double, k long, most long, n long")
         centers = written(_centers_at(placed, guesses))
         best = {row["set"]: row["step"] for row in centers.groupBy("set").agg(F.max("step").alias("step")).collect()}
         for name, steps in tried.items():

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+from ballgrid.functions.storage import written
 from ballgrid.operators import noisy_kcenter
 
 
@@ -40,3 +41,12 @@ def test_radius_is_within_four_times_the_optimum(spark):
         best = min(radius(own, c, most) for c in itertools.combinations(sorted(set(own)), min(k, len(set(own)))))
         assert math.isclose(found[key][0], radius(own, chosen[key], most), rel_tol=1e-9)
         assert found[key][0] <= 4 * best and found[key][1] <= most
+
+
+def test_cells_of_guesses_are_summed_unsorted(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(noisy_kcenter, "written", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or written(df))
+    rows = [(1, i, float(i * i % 37), float(i), 2, 1) for i in range(40)]
+    noisy_kcenter.centers_with_noise(spark.createDataFrame(rows, "set_id long, id long, x double, y double, k long, most long"), "set_id", "k", "most")
+    cells = next(plan for plan in plans if "step" in plan)
+    assert "HashAggregate" in cells and "SortAggregate" not in cells
