@@ -1,8 +1,8 @@
 """Aligning the tokens of a byte-level tokenizer with those of a piece tokenizer.
 
-Whole texts are encoded by both. Where a token marked by a space begins in both
-at the same byte, the text is cut into windows of token ids. Windows repeat
-much, as words do, so their alignment is remembered by the ids of both sides.
+Whole texts are encoded by both. Bytes where tokens of both end cut the text
+into groups. Each text's tokens, ends and groups are arrays, so no step goes
+through them one by one.
 
 Two tokens that end at the same byte are linked. The shorter is then an ending
 of the longer, so the vocabularies alone bound the pairs that can ever be
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +26,6 @@ from ballgrid.llm.texts import cut_texts, values
 
 #: How byte-level tokenizers split a text before they merge bytes.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Windows whose alignment a process remembers at a time, and their most tokens on one side.
-REMEMBERED, SHORT = 1 << 17, 32
 
 
 def tokenizer_files() -> tuple[str, str]:
@@ -56,33 +53,22 @@ def piece_tokens(model: SentencePieceProcessor) -> dict[int, bytes]:
 
 
 class Vocabulary:
-    """Bytes, lengths and space marks by token id."""
+    """Bytes and lengths of tokens by id, and the ids as text: with a comma after them, or with ``end`` if they end a group."""
 
-    def __init__(self, tokens: dict[int, bytes]):
+    def __init__(self, tokens: dict[int, bytes], end: str):
         self.tokens = [tokens.get(own, b"") for own in range(max(tokens) + 1)]
-        self.sizes = [len(token) for token in self.tokens]
-        self.lengths = np.array(self.sizes)
-        self.marked = np.array([token.startswith(b" ") for token in self.tokens])
-
-    def marks(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the tokens after the first that are marked by a space, and the bytes before them."""
-        places = np.flatnonzero(self.marked[ids[1:]]) + 1
-        return places, np.cumsum(self.lengths[ids])[places - 1]
-
-
-def cut(ids: np.ndarray, places: np.ndarray) -> list[bytes]:
-    """The ids between one place and the next, packed in four bytes each."""
-    packed, ends = ids.tobytes(), (places * 4).tolist()
-    return [packed[start:end] for start, end in zip([0, *ends], [*ends, len(packed)], strict=True)]
+        self.lengths = np.array([len(token) for token in self.tokens])
+        # Eight bytes each, filled up with zeros, so an id has seven digits at most.
+        self.shown = np.array([[f"{own}{mark}" for own in range(len(self.tokens))] for mark in (",", end)], "S8").view(np.uint64)
 
 
 class Aligner:
-    """Both tokenizers, the pairs that they can link, and the windows seen."""
+    """Both tokenizers and the pairs that they can link."""
 
     def __init__(self, byte_file: str, piece_file: str):
         self.pieces = SentencePieceProcessor(model_file=piece_file)
         tokens_a, tokens_b = byte_tokens(byte_file), piece_tokens(self.pieces)
-        self.a, self.b = Vocabulary(tokens_a), Vocabulary(tokens_b)
+        self.a, self.b = Vocabulary(tokens_a, "|"), Vocabulary(tokens_b, ";")
         self.bytes = tiktoken.Encoding("bytes", pat_str=PARTS, mergeable_ranks={token: i for i, token in tokens_a.items()}, special_tokens={})
         ids_a, ids_b = {}, {}
         for ids, tokens in ((ids_a, tokens_a), (ids_b, tokens_b)):
@@ -90,53 +76,28 @@ class Aligner:
                 ids.setdefault(token, []).append(i)
         endings = {(i, j) for i, t in tokens_a.items() for n in range(len(t)) for j in ids_b.get(t[n:], ())}
         endings |= {(i, j) for j, t in tokens_b.items() for n in range(1, len(t)) for i in ids_a.get(t[n:], ())}
-        #: Every pair of ids that can be linked; a link is told by its place here.
-        self.pairs = sorted(endings)
-        self.places = {pair: n.to_bytes(4, "little") for n, pair in enumerate(self.pairs)}
-        self.seen: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def align_window(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """Groups of one window as text, each with a semicolon after it, and the packed links that end them."""
-        ids_a, ids_b = (memoryview(side).cast("I").tolist() for side in window)
-        sizes_a, sizes_b = [self.a.sizes[i] for i in ids_a], [self.b.sizes[i] for i in ids_b]
-        if sizes_a == sizes_b:  # every token is a group
-            pairs = list(zip(ids_a, ids_b, strict=True))
-            return "".join(["%d|%d;" % pair for pair in pairs]), b"".join([self.places[pair] for pair in pairs])
-        groups, links, at_a, at_b, ahead, j = "", b"", 0, 0, 0, 0  # bytes that side b is ahead
-        for i, size in enumerate(sizes_a, 1):
-            ahead -= size
-            while ahead < 0:
-                ahead += sizes_b[j]
-                j += 1
-            if not ahead:
-                groups += ",".join(map(str, ids_a[at_a:i])) + "|" + ",".join(map(str, ids_b[at_b:j])) + ";"
-                links += self.places[ids_a[i - 1], ids_b[j - 1]]
-                at_a, at_b = i, j
-        return groups, links
-
-    def align_windows(self, windows: Iterable[tuple[bytes, bytes]]) -> Iterator[tuple[str, bytes]]:
-        """``align_window`` for each; the short ones are remembered."""
-        seen = self.seen
-        for window in windows:
-            found = seen.get(window)
-            if found is None:
-                found = self.align_window(window)
-                if len(window[0]) <= 4 * SHORT and len(window[1]) <= 4 * SHORT:
-                    if len(seen) == REMEMBERED:
-                        seen.clear()
-                    seen[window] = found
-            yield found
-
-    def align(self, text: str) -> tuple[int, int, str, bytes]:
-        """Number of tokens on both sides, groups as text, and packed links; nothing if the pieces don't spell the text, as bytes always do."""
+        #: Every pair of ids that can be linked, as one number each; a link is told by its place here.
+        self.pairs = np.array(sorted(i * len(self.b.tokens) + j for i, j in endings))
+
+    def align(self, text: str) -> tuple[int, int, str, np.ndarray]:
+        """Number of tokens on both sides, groups as text, and links; nothing if the pieces don't spell the text, as bytes always do."""
         ids = self.pieces.encode(text, num_threads=1)
         if not text or b"".join(map(self.b.tokens.__getitem__, ids)) != b" " + text.encode():
-            return 0, 0, "", b""
-        a, b = self.bytes.encode_to_numpy(" " + text), np.fromiter(ids, np.uint32, len(ids))
-        (places_a, before_a), (places_b, before_b) = self.a.marks(a), self.b.marks(b)
-        _, in_a, in_b = np.intersect1d(before_a, before_b, assume_unique=True, return_indices=True)
-        groups, links = zip(*self.align_windows(zip(cut(a, places_a[in_a]), cut(b, places_b[in_b]), strict=True)), strict=True)
-        return len(a), len(b), "".join(groups)[:-1], b"".join(links)
+            return 0, 0, "", np.empty(0, np.int32)
+        a, b = self.bytes.encode_to_numpy(" " + text).astype(np.int64), np.array(ids)
+        ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        tokens_ending = np.zeros(ends_a[-1] + 1, np.int8)  # by byte
+        tokens_ending[ends_a] += 1
+        tokens_ending[ends_b] += 1
+        last_a, last_b = tokens_ending[ends_a] == 2, tokens_ending[ends_b] == 2
+        links = np.searchsorted(self.pairs, a[last_a] * len(self.b.tokens) + b[last_b]).astype(np.int32)
+        # Each group shows its ids of side a, then those of side b.
+        sizes = np.stack([np.diff(np.flatnonzero(last), prepend=-1) for last in (last_a, last_b)], axis=1).ravel()
+        from_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+        shown = np.empty(len(from_a), np.uint64)
+        shown[from_a] = self.a.shown[last_a.astype(np.int8), a]
+        shown[~from_a] = self.b.shown[last_b.astype(np.int8), b]
+        return len(a), len(b), shown.tobytes().translate(None, b"\0")[:-1].decode(), links
 
 
 @lru_cache(maxsize=1)
@@ -165,7 +126,7 @@ def alignment(text: Column, byte_file: str, piece_file: str) -> Column:
             counts_a.append(n_a)
             counts_b.append(n_b)
             groups.append(own)
-            links.append(np.frombuffer(linked, np.int32))
+            links.append(linked)
         ends = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
         lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*links, np.empty(0, np.int32)]), pa.int32()))
         return pa.StructArray.from_arrays([pa.array(counts_a, pa.int64()), pa.array(counts_b, pa.int64()), pa.array(groups, pa.string()), lists], ["n_a", "n_b", "groups", "links"])
@@ -192,11 +153,11 @@ def with_link_counts(aligned: DataFrame, byte_file: str, piece_file: str) -> Dat
     A link counts as often as its pair of ids is linked in the whole table. It
     is a best one if no other pair with the same b id counts more; ties all are.
     """
-    pairs = aligner(byte_file, piece_file).pairs
-    counts = np.zeros(len(pairs), np.int64)
+    model = aligner(byte_file, piece_file)
+    counts = np.zeros(len(model.pairs), np.int64)
     found = aligned.select(F.explode("links").alias("link")).groupBy("link").count().toArrow()  # at most a row for each possible pair
     counts[found["link"].to_numpy()] = found["count"].to_numpy()
-    ids_b = np.array([b for _, b in pairs])
+    ids_b = model.pairs % len(model.b.tokens)
     most = np.zeros(ids_b.max() + 1, np.int64)
     np.maximum.at(most, ids_b, counts)
     totals = link_totals(F.col("links"), counts, counts == most[ids_b])

@@ -1,6 +1,7 @@
 """Token alignment against the tokenizers' own output, walked byte by byte."""
 
 import random
+import time
 from collections import Counter
 
 import plain
@@ -53,3 +54,17 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a")], "doc_id long, text string")
     assert sorted(r.count_sum for r in token_alignment.align_tokens(docs, *files).collect()) == [3, 5, 5]
     assert token_alignment.align_tokens(docs.where("false"), *files).isEmpty()
+
+
+def test_words_never_seen_before_take_little_more_than_encoding():
+    model = token_alignment.aligner(*token_alignment.tokenizer_files())
+    draw, shares = random.Random(1), []
+    for _ in range(5):
+        text = " ".join("".join(draw.choices("abcdefghij", k=8)) for _ in range(20_000))
+        start = time.process_time()
+        model.pieces.encode(text, num_threads=1)
+        model.bytes.encode_to_numpy(" " + text)
+        encoded = time.process_time()
+        model.align(text)
+        shares.append((time.process_time() - encoded) / (encoded - start))
+    assert min(shares) < 2.5
