@@ -1,9 +1,11 @@
 """Work that must grow no faster than the input: rows that go through shuffles."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from ballgrid.functions.expressions import draw, draw_limit, drawn_within
-from ballgrid.operators import frequent, grid, outliers, trials
+from ballgrid.operators import frequent, grid, kcenter, outliers, trials
 from ballgrid.streaming.summaries import ItemSummaries
 
 
@@ -81,3 +83,22 @@ def test_trials_draw_in_generated_code(spark):
     first, constants = _feed(spark, 1000)
     plan = trials.reservoir_runs(first, constants, 20)._jdf.queryExecution().executedPlan().toString()
     assert "lambda" not in plan
+
+
+def test_near_points_of_large_groups_are_left_out_of_a_traversal(spark):
+    rows = [(0, i, 0.0 if i < 50 else float(i // 3)) for i in range(1000)] + [(1, i, float(i)) for i in range(15)]
+    measured = spark.createDataFrame(rows, "g long, id long, dist double")
+    kept = {(r.g, r.id) for r in kcenter._outer(measured, ["g"], 10).collect()}
+    assert {(0, i) for i in range(990, 1000)} | {(1, i) for i in range(15)} <= kept
+    assert len(kept) < 15 + 50
+
+
+def test_traversal_is_the_same_without_near_points(spark):
+    draw = random.Random(3)
+    rows = [(i % 2, i, draw.randint(0, 30) / 4, draw.randint(0, 30) / 4) for i in range(600)]
+    points = spark.createDataFrame(rows, "g long, id long, x double, y double")
+    whole, parts = (
+        sorted(map(tuple, kcenter.farthest_first(points, ["g"], 12, candidates=most, start=F.md5(F.col("id").cast("string"))).collect()), key=str)
+        for most in (100_000, 20)
+    )
+    assert whole == parts and len(whole) == 24
