@@ -22,9 +22,9 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _listed_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
-    occ = src.occurrences(_log(spark, base_dir), with_arrival=False)
     feeds = read_table(spark, base_dir, "feeds").select("feed_id")
-    return occ.join(feeds, "feed_id", "left_semi")
+    listed = _log(spark, base_dir).select("feed_id", "pos", "item").join(F.broadcast(feeds), "feed_id", "left_semi")
+    return src.in_blocks(listed)
 
 
 def _prepared(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -3,10 +3,11 @@
 A feed's stream order is position order. Rows sharing (feed_id, pos) are
 redelivered copies of one occurrence. An occurrence's 1-based rank t by
 position is computed without a window over a whole feed: positions are cut
-into blocks, the blocks are counted, a running sum over the small block table
-gives each block's offset, and a window inside each block (at most
-``BLOCK`` rows) numbers its rows. A feed holding most of the log therefore
-still spreads over many tasks.
+into blocks, a window inside each block (at most ``BLOCK`` occurrences) numbers
+its rows, the blocks are counted, and a running sum over the small block table
+gives each block's offset. A feed holding most of the log therefore still
+spreads over many tasks. Copies meet in the tasks of their block too, so the log
+is shuffled and sorted once.
 """
 
 from __future__ import annotations
@@ -21,26 +22,40 @@ from ballgrid.functions.storage import spread
 BLOCK = 1 << 16
 
 
+def in_blocks(rows: DataFrame, block: int = BLOCK) -> DataFrame:
+    """One row per (feed_id, pos), with the ``block`` of its position and its ``place`` there (1-based).
+
+    Of copies, every other column keeps its least value. Few rows are copies, so
+    they go to their blocks as they are; looking for copies before that would
+    hold a whole file's rows in one task.
+    """
+    others = [F.min(name).alias(name) for name in rows.columns if name not in ("feed_id", "pos")]
+    blocked = spread(rows.withColumn("block", F.expr(f"pos div {block}")), "feed_id", "block")
+    keys = ["feed_id", "block", "pos"]
+    if others:
+        once = blocked.groupBy(*keys).agg(*others)
+    else:  # sorted, where distinct() would hash every position
+        copy = F.row_number().over(Window.partitionBy(*keys).orderBy("pos"))
+        once = blocked.withColumn("copy", copy).where("copy = 1").drop("copy")
+    return once.withColumn("place", F.row_number().over(Window.partitionBy("feed_id", "block").orderBy("pos")))
+
+
 def occurrences(log: DataFrame, with_arrival: bool = True) -> DataFrame:
     """One row per (feed_id, pos): the item and (optionally) the earliest received_at of its copies."""
-    aggs = [F.min("item").alias("item")]
-    if with_arrival:
-        aggs.append(F.min("received_at").alias("received_at"))
-    return log.groupBy("feed_id", "pos").agg(*aggs)
+    columns = ["feed_id", "pos", "item", *(["received_at"] if with_arrival else [])]
+    return in_blocks(log.select(*columns)).select(*columns)
 
 
 def with_positions(occ: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Add ``t``, the rank of each occurrence by pos within its feed (1-based)."""
-    blocked = occ.withColumn("__blk", F.expr(f"pos div {block}"))
-    counts = blocked.groupBy("feed_id", "__blk").agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy("feed_id").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``t``, the rank of each occurrence by pos within its feed (1-based), to occurrences as they are or from :func:`in_blocks`."""
+    placed = occ if "place" in occ.columns else in_blocks(occ, block)
+    counts = placed.groupBy("feed_id", "block").agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy("feed_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(w), F.lit(0))).drop("__c")
-    inner = Window.partitionBy("feed_id", "__blk").orderBy("pos")
-    numbered = spread(blocked, "feed_id", "__blk").withColumn("__r", F.row_number().over(inner))
     return (
-        numbered.join(offsets, ["feed_id", "__blk"], "inner")
-        .withColumn("t", (F.col("__off") + F.col("__r")).cast("long"))
-        .drop("__blk", "__r", "__off")
+        placed.join(offsets, ["feed_id", "block"], "inner")
+        .withColumn("t", (F.col("__off") + F.col("place")).cast("long"))
+        .drop("block", "place", "__off")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ballgrid.functions.expressions import draw, draw_limit, drawn_within
 from ballgrid.operators import frequent, grid, kcenter, outliers, trials
+from ballgrid.sources import items
 from ballgrid.streaming.summaries import ItemSummaries
 
 
@@ -72,6 +73,14 @@ def test_samplers_leave_a_feed_spread_out(spark, scratch):
             assert max(shuffled_rows(table)) < 5000
 
 
+def test_log_is_shuffled_once_before_copies_are_looked_for(spark):
+    # Made-up log of one feed: 3,000 positions, each delivered twice in the same file.
+    log = spark.range(6000).coalesce(1).select((F.col("id") % 1).alias("feed_id"), F.floor(F.col("id") / 2).alias("pos"), F.col("id").cast("string").alias("item"))
+    placed = items.in_blocks(log, 100)
+    assert shuffled_rows(placed) == [6000] and shuffled_rows(items.occurrences(log, with_arrival=False)) == [6000]
+    assert {(r.pos, r.t, r.item) for r in items.with_positions(placed).collect()} == {(i, i + 1, min(str(2 * i), str(2 * i + 1))) for i in range(3000)}
+
+
 def test_draws_compare_as_text_like_numbers(spark):
     rows = spark.range(1, 3000).select(F.lit(7).alias("salt"), F.col("id").alias("t"))
     own = draw(F.col("salt"), "accept", F.col("t"))
