@@ -30,9 +30,9 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _lengths(spark: SparkSession, base_dir: str) -> DataFrame:
-    occ = src.occurrences(read_table(spark, base_dir, "item_stream"), with_arrival=False)
     feeds = read_table(spark, base_dir, "feeds").select("feed_id")
-    return src.stream_lengths(occ.join(feeds, "feed_id", "left_semi"))
+    listed = read_table(spark, base_dir, "item_stream").select("feed_id", "pos").join(F.broadcast(feeds), "feed_id", "left_semi")
+    return src.stream_lengths(src.in_blocks(listed))
 
 
 def run_item_stream_ingest(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:

@@ -23,9 +23,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballgrid.functions.storage import spread
 from ballgrid.operators import frequent
-from ballgrid.sources.items import with_positions
+from ballgrid.sources.items import in_blocks, with_positions
 
 ROWS = "feed_id long, pos long, item string, day date, t long, settled boolean"
 FEEDS = "feed_id long, settled long"
@@ -101,9 +100,7 @@ class ItemSummaries:
         arrived = batch.where("item is not null").select("feed_id", "pos", "item", day.alias("day"))
         fresh = arrived.unionByName(waiting.select("feed_id", "pos", "item", "day"))
         open_feeds = F.broadcast(known.where("before < n"))
-        unsettled = spread(fresh.join(open_feeds, "feed_id").where("pos > before"), "feed_id", "pos")
-        once = unsettled.groupBy("feed_id", "pos", "before", "n").agg(F.min("item").alias("item"), F.min("day").alias("day"))
-        once.write.parquet(f"{state}/arrived")
+        in_blocks(fresh.join(open_feeds, "feed_id").where("pos > before")).write.parquet(f"{state}/arrived")
         ranked = with_positions(self.spark.read.parquet(f"{state}/arrived")).withColumn("t", F.col("t") + F.col("before")).where("t <= n")
         # A row's rank only grows while rows before it arrive, so those past n are out for good.
         ranked.select("feed_id", "pos", "item", "day", "t", (F.col("pos") == F.col("t")).alias("settled")).write.parquet(f"{state}/rows")
